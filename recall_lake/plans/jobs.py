@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recall_lake.functions import dates, hazard, keys
-from recall_lake.operators import backfill, extract, frequent, sketches
+from recall_lake.operators import backfill, classifier, extract, frequent, sketches, topics
 from recall_lake.operators import upsert as upsert_ops
 from recall_lake.operators.conform import conform_records
-from recall_lake.plans import audits, firms, gold, quality, reports, review, silver
-from recall_lake.sources import tables
+from recall_lake.plans import audits, firms, gold, loads, quality, reports, review, silver
+from recall_lake.schemas import RECORD_FIELDS
+from recall_lake.session import work_dir
+from recall_lake.sources import bronze, tables
 
 RUN_DAY = dt.date(2026, 10, 8)
 
@@ -332,3 +334,78 @@ def backfill_pending(spark: SparkSession, base: str, force: bool = False) -> Dat
     return backfill.pending_years(
         spark, tables.bronze_listing(spark, base), backfill.FIRST_YEAR, RUN_DAY.year, force=force
     )
+
+
+# -- jobs that write ---------------------------------------------------------
+
+def bronze_write(spark: SparkSession, base: str) -> DataFrame:
+    """Re-land the batch copies of the lake as envelopes and read them back."""
+    root = work_dir(spark, "bronze")
+    versions = tables.record_versions(spark, base)
+    listing = tables.bronze_listing(spark, base).select("source_key", "meta_last_updated")
+    copies = silver.distinct_batch_copies(versions).join(listing, "source_key", "left")
+    rows = copies.select(
+        keys.landing("source_key").alias("landing"),
+        keys.ingest_date("source_key").alias("ingest_date"),
+        keys.batch_label("source_key").alias("batch_label"),
+        "source_pos",
+        "meta_last_updated",
+        *RECORD_FIELDS,
+    )
+    bronze.write_envelopes(bronze.build_envelopes(rows, landing_col="landing"), root, landing_col="landing")
+    return bronze.scan(spark, root).select("source_key", "source_pos", "recall_number", "report_date")
+
+
+def daily_ingest(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
+    if day:
+        dates.check_day_argument(day)
+    return loads.daily_ingest(spark, tables.feed(spark, base), work_dir(spark, "daily"), RUN_DAY, day=day)
+
+
+def backfill_load(spark: SparkSession, base: str) -> DataFrame:
+    landed = loads.backfill_years(
+        spark, tables.feed(spark, base), work_dir(spark, "backfill"), RUN_DAY,
+        listing=tables.bronze_listing(spark, base),
+    )
+    return landed.select("object_key", "source_pos", "recall_number", "report_date")
+
+
+def backfill_history(spark: SparkSession, base: str, root: str | None = None, force: bool = False) -> DataFrame:
+    landed = loads.backfill_years(
+        spark, tables.feed(spark, base), root or work_dir(spark, "backfill"), RUN_DAY,
+        listing=tables.bronze_listing(spark, base), force=force,
+    )
+    return landed.groupBy("year", "object_key").agg(F.count(F.lit(1)).alias("records"))
+
+
+def upsert(spark: SparkSession, base: str) -> DataFrame:
+    path = work_dir(spark, "current_state")
+    merged = upsert_ops.upsert(tables.stored_current_state(spark, base), _silver(spark, base))
+    merged.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def gold_refresh(spark: SparkSession, base: str) -> DataFrame:
+    return loads.gold_refresh(spark, _silver(spark, base), work_dir(spark, "gold"), RUN_DAY)
+
+
+# -- learned labels and topics -----------------------------------------------
+
+def _classifier(spark: SparkSession, base: str):
+    labels = review.latest_reviews(tables.reviews(spark, base)).select(
+        "recall_number", F.col("reviewed_category").alias("label")
+    )
+    return classifier.train_and_predict(_silver(spark, base), labels)
+
+
+def hazard_text_classifier(spark: SparkSession, base: str) -> DataFrame:
+    return _classifier(spark, base)[0]
+
+
+def hazard_classifier_agreement(spark: SparkSession, base: str) -> DataFrame:
+    return _classifier(spark, base)[1]
+
+
+def other_reason_topics(spark: SparkSession, base: str) -> DataFrame:
+    unlabelled = _silver(spark, base).where(F.col("hazard_category") == "other")
+    return topics.text_topics(unlabelled, "reason_for_recall").withColumnRenamed("texts", "recalls")

@@ -61,11 +61,21 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     return files.withColumn("source_key", logical_key("path"))
 
 
+def file_path() -> F.Column:
+    """Path of the file a row was read from, in the same form as listed paths.
+
+    ``_metadata.file_path`` is URL-encoded; decoding it once gives the plain
+    path, in which partition values keep the writer's own escaping.
+    """
+    return F.url_decode(F.col("_metadata.file_path"))
+
+
 def logical_key(path) -> F.Column:
     """Logical object key of a file path in either layout; the path itself otherwise."""
     p = F.col(path) if isinstance(path, str) else path
     spark_landing = F.regexp_extract(p, _SPARK_LAYOUT, 2)
     spark_root = F.regexp_extract(p, _SPARK_LAYOUT, 1)
+    # Partition values are escaped by the writer on top of the path's own URI encoding.
     landing_uri = F.when(spark_landing != "", F.url_decode(spark_landing)).otherwise(spark_root)
     spark_key = F.concat(
         landing_uri,
@@ -110,26 +120,30 @@ def read_envelopes(spark: SparkSession, root: str, multi_line: bool = False) ->
         .json(f"{_root(root)}/bronze/food")
     )
     return raw.select(
-        logical_key(F.col("_metadata.file_path")).alias("source_key"),
+        logical_key(file_path()).alias("source_key"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         "meta",
         "results",
     )
 
 
-def explode_envelopes(envelopes: DataFrame) -> DataFrame:
+def explode_envelopes(envelopes: DataFrame, keep=()) -> DataFrame:
     """One row per record element: source_key, source_pos and the eleven fields.
 
-    A missing ``results`` array fails the job; an empty one yields no rows.
+    Columns named in ``keep`` are carried along.  A missing ``results`` array
+    fails the job; an empty one yields no rows.
     """
     results = F.coalesce(
         F.col("results"),
         F.raise_error(F.concat(F.lit("bronze batch without results: "), F.col("source_key"))),
     )
     offset = F.coalesce(F.col("meta.results.skip"), F.lit(0))
-    exploded = envelopes.select("source_key", offset.alias("_offset"), F.posexplode(results).alias("_pos", "r"))
+    exploded = envelopes.select(
+        "source_key", *keep, offset.alias("_offset"), F.posexplode(results).alias("_pos", "r")
+    )
     return exploded.select(
         "source_key",
+        *keep,
         (F.col("_offset") + F.col("_pos")).cast("bigint").alias("source_pos"),
         *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS],
     )
@@ -153,7 +167,9 @@ def build_envelopes(
     when given, and the record fields.  Positions become dense 0-based ranks
     per batch, and batches larger than ``shard_records`` are cut into ordered
     shards.  Ranks are computed in blocks of ``shard_records`` positions, so
-    no window or group ever holds more than one shard of a batch.
+    no window or group ever holds more than one shard of a batch.  The
+    declared total is the batch's record count unless ``declared_total_col``
+    names a column that carries it (null leaves it out of the envelope).
     """
     batch = ([landing_col] if landing_col else []) + ["ingest_date", "batch_label"]
     cols = set(records.columns)
@@ -188,7 +204,7 @@ def build_envelopes(
         F.first("_batch_rows").alias("_batch_rows"),
         F.array_sort(F.collect_list(F.struct(F.col("_rank"), F.col("record")))).alias("_items"),
     )
-    total = F.coalesce(F.col("_declared"), F.col("_batch_rows")) if declared_total_col else F.col("_batch_rows")
+    total = F.col("_declared") if declared_total_col else F.col("_batch_rows")
     return envelopes.select(
         *batch,
         F.struct(
@@ -223,3 +239,14 @@ def write_envelopes(envelopes: DataFrame, root: str, landing_col: str | None = N
         .json(f"{_root(root)}/bronze/food")
     )
 
+
+
+def with_key_parts(copies: DataFrame) -> DataFrame:
+    """Record copies with the ingestion day and batch label taken from the key."""
+    return copies.select(
+        "source_key",
+        "source_pos",
+        keys.ingest_date("source_key").alias("ingest_date"),
+        keys.batch_label("source_key").alias("batch_label"),
+        *RECORD_FIELDS,
+    )
