@@ -9,19 +9,38 @@ copies, the newest copy per recall and the typed current state) live in
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 INCLUDE = "-- include: current_state"
+INCLUDE_AS_OF = "-- include: snapshot_state"
+SNAPSHOT_CUTOFF = "2025-12-31"
+_CTE_NAMES = ("batch", "copies", "latest", "silver", "lags")
+_INGEST_DATE = "CAST(strptime(regexp_extract(source_key, 'bronze/food/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '%Y/%m/%d') AS DATE)"
 
 
 def _shared() -> str:
     return (SQL_DIR / "current_state.sql").read_text().strip()
 
 
+def _snapshot() -> str:
+    """The shared definitions over copies ingested up to the cutoff, as ``old_*`` CTEs."""
+    body = _shared().removeprefix("WITH").strip()
+    for name in _CTE_NAMES:
+        body = re.sub(rf"\b{name}\b(?= AS \(|$|\s*WHERE|\s*$)", f"old_{name}", body, flags=re.M)
+        body = re.sub(rf"\bFROM {name}\b", f"FROM old_{name}", body)
+    body = body.replace(
+        "WHERE ends_with(source_key, '.json')",
+        f"WHERE ends_with(source_key, '.json') AND {_INGEST_DATE} <= DATE '{SNAPSHOT_CUTOFF}'",
+        1,
+    )
+    return ", " + body
+
+
 def reference_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
-    return text.replace(INCLUDE, _shared())
+    return text.replace(INCLUDE_AS_OF, _snapshot()).replace(INCLUDE, _shared())
 
 
 def oracle_queries() -> dict[str, str]:
