@@ -22,9 +22,11 @@ def unique_keys(source: DataFrame, key: str = KEY) -> DataFrame:
     same key partitioning, so the check adds no shuffle of its own.
     """
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    return source.withColumn(
-        "_copies", F.when(n > 1, F.raise_error(F.concat(F.lit("merge source repeats key "), F.col(key)))).otherwise(n)
-    ).drop("_copies")
+    # The check sits in the key column itself, so no plan can prune it away.
+    checked = F.when(n > 1, F.raise_error(F.concat(F.lit("merge source repeats key "), F.col(key)))).otherwise(
+        F.col(key)
+    )
+    return source.withColumn(key, checked)
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:

@@ -106,7 +106,10 @@ def backfill_years(
     """
     last = last_year if last_year is not None else run_day.year
     known = None if force else listed_objects(spark, root, listing)
-    pending = backfill.pending_years(spark, known, first_year, last, force=force).cache()
+    # At most one row per year of the requested range.  It is fixed before
+    # writing, because writing under the root changes what the listing shows.
+    years = [r.year for r in backfill.pending_years(spark, known, first_year, last, force=force).collect()]
+    pending = spark.createDataFrame([(y,) for y in years], "year int")
     rows = backfill.backfill_records(feed, pending, run_day)
     label = F.concat(F.col("year").cast("string"), F.lit("_full"))
     land_records(rows, root, run_day, label)
@@ -114,8 +117,7 @@ def backfill_years(
         F.col("object_key").startswith(f"bronze/food/{run_day:%Y/%m/%d}/recalls_")
     )
     written = landed.withColumn("year", keys.full_year(F.concat(F.lit("/"), F.col("object_key"))))
-    # Only the batches of this run's pending years (at most one row per year, broadcast).
-    return written.join(F.broadcast(pending), "year", "left_semi")
+    return written.where(F.col("year").isin(years))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

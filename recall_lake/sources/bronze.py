@@ -37,28 +37,42 @@ def _root(path: str) -> str:
     return path.rstrip("/")
 
 
+def _normal_path(uri: F.Column) -> F.Column:
+    """A file URI in the plain form that file-metadata rows use."""
+    return F.regexp_replace(F.url_decode(uri), "^file:///", "file:/")
+
+
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """Every object under ``<root>/bronze/food`` with its size and write time.
 
-    Only file metadata is read, never contents.  A root that does not exist yet
-    lists as empty.
+    Only file metadata is read, never contents.  The metadata reader skips
+    zero-byte files, so the file index's own path list (already held by the
+    driver for planning) supplies them, with length 0.  A root that does not
+    exist yet lists as empty.
     """
+    schema = "path string, byte_length bigint, written_at timestamp"
     try:
-        files = (
+        reader = (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
             .load(f"{_root(root)}/bronze/food")
-            .select(
-                F.col("path").alias("path"),
-                F.col("length").alias("byte_length"),
-                F.col("modificationTime").alias("written_at"),
-            )
         )
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
-        files = spark.createDataFrame([], "path string, byte_length bigint, written_at timestamp")
-    return files.withColumn("source_key", logical_key("path"))
+        return spark.createDataFrame([], schema).withColumn("source_key", F.col("path"))
+    files = reader.select(
+        F.col("path").alias("path"),
+        F.col("length").alias("byte_length"),
+        F.col("modificationTime").alias("written_at"),
+    )
+    every = spark.createDataFrame([(p,) for p in reader.inputFiles()], "uri string").select(
+        _normal_path(F.col("uri")).alias("path")
+    )
+    empty = every.join(files.select("path"), "path", "left_anti").select(
+        "path", F.lit(0).cast("bigint").alias("byte_length"), F.lit(None).cast("timestamp").alias("written_at")
+    )
+    return files.unionByName(empty).withColumn("source_key", logical_key("path"))
 
 
 def file_path() -> F.Column:
@@ -100,8 +114,7 @@ def read_envelopes(spark: SparkSession, root: str, multi_line: bool = False) ->
     for them, so the object listing is checked first.
     """
     listing = list_objects(spark, root)
-    empty = listing.where(keys.is_batch_key("path") & (F.col("byte_length") == 0)).select("path")
-    bad = empty.limit(1).collect()
+    bad = listing.where(keys.is_batch_key("path") & (F.col("byte_length") == 0)).select("path").limit(1).collect()
     if bad:
         raise ValueError(f"zero-byte bronze batch: {bad[0]['path']}")
     if not listing.where(keys.is_batch_key("path")).limit(1).collect():
