@@ -386,7 +386,9 @@ def upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gold_refresh(spark: SparkSession, base: str) -> DataFrame:
-    return loads.gold_refresh(spark, _silver(spark, base), work_dir(spark, "gold"), RUN_DAY)
+    # The six summaries share one current state, checkpointed once to the shared folder.
+    current = _silver(spark, base).checkpoint(eager=True)
+    return loads.gold_refresh(spark, current, work_dir(spark, "gold"), RUN_DAY)
 
 
 # -- learned labels and topics -----------------------------------------------

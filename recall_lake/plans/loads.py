@@ -10,6 +10,7 @@ atomic, so readers may briefly see a partly written table.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -145,11 +146,22 @@ def silver_create(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame
 
 
 def gold_refresh(spark: SparkSession, current: DataFrame, folder: str, as_of: dt.date) -> DataFrame:
-    """Replace the six summary tables under ``folder``; one row per table with its stored row count."""
-    counts = []
-    for name, table in gold.gold_tables(current, as_of).items():
+    """Replace the six summary tables under ``folder``; one row per table with its stored row count.
+
+    ``current`` should be a stored or checkpointed table: all six summaries
+    read it.  The six writes are independent jobs and are submitted together,
+    so small summaries do not leave the cluster idle while they run one by one.
+    """
+
+    def write(item):
+        name, table = item
         table.write.mode("overwrite").parquet(f"{folder}/{name}")
-        counts.append((name, spark.read.parquet(f"{folder}/{name}").count()))
+        # Row counts of a Parquet table come from its file footers.
+        return name, spark.read.parquet(f"{folder}/{name}").count()
+
+    tables = list(gold.gold_tables(current, as_of).items())
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        counts = list(pool.map(write, tables))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

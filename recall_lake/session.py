@@ -13,7 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on: UTC dates, runtime re-planning, partition-wise overwrite.
+# Settings the jobs rely on: UTC dates and runtime re-planning (partition
+# coalescing and skew-join splitting).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +23,11 @@ RECOMMENDED_CONF = {
 }
 
 
+def listing_conf(executor_cores: int) -> dict[str, str]:
+    """Bronze holds one folder per batch; list them with one task per executor core."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(executor_cores)}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -37,6 +37,10 @@ def _root(path: str) -> str:
     return path.rstrip("/")
 
 
+def _missing_root(exc: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
+
+
 def _normal_path(uri: F.Column) -> F.Column:
     """A file URI in the plain form that file-metadata rows use."""
     return F.regexp_replace(F.url_decode(uri), "^file:///", "file:/")
@@ -58,7 +62,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
             .load(f"{_root(root)}/bronze/food")
         )
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+        if not _missing_root(exc):
             raise
         return spark.createDataFrame([], schema).withColumn("source_key", F.col("path"))
     files = reader.select(
@@ -106,35 +110,66 @@ def logical_key(path) -> F.Column:
     return F.when(p.rlike(_SPARK_LAYOUT), spark_key).otherwise(p)
 
 
+def zero_byte_batches(spark: SparkSession, root: str, limit: int = 5) -> list[str]:
+    """Paths of ``.json`` batches that are zero bytes long (at most ``limit``).
+
+    The metadata reader skips empty files, so comparing its row count with the
+    file index's path list finds them with one metadata-only count; paths are
+    only resolved when the two disagree.
+    """
+    try:
+        reader = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.json")
+            .load(f"{_root(root)}/bronze/food")
+        )
+    except AnalysisException as exc:
+        if _missing_root(exc):
+            return []
+        raise
+    listed = [p for p in reader.inputFiles() if p.endswith(".json")]
+    if reader.select("path").count() == len(listed):
+        return []
+    every = spark.createDataFrame([(p,) for p in listed], "uri string").select(_normal_path(F.col("uri")).alias("path"))
+    missing = every.join(reader.select("path"), "path", "left_anti").limit(limit).collect()
+    return [r["path"] for r in missing]
+
+
 def read_envelopes(spark: SparkSession, root: str, multi_line: bool = False) -> DataFrame:
     """One row per envelope (shard) of every ``.json`` object under the root.
 
     Read with a fixed schema and FAILFAST, so malformed JSON fails the job.
     Zero-byte batches fail too: the JSON reader would silently yield nothing
-    for them, so the object listing is checked first.
+    for them, so they are looked for first.  A root that does not exist yet
+    reads as empty.
     """
-    listing = list_objects(spark, root)
-    bad = listing.where(keys.is_batch_key("path") & (F.col("byte_length") == 0)).select("path").limit(1).collect()
+    bad = zero_byte_batches(spark, root)
     if bad:
-        raise ValueError(f"zero-byte bronze batch: {bad[0]['path']}")
-    if not listing.where(keys.is_batch_key("path")).limit(1).collect():
-        return spark.createDataFrame([], ENVELOPE_SCHEMA).select(
+        raise ValueError(f"zero-byte bronze batch: {bad[0]}")
+    columns = ("source_key", "written_at", "meta", "results")
+    try:
+        raw = (
+            spark.read.schema(ENVELOPE_SCHEMA)
+            .option("mode", "FAILFAST")
+            .option("multiLine", "true" if multi_line else "false")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.json")
+            .json(f"{_root(root)}/bronze/food")
+        )
+    except AnalysisException as exc:
+        if not _missing_root(exc):
+            raise
+        empty = spark.createDataFrame([], ENVELOPE_SCHEMA)
+        return empty.select(
             F.lit(None).cast("string").alias("source_key"),
             F.lit(None).cast("timestamp").alias("written_at"),
             "meta",
             "results",
         )
-    raw = (
-        spark.read.schema(ENVELOPE_SCHEMA)
-        .option("mode", "FAILFAST")
-        .option("multiLine", "true" if multi_line else "false")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
-        .json(f"{_root(root)}/bronze/food")
-    )
     return raw.select(
-        logical_key(file_path()).alias("source_key"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
+        logical_key(file_path()).alias(columns[0]),
+        F.col("_metadata.file_modification_time").alias(columns[1]),
         "meta",
         "results",
     )
