@@ -46,37 +46,55 @@ def _normal_path(uri: F.Column) -> F.Column:
     return F.regexp_replace(F.url_decode(uri), "^file:///", "file:/")
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Every object under ``<root>/bronze/food`` with its size and write time.
+def _empty_files(spark: SparkSession, reader: DataFrame, suffix: str = "") -> DataFrame | None:
+    """Zero-byte files of a metadata reader, or None when there are none.
 
-    Only file metadata is read, never contents.  The metadata reader skips
-    zero-byte files, so the file index's own path list (already held by the
-    driver for planning) supplies them, with length 0.  A root that does not
-    exist yet lists as empty.
+    The metadata reader skips empty files, while its file index (already on
+    the driver for planning) lists them.  One metadata-only count tells
+    whether any exist; only then are the two path sets compared.
     """
-    schema = "path string, byte_length bigint, written_at timestamp"
+    listed = [p for p in reader.inputFiles() if p.endswith(suffix)]
+    if reader.select("path").count() == len(listed):
+        return None
+    every = spark.createDataFrame([(p,) for p in listed], "uri string").select(_normal_path(F.col("uri")).alias("path"))
+    return every.join(reader.select("path"), "path", "left_anti")
+
+
+def _metadata_reader(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame | None:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     try:
-        reader = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(f"{_root(root)}/bronze/food")
-        )
+        return reader.load(f"{_root(root)}/bronze/food")
     except AnalysisException as exc:
-        if not _missing_root(exc):
-            raise
+        if _missing_root(exc):
+            return None
+        raise
+
+
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every object under ``<root>/bronze/food`` with its size and write time.
+
+    Only file metadata is read, never contents; zero-byte objects are listed
+    with length 0.  A root that does not exist yet lists as empty.
+    """
+    reader = _metadata_reader(spark, root)
+    if reader is None:
+        schema = "path string, byte_length bigint, written_at timestamp"
         return spark.createDataFrame([], schema).withColumn("source_key", F.col("path"))
     files = reader.select(
         F.col("path").alias("path"),
         F.col("length").alias("byte_length"),
         F.col("modificationTime").alias("written_at"),
     )
-    every = spark.createDataFrame([(p,) for p in reader.inputFiles()], "uri string").select(
-        _normal_path(F.col("uri")).alias("path")
-    )
-    empty = every.join(files.select("path"), "path", "left_anti").select(
-        "path", F.lit(0).cast("bigint").alias("byte_length"), F.lit(None).cast("timestamp").alias("written_at")
-    )
-    return files.unionByName(empty).withColumn("source_key", logical_key("path"))
+    empty = _empty_files(spark, reader)
+    if empty is not None:
+        files = files.unionByName(
+            empty.select(
+                "path", F.lit(0).cast("bigint").alias("byte_length"), F.lit(None).cast("timestamp").alias("written_at")
+            )
+        )
+    return files.withColumn("source_key", logical_key("path"))
 
 
 def file_path() -> F.Column:
@@ -111,29 +129,10 @@ def logical_key(path) -> F.Column:
 
 
 def zero_byte_batches(spark: SparkSession, root: str, limit: int = 5) -> list[str]:
-    """Paths of ``.json`` batches that are zero bytes long (at most ``limit``).
-
-    The metadata reader skips empty files, so comparing its row count with the
-    file index's path list finds them with one metadata-only count; paths are
-    only resolved when the two disagree.
-    """
-    try:
-        reader = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.json")
-            .load(f"{_root(root)}/bronze/food")
-        )
-    except AnalysisException as exc:
-        if _missing_root(exc):
-            return []
-        raise
-    listed = [p for p in reader.inputFiles() if p.endswith(".json")]
-    if reader.select("path").count() == len(listed):
-        return []
-    every = spark.createDataFrame([(p,) for p in listed], "uri string").select(_normal_path(F.col("uri")).alias("path"))
-    missing = every.join(reader.select("path"), "path", "left_anti").limit(limit).collect()
-    return [r["path"] for r in missing]
+    """Paths of ``.json`` batches that are zero bytes long (at most ``limit``)."""
+    reader = _metadata_reader(spark, root, "*.json")
+    empty = None if reader is None else _empty_files(spark, reader, ".json")
+    return [] if empty is None else [r["path"] for r in empty.limit(limit).collect()]
 
 
 def read_envelopes(spark: SparkSession, root: str, multi_line: bool = False) -> DataFrame:
@@ -231,7 +230,8 @@ def build_envelopes(
         F.struct(*[F.col(f).cast("string").alias(f) for f in RECORD_FIELDS]).alias("record"),
     ).withColumn("_block", F.floor(F.col("source_pos") / shard_records))
     # Rank inside each block of positions; blocks hold at most shard_records rows.
-    in_block = Window.partitionBy(*batch, "_block").orderBy("source_pos")
+    # The record itself breaks ties, so a recomputed task ranks exactly as before.
+    in_block = Window.partitionBy(*batch, "_block").orderBy("source_pos", "record")
     rows = rows.withColumn("_rank_in_block", F.row_number().over(in_block) - 1)
     block_sizes = rows.groupBy(*batch, "_block").agg(F.count(F.lit(1)).alias("_block_rows"))
     # Offsets of blocks within a batch: one row per block, not per record.
@@ -272,11 +272,13 @@ def write_envelopes(envelopes: DataFrame, root: str, landing_col: str | None = N
 
     Only the batches present in ``envelopes`` are replaced (dynamic partition
     overwrite); every other batch under the root stays untouched, so writing
-    the same input twice gives the same objects.
+    the same input twice gives the same objects.  Shards of one batch are
+    spread over tasks by their offset, so a very large batch is written by
+    many tasks (as several files in its folder) rather than by one.
     """
     batch = ([landing_col] if landing_col else []) + ["ingest_date", "batch_label"]
     (
-        envelopes.repartition(*batch)
+        envelopes.repartition(*batch, F.col("meta.results.skip"))
         .select(*batch, F.col("ingest_date").cast("string").alias("_d"), "meta", "results")
         .drop("ingest_date")
         .withColumnRenamed("_d", "ingest_date")

@@ -119,11 +119,12 @@ def start_batch_audit(
     max_files_per_trigger: int | None = None,
     max_file_age: str = MAX_FILE_AGE,
 ):
-    """Append one audit row per arriving batch object to the table at ``table_path``.
+    """Append audit rows of arriving batch objects to the table at ``table_path``.
 
-    Rows of a micro-batch are written to that batch's own partition, replaced
-    on a replay, so an object is audited exactly once across restarts.  All
-    shards of an object sit in one file, so they arrive in one micro-batch.
+    Rows of a micro-batch are written to that micro-batch's own partition,
+    replaced on a replay, so every file is counted exactly once across
+    restarts.  A large batch may span several files and micro-batches;
+    ``read_audit`` folds its rows into one per object.
     """
     envelopes = bronze_stream(spark, bronze_root, max_files_per_trigger, max_file_age).where(
         keys.is_batch_key("source_key")
@@ -153,4 +154,10 @@ def start_batch_audit(
 
 
 def read_audit(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop("batch_id")
+    """One audit row per batch object, folding the rows of its files."""
+    parts = spark.read.parquet(table_path).groupBy("source_key").agg(
+        F.max("written_at").alias("written_at"),
+        F.sum("records").alias("records"),
+        F.max("declared_total").alias("declared_total"),
+    )
+    return batch_audit_rows(parts)

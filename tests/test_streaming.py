@@ -49,3 +49,13 @@ def test_batch_audit_counts_each_object_once(spark, scratch):
     ingest.start_batch_audit(spark, root, table, checkpoint).awaitTermination()
     got = ingest.read_audit(spark, table).select("source_key", "records", "declared_total", "is_complete").collect()
     assert len(got) == 3 and all(r.records == 2 and r.declared_total == 2 and r.is_complete for r in got)
+
+
+def test_batch_audit_folds_shards_of_one_object(spark, scratch):
+    root, table = os.path.join(scratch, "lake"), os.path.join(scratch, "audit")
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-", dir=scratch)
+    recs = [(p, f"F-{p}", "Ongoing") for p in range(12)]
+    land(spark, root, [(dt.date(2026, 9, 4), "2026_full", recs)], shard_records=5)
+    ingest.start_batch_audit(spark, root, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    got = ingest.read_audit(spark, table).collect()
+    assert [(r.records, r.declared_total, r.is_complete) for r in got] == [(12, 12, True)]
