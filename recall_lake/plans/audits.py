@@ -242,3 +242,22 @@ def silver_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         .where((F.col("change") != "updated") | (F.size("_diff") > 0))
         .select(KEY, "change", F.when(F.col("change") == "updated", F.col("_diff")).otherwise(empty).alias("changed_fields"))
     )
+
+
+def classification_changes(copies: DataFrame) -> DataFrame:
+    """Classification changes between successive copies of a recall.
+
+    Built on the field change log; ``changed_on`` is the ingestion day of the
+    copy that carries the new class, and ``to_class_one`` flags upgrades to the
+    most serious class.
+    """
+    changes = record_revisions(copies).where(F.col("field") == "classification")
+    return changes.select(
+        KEY,
+        F.col("old_value").alias("old_class"),
+        F.col("new_value").alias("new_class"),
+        keys.ingest_date("source_key").alias("changed_on"),
+        "source_key",
+        "source_pos",
+        F.coalesce(F.col("new_value") == "Class I", F.lit(False)).alias("to_class_one"),
+    )

@@ -411,3 +411,11 @@ def hazard_classifier_agreement(spark: SparkSession, base: str) -> DataFrame:
 def other_reason_topics(spark: SparkSession, base: str) -> DataFrame:
     unlabelled = _silver(spark, base).where(F.col("hazard_category") == "other")
     return topics.text_topics(unlabelled, "reason_for_recall").withColumnRenamed("texts", "recalls")
+
+
+def reviewer_disagreement(spark: SparkSession, base: str) -> DataFrame:
+    return review.reviewer_disagreement(tables.reviews(spark, base))
+
+
+def classification_changes(spark: SparkSession, base: str) -> DataFrame:
+    return audits.classification_changes(_copies(spark, base))

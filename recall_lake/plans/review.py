@@ -33,3 +33,21 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
 def rule_review_agreement(silver: DataFrame, reviews: DataFrame) -> DataFrame:
     matched = silver.select(KEY, F.col("hazard_category").alias("rule_category")).join(latest_reviews(reviews), KEY)
     return matched.groupBy("rule_category", "reviewed_category").agg(F.count(F.lit(1)).alias("recalls"))
+
+
+def reviewer_disagreement(reviews: DataFrame) -> DataFrame:
+    """Recalls whose reviews disagree after label normalisation, for a further review.
+
+    One row per recall with more than one distinct normalised label: the
+    number of reviews, the distinct labels and reviewers (sorted), and the
+    label of the latest review.
+    """
+    labelled = reviews.withColumn("label", hazard.normalize_label("reviewed_category"))
+    latest = F.max_by(F.col("label"), F.struct(F.col("reviewed_at"), F.col("review_id")))
+    grouped = labelled.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.array_sort(F.collect_set("label")).alias("labels"),
+        F.array_sort(F.collect_set("reviewer")).alias("reviewers"),
+        latest.alias("latest_label"),
+    )
+    return grouped.where(F.size("labels") > 1)
