@@ -23,6 +23,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Large jobs: let runtime re-planning size shuffle partitions, and keep the
+# stream state (one row per recall) in RocksDB rather than on the JVM heap.
+SCALE_CONF = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, floor: int = 8) -> int:
+    """Initial shuffle partition count for an input size; runtime re-planning coalesces from there."""
+    return max(floor, -(-input_bytes // target_bytes))
+
+
 def listing_conf(executor_cores: int) -> dict[str, str]:
     """Bronze holds one folder per batch; list them with one task per executor core."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(executor_cores)}
