@@ -33,9 +33,15 @@ SCALE_CONF = {
 }
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, floor: int = 8) -> int:
-    """Initial shuffle partition count for an input size; runtime re-planning coalesces from there."""
-    return max(floor, -(-input_bytes // target_bytes))
+def shuffle_partitions_for(
+    input_bytes: int, target_bytes: int = 256 << 20, floor: int = 8, ceiling: int = 100_000
+) -> int:
+    """Initial shuffle partition count for an input size; runtime re-planning coalesces from there.
+
+    The ceiling keeps the number of shuffle blocks (map tasks times reduce
+    partitions) manageable; past it, partitions grow beyond the target size.
+    """
+    return min(ceiling, max(floor, -(-input_bytes // target_bytes)))
 
 
 def listing_conf(executor_cores: int) -> dict[str, str]:
