@@ -29,12 +29,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="recall-lake-tests-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
-    else:
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    configured = session.conf.get("spark.checkpoint.dir", None)
+    # The cluster's shared folder when the session names one; a fresh local one otherwise.
+    session.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="recall-lake-tests-", dir="/tmp"))
     yield session
 
 

@@ -103,3 +103,12 @@ def test_bad_batches_fail(spark, scratch, text, message):
 def test_missing_root_lists_empty(spark, scratch):
     assert bronze.list_objects(spark, os.path.join(scratch, "absent")).count() == 0
     assert bronze.scan(spark, os.path.join(scratch, "absent")).count() == 0
+
+
+def test_pretty_printed_batches_read_in_multi_line_mode(spark, scratch):
+    body = json.dumps({"meta": {"results": {"total": 2}}, "results": [{"recall_number": "F-1"}, {"recall_number": "F-2"}]}, indent=2)
+    write_raw(scratch, "2026/09/30/recalls_0937.json", body)
+    got = sorted((r.source_pos, r.recall_number) for r in bronze.scan(spark, scratch, multi_line=True).collect())
+    assert got == [(0, "F-1"), (1, "F-2")]
+    with pytest.raises(Exception):
+        bronze.scan(spark, scratch).collect()
