@@ -3,8 +3,11 @@
 import datetime as dt
 import json
 import os
+import tempfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from recall_lake.schemas import RECORD_FIELDS
@@ -112,3 +115,18 @@ def test_pretty_printed_batches_read_in_multi_line_mode(spark, scratch):
     assert got == [(0, "F-1"), (1, "F-2")]
     with pytest.raises(Exception):
         bronze.scan(spark, scratch).collect()
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.integers(0, 400), min_size=1, max_size=60, unique=True),
+    st.integers(1, 7),
+)
+def test_any_positions_round_trip_as_dense_ranks(spark, positions, shard):
+    root = tempfile.mkdtemp(prefix="recall-lake-prop-", dir="/tmp")
+    day = dt.date(2026, 9, 30)
+    land(spark, root, [(day, "1200", [(p, f"F-{p}", "s") for p in positions])], shard_records=shard)
+    got = sorted((r.source_pos, r.recall_number) for r in bronze.scan(spark, root).collect())
+    assert got == [(i, f"F-{p}") for i, p in enumerate(sorted(positions))]
+    sizes = [r[0] for r in bronze.read_envelopes(spark, root).select(F.size("results")).collect()]
+    assert max(sizes) <= shard and sum(sizes) == len(positions)
