@@ -68,18 +68,39 @@ def field_changes(copies: DataFrame, key: str = KEY, fields=VALUE_FIELDS) -> Dat
 def successive_states(copies: DataFrame, key: str = KEY, fields=VALUE_FIELDS) -> DataFrame:
     """One row per run of equal consecutive copies of a key (a slowly-changing history).
 
-    A return to an earlier state starts a new version.  Numbering runs over the
-    first copies of versions only, one row per state change.
+    A return to an earlier state starts a new version.  Versions are numbered
+    in the same two bounded steps as ``with_previous``: inside an object by
+    position, plus an offset per (recall, object) from a window over the
+    objects that hold version starts.  All starts inside one object share its
+    ingestion day, so a version ends on the day of the next start.
     """
     paired = with_previous(copies, key, fields)
     fresh = F.col("prev").isNull()
     for f in fields:
         fresh = fresh | ~F.col(f).eqNullSafe(F.col(f"prev.{f}"))
     starts = paired.where(fresh).withColumn("valid_from", keys.ingest_date("source_key"))
-    order = Window.partitionBy(key).orderBy("source_key", "source_pos")
-    return (
-        starts.withColumn("version", F.row_number().over(order).cast("int"))
-        .withColumn("valid_to", F.lead("valid_from").over(order))
-        .withColumn("is_current", F.lead("version").over(order).isNull())
+    in_object = Window.partitionBy(key, "source_key").orderBy("source_pos")
+    starts = starts.withColumn("_n_in_object", F.row_number().over(in_object)).withColumn(
+        "_last_in_object", F.lead("source_pos").over(in_object).isNull()
+    )
+    per_object = starts.groupBy(key, "source_key").agg(
+        F.count(F.lit(1)).alias("_starts"), F.first("valid_from").alias("_day")
+    )
+    over_objects = Window.partitionBy(key).orderBy("source_key")
+    per_object = per_object.select(
+        key,
+        "source_key",
+        F.coalesce(
+            F.sum("_starts").over(over_objects.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+        F.lead("_day").over(over_objects).alias("_next_day"),
+        F.lead("source_key").over(over_objects).isNull().alias("_last_object"),
+    )
+    joined = starts.join(per_object, [key, "source_key"])
+    last = F.col("_last_in_object")
+    return joined.select(
+        "*",
+        (F.col("_offset") + F.col("_n_in_object")).cast("int").alias("version"),
+        F.when(last, F.col("_next_day")).otherwise(F.col("valid_from")).alias("valid_to"),
+        (last & F.col("_last_object")).alias("is_current"),
     )
-
