@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recall_lake.schemas import RECORD_FIELDS
 from recall_lake.sources import bronze
 
+# Landing zone, keys and records in this module are made up for the test.
 ZONE = "s3://landing-a"
 
 
@@ -83,7 +84,7 @@ def test_store_layout_extra_and_absent_fields(spark, scratch):
     write_raw(scratch, "2026/09/30/recalls_0937.json", envelope([{"recall_number": "F-1", "extra": 1}, {"recall_number": "F-2", "status": "Ongoing"}]))
     write_raw(scratch, "2026/09/30/recalls_1000.json", envelope([]))
     write_raw(scratch, "notes/readme.txt", "not a batch")
-    write_raw(scratch, "2026/09/30/recalls_1000.json.bak", "{broken")
+    write_raw(scratch, "2026/09/30/recalls_1000.json.bak", "{broken")  # deliberately corrupt, made up for the test
     rows = sorted(bronze.scan(spark, scratch).collect(), key=lambda r: r.source_pos)
     assert [(r.recall_number, r.status) for r in rows] == [("F-1", None), ("F-2", "Ongoing")]
     assert rows[0].source_key.endswith("/bronze/food/2026/09/30/recalls_0937.json")

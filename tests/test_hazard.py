@@ -1,4 +1,7 @@
-"""Keyword hazard rules: terms, case, precedence, near misses, empty and null text."""
+"""Keyword hazard rules: terms, case, precedence, near misses, empty and null text.
+
+All reason texts here are made up for the test.
+"""
 
 import pytest
 from pyspark.sql import functions as F

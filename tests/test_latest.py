@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from recall_lake.operators.latest import latest_per_key
 from recall_lake.plans import silver
 
+# Object keys and recall numbers are made up for the test.
 FULL = "s3://zone/bronze/food/2026/09/22/recalls_2026_full.json"
 DAILY = "s3://zone/bronze/food/2026/09/22/recalls_daily_20260908_20260921.json"
 LATER = "s3://zone/bronze/food/2026/09/23/recalls_daily_20260909_20260922.json"

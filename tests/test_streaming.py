@@ -12,6 +12,7 @@ from .test_bronze import land
 
 
 def batches():
+    """Three made-up batches: a correction, a late older copy, and an in-file repeat."""
     day1, day2, day3 = dt.date(2026, 9, 1), dt.date(2026, 9, 2), dt.date(2026, 9, 3)
     return [
         (day2, "daily_20260818_20260831", [(0, "F-1", "Completed"), (1, "F-2", "Ongoing")]),
