@@ -52,26 +52,3 @@ def full_year(key: Column | str) -> Column:
         k.rlike(r"/recalls_[0-9]{4}_full\.json$"),
         F.regexp_extract(k, r"/recalls_([0-9]{4})_full\.json$", 1).cast("int"),
     )
-
-
-def object_key(landing_uri: Column | str, day: Column | str, label: Column | str) -> Column:
-    """Build ``<landing>/bronze/food/YYYY/MM/DD/recalls_<label>.json``."""
-    return F.concat(
-        _col(landing_uri),
-        F.lit("/" + BRONZE_PREFIX),
-        F.date_format(_col(day), "yyyy/MM/dd"),
-        F.lit("/recalls_"),
-        _col(label),
-        F.lit(BATCH_SUFFIX),
-    )
-
-
-def relative_key(day: Column | str, label: Column | str) -> Column:
-    """The key relative to the bronze root: ``bronze/food/YYYY/MM/DD/recalls_<label>.json``."""
-    return F.concat(
-        F.lit(BRONZE_PREFIX),
-        F.date_format(_col(day), "yyyy/MM/dd"),
-        F.lit("/recalls_"),
-        _col(label),
-        F.lit(BATCH_SUFFIX),
-    )

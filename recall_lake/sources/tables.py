@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recall_lake.schemas import RECORD_FIELDS
-
 TABLES = ("recall_versions", "bronze_batches", "feed_records", "stored_recalls", "reviewed_hazards")
 
 
@@ -36,6 +34,3 @@ def stored_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "reviewed_hazards")
 
-
-def record_columns():
-    return list(RECORD_FIELDS)
