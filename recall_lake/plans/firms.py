@@ -37,3 +37,21 @@ def firm_variant_components(versions: DataFrame) -> DataFrame:
         F.col("node").alias("recalling_firm"), "component", "component_size"
     )
 
+
+
+def firm_state_spread(silver: DataFrame, components: DataFrame) -> DataFrame:
+    """Per resolved firm (component of linked spellings): spellings, recalls, states and report years.
+
+    ``components`` maps every ``recalling_firm`` to its ``component``; it has
+    one row per spelling, so the join keeps one row per current recall.
+    """
+    named = silver.where(F.col("recalling_firm").isNotNull()).join(
+        components.select("recalling_firm", "component"), "recalling_firm"
+    )
+    return named.groupBy("component").agg(
+        F.count_distinct("recalling_firm").alias("spellings"),
+        F.count(F.lit(1)).alias("recalls"),
+        F.array_sort(F.collect_set("state")).alias("states"),
+        F.min(F.year("report_date")).alias("first_year"),
+        F.max(F.year("report_date")).alias("last_year"),
+    )

@@ -419,3 +419,9 @@ def reviewer_disagreement(spark: SparkSession, base: str) -> DataFrame:
 
 def classification_changes(spark: SparkSession, base: str) -> DataFrame:
     return audits.classification_changes(_copies(spark, base))
+
+
+def firm_state_spread(spark: SparkSession, base: str) -> DataFrame:
+    versions = tables.record_versions(spark, base)
+    components = firms.firm_variant_components(versions)
+    return firms.firm_state_spread(silver.silver_build(versions), components)

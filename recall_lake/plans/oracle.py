@@ -4,7 +4,8 @@ Each ``sql/<name>.sql`` file computes one query over the lake tables,
 registered as views under their table names.  Shared definitions (the batch
 copies, the newest copy per recall and the typed current state) live in
 ``sql/current_state.sql`` and are spliced in where a file says
-``-- include: current_state``.  Tests compare the Spark jobs with these.
+``-- include: current_state`` (``-- include: current_state, recursive`` when
+the query also defines a recursive CTE).  Tests compare the Spark jobs with these.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 INCLUDE = "-- include: current_state"
 INCLUDE_AS_OF = "-- include: snapshot_state"
+INCLUDE_RECURSIVE = "-- include: current_state, recursive"
 SNAPSHOT_CUTOFF = "2025-12-31"
 _CTE_NAMES = ("batch", "copies", "latest", "silver", "lags")
 _INGEST_DATE = "CAST(strptime(regexp_extract(source_key, 'bronze/food/([0-9]{4}/[0-9]{2}/[0-9]{2})/', 1), '%Y/%m/%d') AS DATE)"
@@ -39,8 +41,13 @@ def _snapshot() -> str:
 
 
 def reference_sql(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
-    return text.replace(INCLUDE_AS_OF, _snapshot()).replace(INCLUDE, _shared())
+    return expand((SQL_DIR / f"{name}.sql").read_text())
+
+
+def expand(text: str) -> str:
+    """Splice the shared definitions into one reference query."""
+    recursive = "WITH RECURSIVE" + _shared().removeprefix("WITH")
+    return text.replace(INCLUDE_RECURSIVE, recursive).replace(INCLUDE_AS_OF, _snapshot()).replace(INCLUDE, _shared())
 
 
 def oracle_queries() -> dict[str, str]:
