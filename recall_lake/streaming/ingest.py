@@ -78,12 +78,26 @@ def start_incremental_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     max_file_age: str = MAX_FILE_AGE,
+    counts_path: str | None = None,
 ):
-    """Keep the current-state table at ``table_path`` up to date with arriving batches."""
+    """Keep the current-state table at ``table_path`` up to date with arriving batches.
+
+    With ``counts_path`` the same trigger also publishes the yearly hazard
+    counts, from the same resolved state.
+    """
     resolved = resolved_versions(bronze_stream(spark, bronze_root, max_files_per_trigger, max_file_age))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _current_state(batch).write.mode("overwrite").parquet(table_path)
+        current = _current_state(batch)
+        if counts_path is None:
+            current.write.mode("overwrite").parquet(table_path)
+            return
+        current.persist()
+        try:
+            current.write.mode("overwrite").parquet(table_path)
+            gold.recalls_by_hazard(current).write.mode("overwrite").parquet(counts_path)
+        finally:
+            current.unpersist()
 
     return _start(resolved, publish, checkpoint, available_now, None)
 

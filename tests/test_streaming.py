@@ -60,3 +60,14 @@ def test_batch_audit_folds_shards_of_one_object(spark, scratch):
     ingest.start_batch_audit(spark, root, table, checkpoint, max_files_per_trigger=1).awaitTermination()
     got = ingest.read_audit(spark, table).collect()
     assert [(r.records, r.declared_total, r.is_complete) for r in got] == [(12, 12, True)]
+
+
+def test_one_stream_publishes_state_and_counts(spark, scratch):
+    root, table, counts = (os.path.join(scratch, n) for n in ("lake", "current", "counts"))
+    checkpoint = tempfile.mkdtemp(prefix="ckpt-", dir=scratch)
+    for batch in batches():
+        land(spark, root, [batch])
+        ingest.start_incremental_ingest(spark, root, table, checkpoint, counts_path=counts).awaitTermination()
+    expected = gold.recalls_by_hazard(silver.silver_build(bronze.scan(spark, root)))
+    assert sorted(map(tuple, spark.read.parquet(counts).collect())) == sorted(map(tuple, expected.collect()))
+    assert spark.read.parquet(table).count() == 3
