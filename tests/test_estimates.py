@@ -58,3 +58,19 @@ def test_top_terms_within_bounds(spark):
     for term, c in exact.items():
         if c > fiftieth + 2 * eps:
             assert term in est
+
+
+def test_keys_by_month_within_bounds(spark):
+    from recall_lake.functions import keys
+    from recall_lake.plans import jobs
+
+    for scale in ("sf0.01", "odd"):
+        base = data_dir(scale)
+        est = {r.ingest_month: r.est_keys for r in jobs.approx_distinct_keys_by_month(spark, base).collect()}
+        copies = silver.batch_copies(tables.record_versions(spark, base)).withColumn(
+            "m", F.date_format(keys.ingest_date("source_key"), "yyyy-MM")
+        )
+        exact = {r.m: r.n for r in copies.groupBy("m").agg(F.count_distinct("recall_number").alias("n")).collect()}
+        assert est.keys() == exact.keys()
+        for month, n in exact.items():
+            assert est[month] == n if n < 100 else abs(est[month] - n) <= 0.05 * n
