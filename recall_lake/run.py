@@ -37,7 +37,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, ALIASES.get(name, name)).__doc__ or "").strip().splitlines()
+            print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
     if not (args.job and args.tables and args.output):
         parser.error("job, tables and output are required")

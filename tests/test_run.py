@@ -11,8 +11,10 @@ from .conftest import data_dir
 
 def test_lists_jobs(capsys):
     assert run.main(["--list"]) == 0
-    names = capsys.readouterr().out.split()
+    lines = capsys.readouterr().out.splitlines()
+    names = {line.split()[0] for line in lines}
     assert "recalls_by_hazard" in names and "conform_records" in names
+    assert all(len(line.split()) > 1 for line in lines)
 
 
 def test_writes_result_and_refuses_existing_output(spark, scratch):
