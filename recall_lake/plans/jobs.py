@@ -276,6 +276,7 @@ def record_revisions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recall_scd2_history(spark: SparkSession, base: str) -> DataFrame:
+    """Slowly-changing history: one row per successive state with its validity days."""
     return audits.recall_scd2_history(_copies(spark, base))
 
 
