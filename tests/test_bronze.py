@@ -131,3 +131,17 @@ def test_any_positions_round_trip_as_dense_ranks(spark, positions, shard):
     assert got == [(i, f"F-{p}") for i, p in enumerate(sorted(positions))]
     sizes = [r[0] for r in bronze.read_envelopes(spark, root).select(F.size("results")).collect()]
     assert max(sizes) <= shard and sum(sizes) == len(positions)
+
+
+def test_both_layouts_share_one_version_order(spark, scratch):
+    from recall_lake.plans import silver
+
+    day = dt.date(2026, 9, 22)
+    rows = record_rows(spark, [(day, "2026_full", [(0, "F-1", "from full")])]).drop("landing")
+    bronze.write_envelopes(bronze.build_envelopes(rows), scratch)  # landing = the root itself
+    # The same day's daily batch, as a plain object of the store layout under the same root.
+    write_raw(scratch, "2026/09/22/recalls_daily_20260908_20260921.json", envelope([{"recall_number": "F-1", "status": "from daily"}]))
+    copies = bronze.scan(spark, scratch)
+    assert copies.count() == 2
+    current = silver.silver_build(copies).collect()
+    assert [r.status for r in current] == ["from daily"]  # daily_ sorts after <year>_full on the same day
