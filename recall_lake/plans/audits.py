@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from recall_lake.functions import dates, keys
 from recall_lake.functions.compare import any_differs, differing_fields
 from recall_lake.operators import history
+from recall_lake.operators.conform import conform_records
+from recall_lake.operators.latest import latest_per_key
 from recall_lake.plans.quality import PLACEHOLDER_KEY
 from recall_lake.schemas import KEY, RECORD_FIELDS, SILVER_COLUMNS, VALUE_FIELDS
 
@@ -261,3 +263,50 @@ def classification_changes(copies: DataFrame) -> DataFrame:
         "source_pos",
         F.coalesce(F.col("new_value") == "Class I", F.lit(False)).alias("to_class_one"),
     )
+
+
+def daily_batch_latency(listing: DataFrame) -> DataFrame:
+    """Hours from the end of each daily batch's report window to its write time.
+
+    The window ends at the close of the label's end day (midnight UTC after
+    it); a negative value would mean the batch was written before its window
+    closed.
+    """
+    label = keys.batch_label("source_key")
+    end_day = F.try_to_date(F.regexp_extract(label, r"^daily_[0-9]{8}_([0-9]{8})$", 1), "yyyyMMdd")
+    daily = listing.where(
+        keys.is_batch_key("source_key") & F.coalesce(label.rlike(r"^daily_[0-9]{8}_[0-9]{8}$"), F.lit(False))
+    )
+    closes = F.to_timestamp(F.date_add(end_day, 1))
+    return daily.select(
+        "source_key",
+        end_day.alias("window_end"),
+        "written_at",
+        ((F.unix_micros(F.col("written_at").cast("timestamp")) - F.unix_micros(closes)) / 3.6e9).alias(
+            "latency_hours"
+        ),
+    )
+
+
+def recall_event_rollup(versions: DataFrame, as_of: dt.date, earliest: dt.date = EARLIEST_PLAUSIBLE) -> DataFrame:
+    """Per source event: its current recalls, firms, classifications and lag range.
+
+    The event of a recall is the one its newest copy names.  Lags follow the
+    disclosure-lag rule (start date within [2004-01-01, as_of], both dates set).
+    """
+    batch = versions.where(keys.is_batch_key("source_key"))
+    winners = latest_per_key(conform_records(batch, keep=("source_key", "source_pos", "event_id")))
+    typed = dates.parse_dates(winners)
+    start, report = F.col("recall_initiation_date"), F.col("report_date")
+    lag = F.when(report.isNotNull() & start.between(F.lit(earliest), F.lit(as_of)), F.datediff(report, start))
+    return (
+        typed.where(F.col("event_id").isNotNull())
+        .groupBy("event_id")
+        .agg(
+            F.count(F.lit(1)).alias("recalls"),
+            F.array_sort(F.collect_set("recalling_firm")).alias("firms"),
+            F.array_sort(F.collect_set("classification")).alias("classifications"),
+            F.min(lag).alias("min_lag"),
+            F.max(lag).alias("max_lag"),
+        )
+    )

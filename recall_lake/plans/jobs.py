@@ -497,3 +497,13 @@ def firm_state_spread(spark: SparkSession, base: str) -> DataFrame:
     versions = tables.record_versions(spark, base)
     components = firms.firm_variant_components(versions)
     return firms.firm_state_spread(silver.silver_build(versions), components)
+
+
+def daily_batch_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Hours from the end of each daily batch's report window to its write time."""
+    return audits.daily_batch_latency(tables.bronze_listing(spark, base))
+
+
+def recall_event_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Per source event: current recalls, firms, classifications and lag range."""
+    return audits.recall_event_rollup(tables.record_versions(spark, base), RUN_DAY)
