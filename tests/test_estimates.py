@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from recall_lake.operators import frequent, sketches
@@ -12,12 +13,13 @@ from recall_lake.sources import tables
 from .conftest import data_dir
 
 
-def current(spark):
-    return silver.silver_build(tables.record_versions(spark, data_dir("sf0.1")))
+def current(spark, scale="sf0.1"):
+    return silver.silver_build(tables.record_versions(spark, data_dir(scale)))
 
 
-def test_distinct_estimates_within_five_percent(spark):
-    s = current(spark).where(F.col("report_date").isNotNull() & F.col("recalling_firm").isNotNull())
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_distinct_estimates_within_five_percent(spark, scale):
+    s = current(spark, scale).where(F.col("report_date").isNotNull() & F.col("recalling_firm").isNotNull())
     s = s.withColumn("year", F.year("report_date"))
     est = {r.year: r.n for r in sketches.distinct_estimate(s, ["year"], "recalling_firm", "n").collect()}
     exact = {r.year: r.n for r in s.groupBy("year").agg(F.count_distinct("recalling_firm").alias("n")).collect()}
