@@ -28,8 +28,9 @@ def test_distinct_estimates_within_five_percent(spark, scale):
         assert est[year] == n if n < 100 else abs(est[year] - n) <= 0.05 * n
 
 
-def test_quantiles_within_rank_error(spark):
-    lags = gold.disclosure_lag(current(spark), dt.date(2026, 10, 8))
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_quantiles_within_rank_error(spark, scale):
+    lags = gold.disclosure_lag(current(spark, scale), dt.date(2026, 10, 8))
     q = sketches.quantiles(lags, ["classification"], "lag_days", (0.5, 0.9, 0.99), ("p50", "p90", "p99")).collect()
     values = {}
     for r in lags.select("classification", "lag_days").collect():
