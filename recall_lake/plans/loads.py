@@ -18,9 +18,11 @@ from pyspark.sql.utils import AnalysisException
 
 from recall_lake.functions import keys
 from recall_lake.operators import backfill, extract
+from recall_lake.operators.conform import conform_records
+from recall_lake.operators.latest import latest_per_key
 from recall_lake.operators.upsert import upsert
 from recall_lake.plans import gold, silver
-from recall_lake.schemas import RECORD_FIELDS
+from recall_lake.schemas import RECORD_FIELDS, SILVER_SCHEMA
 from recall_lake.sources import bronze
 
 
@@ -186,3 +188,34 @@ def silver_refresh(
         "table_rows": rows,
     }
     return table, report
+
+
+def incremental_refresh(spark: SparkSession, bronze_root: str, state_path: str, loaded_path: str) -> DataFrame:
+    """Fold only the bronze objects not loaded before into the current state.
+
+    ``state_path`` keeps the newest copy of every recall with its object key
+    and position, so a newer copy can be told from an older one; ``loaded_path``
+    lists the objects already folded in.  Each run reads just the new objects
+    (bounded by what arrived since the last run) and keeps, per recall, the
+    greater of the stored and the new copy.  That merge is idempotent and does
+    not depend on arrival order, so a run that stops after replacing the state
+    but before recording its objects only re-reads them next time.  Returns the
+    typed, labelled current state.
+    """
+    listing = bronze.list_objects(spark, bronze_root).where(keys.is_batch_key("path"))
+    if table_exists(spark, loaded_path):
+        listing = listing.join(spark.read.parquet(loaded_path).select("path"), "path", "left_anti")
+    new = listing.select("path", "byte_length").collect()
+    empty = [r["path"] for r in new if r["byte_length"] == 0]
+    if empty:
+        raise ValueError(f"zero-byte bronze batch: {empty[0]}")
+    has_state = table_exists(spark, state_path)
+    if new:
+        copies = bronze.explode_envelopes(bronze.read_envelope_files(spark, [r["path"] for r in new]))
+        fresh = latest_per_key(conform_records(copies))
+        merged = latest_per_key(spark.read.parquet(state_path).unionByName(fresh)) if has_state else fresh
+        replace_table(merged, state_path)
+        spark.createDataFrame([(r["path"],) for r in new], "path string").write.mode("append").parquet(loaded_path)
+    elif not has_state:
+        return spark.createDataFrame([], SILVER_SCHEMA)
+    return silver.type_and_label(spark.read.parquet(state_path))

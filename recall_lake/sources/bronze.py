@@ -174,6 +174,22 @@ def read_envelopes(spark: SparkSession, root: str, multi_line: bool = False) ->
     )
 
 
+def read_envelope_files(spark: SparkSession, paths: list[str], multi_line: bool = False) -> DataFrame:
+    """Envelopes of the given batch files only (as listed by ``list_objects``)."""
+    raw = (
+        spark.read.schema(ENVELOPE_SCHEMA)
+        .option("mode", "FAILFAST")
+        .option("multiLine", "true" if multi_line else "false")
+        .json(paths)
+    )
+    return raw.select(
+        logical_key(file_path()).alias("source_key"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        "meta",
+        "results",
+    )
+
+
 def explode_envelopes(envelopes: DataFrame, keep=()) -> DataFrame:
     """One row per record element: source_key, source_pos and the eleven fields.
 

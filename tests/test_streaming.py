@@ -71,3 +71,16 @@ def test_one_stream_publishes_state_and_counts(spark, scratch):
     expected = gold.recalls_by_hazard(silver.silver_build(bronze.scan(spark, root)))
     assert sorted(map(tuple, spark.read.parquet(counts).collect())) == sorted(map(tuple, expected.collect()))
     assert spark.read.parquet(table).count() == 3
+
+
+def test_incremental_refresh_matches_rebuild(spark, scratch):
+    from recall_lake.plans import loads
+
+    root, state, loaded = (os.path.join(scratch, n) for n in ("lake", "state", "loaded"))
+    for batch in batches():  # arrivals out of key order, one run each
+        land(spark, root, [batch])
+        current = loads.incremental_refresh(spark, root, state, loaded)
+    again = loads.incremental_refresh(spark, root, state, loaded)  # nothing new: same table
+    expected = sorted(map(tuple, silver.silver_build(bronze.scan(spark, root)).collect()))
+    assert sorted(map(tuple, current.collect())) == expected == sorted(map(tuple, again.collect()))
+    assert spark.read.parquet(loaded).count() == 3
