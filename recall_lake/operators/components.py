@@ -1,42 +1,92 @@
-"""Connected components of names linked through shared events.
-
-The graph is kept bipartite (names and events) instead of expanding every
-event into all pairs of its names, so an event shared by many names costs one
-edge per name.  Labels propagate by alternating minimum aggregations:
-an event takes the smallest label of its names, a name the smallest label of
-its events, until no label changes.  Each round is two partial/final
-aggregations and two key joins; lineage is cut with ``checkpoint()`` in the
-cluster's checkpoint folder so long chains do not grow the plan.
+"""Connected components in a logarithmic number of rounds.
+
+Each round rewires the graph twice.  First every larger neighbour of a node is
+pointed at the smallest node that node can see, then every smaller neighbour
+is.  Paths shrink geometrically, so a chain of n nodes needs on the order of
+log n rounds, and the loop ends when a round changes nothing.  A round is two
+map-side combined minimum aggregations and two key joins.  Each round's links
+are written to the shared work folder, which keeps plans short and survives
+lost executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from recall_lake.session import stored
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """Smallest reachable node of every linked node.
+
+    ``links`` has two columns of one type, the ends of each link, in any order
+    and with repeats.  Links to null and from a node to itself are ignored.
+    Returns ``node, component`` for every node above its component's smallest.
+    """
+    first, second = links.columns
+    pairs = links.select(
+        F.greatest(first, second).alias("node"), F.least(first, second).alias("component")
+    ).where(F.col(first).isNotNull() & F.col(second).isNotNull() & (F.col(first) != F.col(second)))
+    pairs, state = _write_round(pairs.distinct())
+    while True:
+        pairs, updated = _write_round(_small_star(_large_star(pairs)))
+        if updated == state:
+            return pairs
+        state = updated
+
+
+def _write_round(pairs: DataFrame) -> tuple[DataFrame, tuple]:
+    """Store the links, with a checksum of them that does not depend on their order."""
+    seen = Observation()
+    observed = pairs.observe(
+        seen,
+        F.count(F.lit(1)).alias("links"),
+        F.sum(F.xxhash64("node", "component").cast("decimal(38,0)")).alias("checksum"),
+    )
+    written = stored(observed, "components")
+    return written, (seen.get["links"], seen.get["checksum"])
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    both = pairs.select(F.col("node").alias("near"), F.col("component").alias("far")).unionByName(
+        pairs.select(F.col("component").alias("near"), F.col("node").alias("far"))
+    )
+    smallest = both.groupBy("near").agg(F.min("far").alias("least_far")).select(
+        "near", F.least("near", "least_far").alias("component")
+    )
+    return (
+        both.join(smallest, "near")
+        .where(F.col("far") > F.col("near"))
+        .select(F.col("far").alias("node"), "component")
+        .distinct()
+    )
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    smallest = pairs.groupBy("node").agg(F.min("component").alias("smallest"))
+    moved = pairs.join(smallest, "node").where(F.col("component") != F.col("smallest"))
+    return (
+        smallest.select("node", F.col("smallest").alias("component"))
+        .unionByName(moved.select(F.col("component").alias("node"), F.col("smallest").alias("component")))
+        .distinct()
+    )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every node with the smallest node of its component.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node it shares hubs with, transitively.
 
     ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``hub``
-    (the shared item, e.g. an event id).  Returns ``node, component``.
+    (the shared item, e.g. an event id).  A hub links its nodes to the
+    smallest of them, one link per node, never all pairs.  Returns
+    ``node, component``.
     """
-    links = edges.select("node", "hub").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        hub_label = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        reached = links.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("reached"))
-        updated = labels.join(reached, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
-            (F.col("reached") < F.col("label")).alias("_moved"),
-        ).checkpoint()
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    members = edges.where(F.col("hub").isNotNull()).select("node", "hub").distinct()
+    centre = members.groupBy("hub").agg(F.min("node").alias("centre"))
+    found = link_components(members.join(centre, "hub").select("node", "centre"))
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(found, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )

@@ -3,15 +3,16 @@
 Jobs that write (bronze batches, the current-state table, summary tables,
 stream checkpoints) put their output under the cluster's shared checkpoint
 folder, ``spark.checkpoint.dir``, so that every executor can reach it and a
-lost executor loses nothing.  The folder is read from the session, never
-invented here.
+lost executor loses nothing.  The folder is read from the session.  Only a
+single-process ``local`` session without one gets a fresh temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC dates and runtime re-planning (partition
 # coalescing and skew-join splitting).
@@ -33,30 +34,22 @@ SCALE_CONF = {
 }
 
 
-def shuffle_partitions_for(
-    input_bytes: int, target_bytes: int = 256 << 20, floor: int = 8, ceiling: int = 100_000
-) -> int:
-    """Initial shuffle partition count for an input size; runtime re-planning coalesces from there.
-
-    The ceiling keeps the number of shuffle blocks (map tasks times reduce
-    partitions) manageable; past it, partitions grow beyond the target size.
-    """
-    return min(ceiling, max(floor, -(-input_bytes // target_bytes)))
-
-
 def listing_conf(executor_cores: int) -> dict[str, str]:
     """Bronze holds one folder per batch; list them with one task per executor core."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(executor_cores)}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``; a cluster without one is an error."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="recall-lake-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -69,6 +62,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/recall_lake/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh shared folder and read it back, which cuts its lineage."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)

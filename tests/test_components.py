@@ -38,3 +38,10 @@ def test_matches_union_find(spark):
     edf = spark.createDataFrame(edges, "node string, hub long")
     got = {r.node: r.component for r in connected_components(ndf, edf).collect()}
     assert got == union_find(nodes, edges)
+
+
+def test_a_long_chain_resolves_to_its_smallest_name(spark):
+    edges = spark.range(500).selectExpr("explode(array(id, id + 1)) AS node", "id AS hub")
+    nodes = spark.range(503).withColumnRenamed("id", "node")
+    found = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert found == {**{n: 0 for n in range(501)}, 501: 501, 502: 502}

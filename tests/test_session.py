@@ -9,7 +9,4 @@ def test_work_dir_is_fresh_under_the_checkpoint_folder(spark):
 
 
 def test_sizing_helpers():
-    assert session.shuffle_partitions_for(0) == 8
-    assert session.shuffle_partitions_for(10 << 30) == 40
-    assert session.shuffle_partitions_for(100 << 40) == 100_000
     assert session.listing_conf(64) == {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
