@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recall_lake.llm import byte_bpe, exact_dedup, language, packing, sharding, token_counts, token_files
+from recall_lake.llm import byte_bpe, exact_dedup, language, packing, secret_scan, sharding, shingle_join, token_counts, token_files, vector_dedup
 from recall_lake.session import work_dir
 
 # One document in so many is held out when a language model is trained.
@@ -74,3 +74,19 @@ def balanced_shards(spark: SparkSession, base: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
     )
+
+
+def secret_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Every key-like run of characters in the documents, and whether it is a secret."""
+    found = secret_scan.scan(documents(spark, base))
+    return found.select("doc_id", "word", F.sha2("value", 256).alias("value_sha256"), "score", "is_secret", *secret_scan.FEATURES)
+
+
+def shingle_classes(spark: SparkSession, base: str) -> DataFrame:
+    """Classes of documents that share at least 85 per cent of their four-word shingles."""
+    return shingle_join.near_duplicate_classes(documents(spark, base), words=4, percent=85)
+
+
+def vector_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Classes of embeddings of one label with a cosine of at least 0.98."""
+    return vector_dedup.near_duplicates(spark.read.parquet(f"{base}/embeddings.parquet"))
