@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recall_lake.session import stored
+from recall_lake.session import stored, work_dir
 
 # A run of at least so many key-like characters with a digit among them.
 SHORTEST = 16
@@ -158,7 +158,10 @@ def train(labelled: DataFrame, sample_findings: int = SAMPLE_FINDINGS) -> Random
     if sample.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=7, featuresCol="features", labelCol="label")
-    return forest.fit(_assembled(sample))
+    # Saved and loaded, the model no longer holds on to the session that trained it.
+    path = work_dir(labelled.sparkSession, "secret_forest")
+    forest.fit(_assembled(sample)).save(path)
+    return RandomForestClassificationModel.load(path)
 
 
 def _assembled(described: DataFrame) -> DataFrame:
@@ -187,9 +190,11 @@ def scan(
         judged = labelled.withColumn("score", F.coalesce("label", F.lit(1.0)))
     else:
         judged = model.transform(_assembled(described)).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
-    return judged.select(
+    findings = judged.select(
         "doc_id", "word", "value", "before", "after", "score", (F.col("score") >= 0.5).alias("is_secret"), *FEATURES
     )
+    # The forest runs once, however often the findings are used.
+    return stored(findings, "secret_findings")
 
 
 def redact(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
