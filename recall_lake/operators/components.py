@@ -11,7 +11,7 @@ lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recall_lake.session import stored
@@ -38,14 +38,9 @@ def link_components(links: DataFrame) -> DataFrame:
 
 def _write_round(pairs: DataFrame) -> tuple[DataFrame, tuple]:
     """Store the links, with a checksum of them that does not depend on their order."""
-    seen = Observation()
-    observed = pairs.observe(
-        seen,
-        F.count(F.lit(1)).alias("links"),
-        F.sum(F.xxhash64("node", "component").cast("decimal(38,0)")).alias("checksum"),
-    )
-    written = stored(observed, "components")
-    return written, (seen.get["links"], seen.get["checksum"])
+    written = stored(pairs, "components")
+    checksum = F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))
+    return written, tuple(written.agg(F.count(F.lit(1)), checksum).first())
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
