@@ -1,21 +1,25 @@
 """Link documents whose sets of word n-grams (shingles) are similar, by a prefix-tree join.
 
-1. Shingles get one global order: by hash, with widely shared ones last.
-2. Two similar sets must share many of their first shingles in that order.  An
-   equality join on those few finds the candidate links; documents that only
-   share a passage fail the count.
-3. Candidates that hang together are gathered, in blocks of bounded size.  A
-   trie over their ordered sets counts overlaps along shared paths once, and
-   leaves a subtree as soon as the lengths left cannot reach the similarity.
+1. Shingles get one global order: by hash, with widely shared ones last.  Two
+   similar sets must share many of their first shingles in that order.
+2. Of the sets that share one of these, one is the centre, and the others are
+   compared with it.  This joins groups of near copies at one comparison each.
+3. Classes that still share enough first shingles are compared in full, side
+   against side, in blocks of bounded size.
+
+Comparisons walk a trie over one side's ordered sets.  Overlaps along a shared
+path are counted once, and a subtree is left as soon as the lengths that remain
+cannot reach the similarity.
 
 Documents with equal sets are one class from the start and are never compared
-or paired.  Every link between different sets is found: the order, the blocks
-and the pruning change how much is compared, not what is found.
+or paired.  Every link between different classes is found: the order, the blocks
+and the pruning change how much is compared, not which sets end up together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -92,10 +96,9 @@ def shared_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(most.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def prefix_length(size: Column | int, percent: int) -> Column | int:
+def prefix_length(size: int, percent: int) -> int:
     """How many first shingles to look at: a similar set has at least one of them."""
-    needed = -(-percent * size // 100) if isinstance(size, int) else F.ceil(size * percent / 100)
-    return size - needed + 1
+    return size + percent * -size // 100 + 1
 
 
 def signatures(docs: DataFrame, shared, words: int, percent: int) -> DataFrame:
@@ -134,74 +137,99 @@ def set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def candidate_links(signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share enough of their first shingles to be similar: ``left_set, right_set``."""
-    sets = (
-        signed.where("first_shingles IS NOT NULL")
-        .groupBy("set_id", "n_shingles")
-        .agg(F.first("first_shingles").alias("first_shingles"))
-    )
+def candidate_stars(sets: DataFrame, percent: int) -> DataFrame:
+    """For each set, the set it most likely hangs on: ``left_group, right_set``.
+
+    Of the sets that share a shingle, one is the centre and the others are
+    counted against it, so a group of near copies costs one row each.
+    """
     entries = sets.select(F.explode("first_shingles").alias("shingle"), "set_id", "n_shingles")
-    left = entries.select("shingle", F.col("set_id").alias("left_set"), F.col("n_shingles").alias("left_size"))
-    right = entries.select("shingle", F.col("set_id").alias("right_set"), F.col("n_shingles").alias("right_size"))
-    together = left.join(right, "shingle").where(
-        (F.col("left_set") < F.col("right_set"))
-        & (F.least("left_size", "right_size") * 100 >= F.greatest("left_size", "right_size") * percent)
+    centres = entries.groupBy("shingle").agg(
+        F.min(F.struct("set_id", "n_shingles")).alias("centre"), F.count(F.lit(1)).alias("sets")
+    )
+    common = (
+        entries.join(centres.where("sets > 1"), "shingle")
+        .where(F.col("set_id") != F.col("centre.set_id"))
+        .groupBy("set_id", "n_shingles", "centre")
+        .agg(F.count(F.lit(1)).alias("common"))
     )
-    counted = together.groupBy("left_set", "right_set", "left_size", "right_size").agg(F.count(F.lit(1)).alias("common"))
-    # Beyond the first shingles, at most the rest of the set whose first ones end earlier can be common.
-    rest = F.greatest(
-        *(F.col(size) - prefix_length(F.col(size), percent) for size in ("left_size", "right_size"))
+    size, other = F.col("n_shingles"), F.col("centre.n_shingles")
+    likely = common.where(can_be_similar(F.col("common"), F.least(size, other), F.greatest(size, other), percent))
+    return likely.groupBy(F.col("set_id").alias("right_set")).agg(
+        F.max_by("centre.set_id", "common").alias("left_group")
     )
-    enough = (F.col("common") + rest) * (100 + percent) >= (F.col("left_size") + F.col("right_size")) * percent
-    return counted.where(enough).select("left_set", "right_set")
 
 
-def trie_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that hold the similar sets of a block together, as pairs of positions.
+def can_be_similar(common: Column, smaller: Column, larger: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar with so many of their first shingles in common.
 
-    Each set walks the trie of all sets.  Sets that are known to hang together
-    need no further link.
+    All common shingles up to where the first of the two prefixes ends are
+    counted, and beyond it less than ``percent`` per cent of a set is left.
     """
-    order = sorted(range(len(sets)), key=lambda k: sets[k].astype(">u8").tobytes())
-    ordered = [sets[k] for k in order]
-    sizes = np.array([len(each) for each in ordered])
-    common = [_common_start(a, b) for a, b in zip(ordered, ordered[1:])]
-    parent = list(range(len(sets)))
-    links = []
-
-    def root(k: int) -> int:
-        while parent[k] != k:
-            parent[k] = parent[parent[k]]
-            k = parent[k]
-        return k
-
-    for probe, own in enumerate(ordered):
-        # Subtrees of sets after this one: first and last set, depth reached, overlap up to there.
-        todo = [(probe + 1, len(ordered), 0, 0)] if probe + 1 < len(ordered) else []
+    return (common * 100 + larger * percent) * (100 + percent) >= (smaller + larger) * 100 * percent
+
+
+def candidate_classes(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that may hold similar sets: ``left_group, right_group``.
+
+    A class counts once for each of its members' first shingles, however many
+    members it has.
+    """
+    sets = sets.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
+    ranges = sets.groupBy("class").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    entries = sets.select("class", F.explode("first_shingles").alias("shingle")).distinct().join(ranges, "class")
+    left = entries.select("shingle", *(F.col(name).alias(f"left_{name}") for name in ("class", "low", "high")))
+    right = entries.select("shingle", *(F.col(name).alias(f"right_{name}") for name in ("class", "low", "high")))
+    together = left.join(right, "shingle").where(
+        (F.col("left_class") < F.col("right_class"))
+        & (F.col("left_high") * 100 >= F.col("right_low") * percent)
+        & (F.col("right_high") * 100 >= F.col("left_low") * percent)
+    )
+    counted = together.groupBy("left_class", "right_class").agg(
+        F.count(F.lit(1)).alias("common"),
+        F.first(F.least("left_low", "right_low")).alias("smaller"),
+        F.first(F.greatest("left_high", "right_high")).alias("larger"),
+    )
+    return counted.where(can_be_similar(F.col("common"), F.col("smaller"), F.col("larger"), percent)).select(
+        F.col("left_class").alias("left_group"), F.col("right_class").alias("right_group")
+    )
+
+
+class SetTrie:
+    """A trie over sets in the global order, kept as their sorted list and the lengths of common starts."""
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.order = sorted(range(len(sets)), key=lambda k: sets[k].astype(">u8").tobytes())
+        self.sets = [sets[k] for k in self.order]
+        self.sizes = np.array([len(each) for each in self.sets])
+        self.common = [_common_start(a, b) for a, b in zip(self.sets, self.sets[1:])]
+        self.percent = percent
+
+    def similar(self, own: np.ndarray) -> Iterator[int]:
+        """Positions of all sets similar to this one; each shared path is compared once."""
+        # Subtrees to visit: first and last set, depth reached, overlap up to there.
+        todo = [(0, len(self.sets), 0, 0)]
         while todo:
             low, high, depth, overlap = todo.pop()
-            if high - low == 1 and root(low) == root(probe):
-                continue
-            shared_to = min(common[low : high - 1], default=len(ordered[low]))
-            path = ordered[low][depth:shared_to]
-            at = np.searchsorted(own, path)
-            overlap += int(np.count_nonzero(own[np.minimum(at, len(own) - 1)] == path))
-            own_left = len(own) - int(np.searchsorted(own, ordered[low][shared_to - 1])) if shared_to else len(own)
-            reachable = overlap + min(own_left, int(sizes[low:high].max()) - shared_to)
-            if reachable * (100 + percent) < percent * (len(own) + int(sizes[low:high].min())):
+            first = self.sets[low]
+            shared_to = min(self.common[low : high - 1], default=len(first))
+            path = first[depth:shared_to]
+            at = np.minimum(np.searchsorted(own, path), len(own) - 1)
+            overlap += int(np.count_nonzero(own[at] == path))
+            own_left = len(own) - int(np.searchsorted(own, first[shared_to - 1], "right")) if shared_to else len(own)
+            reachable = overlap + min(own_left, int(self.sizes[low:high].max()) - shared_to)
+            smallest = int(self.sizes[low:high].min())
+            if reachable * (100 + self.percent) < self.percent * (len(own) + smallest):
                 continue
             if high - low == 1:
-                links.append((order[probe], order[low]))
-                parent[root(low)] = root(probe)
+                yield self.order[low]
                 continue
             start = low
             for k in range(low, high - 1):
-                if common[k] == shared_to:
+                if self.common[k] == shared_to:
                     todo.append((start, k + 1, shared_to, overlap))
                     start = k + 1
             todo.append((start, high, shared_to, overlap))
-    return links
 
 
 def _common_start(a: np.ndarray, b: np.ndarray) -> int:
@@ -210,19 +238,23 @@ def _common_start(a: np.ndarray, b: np.ndarray) -> int:
     return int(differ[0]) if len(differ) else size
 
 
-def similar_sets(docs: DataFrame, signed: DataFrame, candidates: DataFrame, shared, words: int, percent: int) -> DataFrame:
-    """Links between sets that are similar in full: ``left_set, right_set``, enough to hold each class together."""
-    clusters = link_components(candidates)
-    clusters = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
-    members = (
-        signed.where(F.col("n_shingles") > 0)
-        .groupBy("set_id", "n_shingles")
-        .agg(F.min("doc_id").alias("member"))
-        .join(clusters, F.col("set_id") == F.col("node"))
-        .select("member", "set_id", "n_shingles", F.col("component").alias("cluster"))
+def compare_groups(
+    docs: DataFrame, members: DataFrame, shared, words: int, percent: int, every_link: bool
+) -> DataFrame:
+    """Links between the sets on the two sides of each group pair: ``left_set, right_set``.
+
+    ``members`` has ``left_group, right_group, is_left, set_id, n_shingles,
+    member``, the last a document with that set.  With ``every_link`` all links
+    are found, else one for each pair of blocks, which is enough to join the
+    groups.  Each side is dealt to blocks of bounded size.
+    """
+    pair = ["left_group", "right_group"]
+    blocks = members.groupBy(*pair).agg(
+        *(
+            F.ceil(F.sum(F.when(F.col("is_left") == side, F.col("n_shingles"))) / BLOCK_SHINGLES).alias(name)
+            for side, name in ((True, "left_blocks"), (False, "right_blocks"))
+        )
     )
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    members = members.join(blocks, "cluster").select("member", "set_id", "cluster", "blocks")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,27 +264,77 @@ def similar_sets(docs: DataFrame, signed: DataFrame, candidates: DataFrame, shar
             own = np.array([set_id(each) for each in sets], np.int64) == batch.column("set_id").to_numpy()
             yield batch.drop_columns(["text"]).append_column("shingles", packed).filter(pa.array(own))
 
-    texts = docs.join(members, docs["doc_id"].eqNullSafe(members["member"])).select("set_id", "cluster", "blocks", "text")
-    sets = texts.mapInArrow(gather, "set_id long, cluster long, blocks long, shingles binary")
-    # Every two blocks of a cluster meet in one task.
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    placed = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    placed = placed.select(
-        "cluster", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "set_id", "shingles"
+    texts = docs.join(members, docs["doc_id"].eqNullSafe(members["member"]))
+    sets = texts.select(*pair, "is_left", "set_id", "text").mapInArrow(
+        gather, "left_group long, right_group long, is_left boolean, set_id long, shingles binary"
+    )
+    own = F.when(F.col("is_left"), F.col("left_blocks")).otherwise(F.col("right_blocks"))
+    others = F.when(F.col("is_left"), F.col("right_blocks")).otherwise(F.col("left_blocks"))
+    placed = (
+        sets.join(blocks, pair)
+        .withColumn("own", F.pmod(F.xxhash64("set_id"), own))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
+        .select(
+            *pair,
+            F.when(F.col("is_left"), F.col("own")).otherwise(F.col("other")).alias("left_block"),
+            F.when(F.col("is_left"), F.col("other")).otherwise(F.col("own")).alias("right_block"),
+            "is_left",
+            "set_id",
+            "shingles",
+        )
     )
 
     def compare(group: pa.Table) -> pa.Table:
-        distinct = dict(zip(group["set_id"].to_pylist(), group["shingles"].to_pylist()))
-        ids = list(distinct)
-        links = trie_links([np.frombuffer(shingles, np.uint64) for shingles in distinct.values()], percent)
+        sides = {True: {}, False: {}}
+        for is_left, each, shingles in zip(*(group[name].to_pylist() for name in ("is_left", "set_id", "shingles"))):
+            sides[is_left][each] = np.frombuffer(shingles, np.uint64)
+        left, right = sides[True], sides[False]
+        links = []
+        if left and right:
+            ids, trie = list(right), SetTrie(list(right.values()), percent)
+            found = ((each, ids[k]) for each, own in left.items() for k in trie.similar(own))
+            links = list(found) if every_link else list(islice(found, 1))
         return pa.table(
             {
-                "left_set": pa.array([ids[a] for a, _ in links], pa.int64()),
-                "right_set": pa.array([ids[b] for _, b in links], pa.int64()),
+                "left_set": pa.array([each for each, _ in links], pa.int64()),
+                "right_set": pa.array([each for _, each in links], pa.int64()),
             }
         )
 
-    return placed.groupBy("cluster", "first", "second").applyInArrow(compare, "left_set long, right_set long")
+    return placed.groupBy(*pair, "left_block", "right_block").applyInArrow(compare, "left_set long, right_set long")
+
+
+def join_sets(docs: DataFrame, signed: DataFrame, shared, words: int, percent: int) -> DataFrame:
+    """``set_id, class`` for every set that is linked, directly or not, to another; the class is its smallest set."""
+    sets = (
+        signed.where("n_shingles > 0")
+        .groupBy("set_id", "n_shingles")
+        .agg(F.first("first_shingles", ignorenulls=True).alias("first_shingles"), F.min("doc_id").alias("member"))
+    )
+    known = sets.select("set_id", "n_shingles", "member")
+
+    def sides(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The members of both sides of each pair of groups."""
+        return (
+            pairs.join(left, "left_group").withColumn("is_left", F.lit(True)).unionByName(
+                pairs.join(right, "right_group").withColumn("is_left", F.lit(False))
+            )
+        )
+
+    # First the sets that hang on one centre: groups of near copies come together here.
+    stars = stored(candidate_stars(sets, percent), "shingle_stars")
+    centres = stars.select("left_group", F.col("left_group").alias("right_group")).distinct()
+    around = known.join(stars.withColumnRenamed("right_set", "set_id"), "set_id").withColumnRenamed("left_group", "right_group")
+    members = sides(centres, known.withColumn("left_group", F.col("set_id")), around)
+    near = stored(compare_groups(docs, members, shared, words, percent, every_link=True), "shingle_links")
+    classes = link_components(near).select(F.col("node").alias("set_id"), F.col("component").alias("class"))
+
+    # Then whatever else may link two of the classes.
+    pairs = stored(candidate_classes(sets, classes, percent), "shingle_classes")
+    in_class = known.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
+    members = sides(pairs, in_class.withColumnRenamed("class", "left_group"), in_class.withColumnRenamed("class", "right_group"))
+    links = near.unionByName(compare_groups(docs, members, shared, words, percent, every_link=False))
+    return link_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("class"))
 
 
 def near_duplicate_classes(
@@ -272,8 +354,7 @@ def near_duplicate_classes(
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(shared_shingles(docs, words))
     signed = stored(signatures(docs, shared, words, percent), "shingle_signatures")
-    links = similar_sets(docs, signed, candidate_links(signed, percent), shared, words, percent)
-    classes = link_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("class"))
+    classes = join_sets(docs, signed, shared, words, percent)
 
     sets = signed.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min("doc_id").alias("smallest"))
     sets = sets.join(classes, "set_id", "left").select("set_id", F.coalesce("class", "set_id").alias("class"), "smallest")
