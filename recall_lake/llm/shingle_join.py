@@ -137,18 +137,31 @@ def set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def candidate_stars(sets: DataFrame, percent: int) -> DataFrame:
+def shared_entries(sets: DataFrame) -> DataFrame:
+    """``shingle, set_id, n_shingles`` for first shingles that two or more sets have; most have one."""
+    entries = sets.select(F.explode("first_shingles").alias("shingle"), "set_id", "n_shingles")
+    shared = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    return entries.join(shared.where("low < high").select("shingle"), "shingle", "left_semi")
+
+
+def can_be_similar(common: Column, smaller: Column, larger: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar with so many of their first shingles in common.
+
+    All common shingles up to where the first of the two prefixes ends are
+    counted, and beyond it less than ``percent`` per cent of a set is left.
+    """
+    return (common * 100 + larger * percent) * (100 + percent) >= (smaller + larger) * 100 * percent
+
+
+def candidate_stars(entries: DataFrame, percent: int) -> DataFrame:
     """For each set, the set it most likely hangs on: ``left_group, right_set``.
 
     Of the sets that share a shingle, one is the centre and the others are
     counted against it, so a group of near copies costs one row each.
     """
-    entries = sets.select(F.explode("first_shingles").alias("shingle"), "set_id", "n_shingles")
-    centres = entries.groupBy("shingle").agg(
-        F.min(F.struct("set_id", "n_shingles")).alias("centre"), F.count(F.lit(1)).alias("sets")
-    )
+    centres = entries.groupBy("shingle").agg(F.min(F.struct("set_id", "n_shingles")).alias("centre"))
     common = (
-        entries.join(centres.where("sets > 1"), "shingle")
+        entries.join(centres, "shingle")
         .where(F.col("set_id") != F.col("centre.set_id"))
         .groupBy("set_id", "n_shingles", "centre")
         .agg(F.count(F.lit(1)).alias("common"))
@@ -160,39 +173,39 @@ def candidate_stars(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def can_be_similar(common: Column, smaller: Column, larger: Column, percent: int) -> Column:
-    """Whether sets of these sizes can be similar with so many of their first shingles in common.
-
-    All common shingles up to where the first of the two prefixes ends are
-    counted, and beyond it less than ``percent`` per cent of a set is left.
-    """
-    return (common * 100 + larger * percent) * (100 + percent) >= (smaller + larger) * 100 * percent
+def candidate_members(entries: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Sets that may be similar to one of another class: ``left_group, right_group, is_left, set_id``.
 
-
-def candidate_classes(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that may hold similar sets: ``left_group, right_group``.
-
-    A class counts once for each of its members' first shingles, however many
-    members it has.
+    Each set is counted against whole classes, in which a shingle counts once
+    however many members have it.  A pair of classes needs such sets on both
+    sides.
     """
-    sets = sets.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
-    ranges = sets.groupBy("class").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
-    entries = sets.select("class", F.explode("first_shingles").alias("shingle")).distinct().join(ranges, "class")
-    left = entries.select("shingle", *(F.col(name).alias(f"left_{name}") for name in ("class", "low", "high")))
-    right = entries.select("shingle", *(F.col(name).alias(f"right_{name}") for name in ("class", "low", "high")))
-    together = left.join(right, "shingle").where(
-        (F.col("left_class") < F.col("right_class"))
-        & (F.col("left_high") * 100 >= F.col("right_low") * percent)
-        & (F.col("right_high") * 100 >= F.col("left_low") * percent)
+    entries = entries.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
+    in_class = entries.groupBy("shingle", F.col("class").alias("other")).agg(
+        F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high")
+    )
+    hits = (
+        entries.join(in_class, "shingle")
+        .where(
+            (F.col("class") != F.col("other"))
+            & (F.col("n_shingles") * 100 >= F.col("low") * percent)
+            & (F.col("high") * 100 >= F.col("n_shingles") * percent)
+        )
+        .groupBy("set_id", "n_shingles", "class", "other")
+        .agg(F.count(F.lit(1)).alias("common"), F.min("low").alias("low"), F.max("high").alias("high"))
     )
-    counted = together.groupBy("left_class", "right_class").agg(
-        F.count(F.lit(1)).alias("common"),
-        F.first(F.least("left_low", "right_low")).alias("smaller"),
-        F.first(F.greatest("left_high", "right_high")).alias("larger"),
+    possible = can_be_similar(
+        F.col("common"), F.least("n_shingles", "low"), F.greatest("n_shingles", "high"), percent
     )
-    return counted.where(can_be_similar(F.col("common"), F.col("smaller"), F.col("larger"), percent)).select(
-        F.col("left_class").alias("left_group"), F.col("right_class").alias("right_group")
+    found = hits.where(possible).select(
+        F.least("class", "other").alias("left_group"),
+        F.greatest("class", "other").alias("right_group"),
+        (F.col("class") < F.col("other")).alias("is_left"),
+        "set_id",
     )
+    both = found.groupBy("left_group", "right_group").agg(F.count_if("is_left").alias("left"), F.count(F.lit(1)).alias("all"))
+    both = both.where("left > 0 AND left < all").select("left_group", "right_group")
+    return found.join(both, ["left_group", "right_group"], "left_semi")
 
 
 class SetTrie:
@@ -306,34 +319,27 @@ def compare_groups(
 
 def join_sets(docs: DataFrame, signed: DataFrame, shared, words: int, percent: int) -> DataFrame:
     """``set_id, class`` for every set that is linked, directly or not, to another; the class is its smallest set."""
-    sets = (
+    sets = stored(
         signed.where("n_shingles > 0")
         .groupBy("set_id", "n_shingles")
-        .agg(F.first("first_shingles", ignorenulls=True).alias("first_shingles"), F.min("doc_id").alias("member"))
+        .agg(F.first("first_shingles", ignorenulls=True).alias("first_shingles"), F.min("doc_id").alias("member")),
+        "shingle_sets",
     )
     known = sets.select("set_id", "n_shingles", "member")
-
-    def sides(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-        """The members of both sides of each pair of groups."""
-        return (
-            pairs.join(left, "left_group").withColumn("is_left", F.lit(True)).unionByName(
-                pairs.join(right, "right_group").withColumn("is_left", F.lit(False))
-            )
-        )
+    entries = stored(shared_entries(sets), "shared_shingles")
 
     # First the sets that hang on one centre: groups of near copies come together here.
-    stars = stored(candidate_stars(sets, percent), "shingle_stars")
-    centres = stars.select("left_group", F.col("left_group").alias("right_group")).distinct()
-    around = known.join(stars.withColumnRenamed("right_set", "set_id"), "set_id").withColumnRenamed("left_group", "right_group")
-    members = sides(centres, known.withColumn("left_group", F.col("set_id")), around)
+    stars = stored(candidate_stars(entries, percent), "shingle_stars")
+    around = stars.select("left_group", F.lit(False).alias("is_left"), F.col("right_set").alias("set_id"))
+    centres = stars.select("left_group", F.lit(True).alias("is_left"), F.col("left_group").alias("set_id")).distinct()
+    members = centres.unionByName(around).withColumn("right_group", F.col("left_group")).join(known, "set_id")
     near = stored(compare_groups(docs, members, shared, words, percent, every_link=True), "shingle_links")
     classes = link_components(near).select(F.col("node").alias("set_id"), F.col("component").alias("class"))
+    classes = classes.unionByName(classes.select(F.col("class").alias("set_id"), "class").distinct())
 
     # Then whatever else may link two of the classes.
-    pairs = stored(candidate_classes(sets, classes, percent), "shingle_classes")
-    in_class = known.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
-    members = sides(pairs, in_class.withColumnRenamed("class", "left_group"), in_class.withColumnRenamed("class", "right_group"))
-    links = near.unionByName(compare_groups(docs, members, shared, words, percent, every_link=False))
+    others = stored(candidate_members(entries, classes, percent), "shingle_classes").join(known, "set_id")
+    links = near.unionByName(compare_groups(docs, others, shared, words, percent, every_link=False))
     return link_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("class"))
 
 
