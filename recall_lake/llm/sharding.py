@@ -27,7 +27,7 @@ def measure_slots(documents: DataFrame) -> DataFrame:
 
 
 def edit_slot_map(measured: DataFrame, current: DataFrame | None = None, shards: int = SHARDS) -> DataFrame:
-    """A slot-to-shard map with near equal bytes per shard that moves few slots.
+    """A slot-to-shard map with near equal bytes per shard that moves only the surplus.
 
     ``measured`` has ``virtual_slot`` and ``bytes``; ``current`` is the map in
     force (``virtual_slot, shard``), or None at first.  In every shard the

@@ -195,7 +195,8 @@ def find_links(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: floa
     def connect(block: pa.Table) -> pa.Table:
         ids = block["vec_id"].combine_chunks()
         edges = build_graph(unit_vectors(block["vector"]))
-        return pa.table({"vec_id": ids, "near": [ids.take(pa.array(sorted(each), pa.int64())).to_pylist() for each in edges]})
+        near = [ids.take(pa.array(sorted(each), pa.int64())).to_pylist() for each in edges]
+        return pa.table({"vec_id": ids, "near": pa.array(near, pa.list_(ids.type))})
 
     graph = dealt.groupBy(*BLOCK).applyInArrow(connect, f"vec_id {id_kind}, near array<{id_kind}>")
     # At most one list for each cluster that the vector is in.
