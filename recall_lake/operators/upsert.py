@@ -18,7 +18,7 @@ from recall_lake.schemas import KEY
 def unique_keys(source: DataFrame, key: str = KEY) -> DataFrame:
     """The source, failing the job when a key occurs twice.
 
-    The check is a count over a key window; the merge's anti-join needs the
+    The check is a count over a key window; the merge's join needs the
     same key partitioning, so the check adds no shuffle of its own.
     """
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
@@ -30,10 +30,12 @@ def unique_keys(source: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:
-    src = unique_keys(source, key)
-    cols = src.columns
-    kept = target.select(*cols).join(src.select(key), key, "left_anti")
-    return kept.unionByName(src)
+    """The merged table, from one pass over each side: the source's row where there is one."""
+    cols = source.columns
+    fresh = unique_keys(source, key).select(F.col(key).alias("_key"), F.struct(*cols).alias("_new"))
+    stored = target.select(F.col(key).alias("_stored_key"), F.struct(*cols).alias("_old"))
+    merged = stored.join(fresh, F.col("_stored_key") == F.col("_key"), "full_outer")
+    return merged.select(F.coalesce("_new", "_old").alias("_row")).select("_row.*")
 
 
 def change_summary(target: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:

@@ -23,6 +23,7 @@ from recall_lake.operators.latest import latest_per_key
 from recall_lake.operators.upsert import upsert
 from recall_lake.plans import gold, silver
 from recall_lake.schemas import RECORD_FIELDS, SILVER_SCHEMA
+from recall_lake.session import stored
 from recall_lake.sources import bronze
 
 
@@ -37,12 +38,14 @@ def land_records(
     ingest_day: dt.date,
     label: F.Column | str,
     order_hint: F.Column | None = None,
-) -> None:
+) -> bool:
     """Land feed rows as batches under ``root``: one envelope per label on ``ingest_day``.
 
     Rows carry no array position, so the landing order is the order in which
     tasks read them (``order_hint`` overrides it); positions are dense ranks
-    of that order, counted block by block.
+    of that order, counted block by block.  The numbered rows are stored
+    first: read again, a shuffled feed could number them differently.  Returns
+    whether there were any rows; without any, nothing is written.
     """
     hint = order_hint if order_hint is not None else F.monotonically_increasing_id()
     rows = records.select(
@@ -52,16 +55,26 @@ def land_records(
         F.lit(None).cast("string").alias("meta_last_updated"),
         *[F.col(f) for f in RECORD_FIELDS],
     )
+    rows = stored(rows, "landing")
+    if rows.isEmpty():
+        return False
     bronze.write_envelopes(bronze.build_envelopes(rows), root)
+    return True
 
 
-def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Landed record copies with their relative object key and declared total."""
-    envelopes = bronze.read_envelopes(spark, root).withColumn("meta_total", F.col("meta.results.total"))
+def read_landed(spark: SparkSession, root: str, ingest_day: dt.date, label: str | None = None) -> DataFrame:
+    """Record copies landed on one day, by one label if given, with relative object key and declared total."""
+    envelopes = bronze.read_envelope_files(spark, [bronze.batch_folder(root, ingest_day, label)])
+    envelopes = envelopes.withColumn("meta_total", F.col("meta.results.total"))
     copies = bronze.explode_envelopes(envelopes, keep=("meta_total",))
     return copies.withColumn("object_key", relative_key("source_key"))
 
 
+def _nothing_landed(spark: SparkSession) -> DataFrame:
+    fields = ", ".join(f"{name} string" for name in RECORD_FIELDS)
+    return spark.createDataFrame([], f"source_key string, meta_total bigint, source_pos bigint, {fields}, object_key string")
+
+
 def daily_ingest(
     spark: SparkSession,
     feed: DataFrame,
@@ -73,17 +86,15 @@ def daily_ingest(
     """Land the trailing window of the feed as one labelled batch and read it back.
 
     A day argument is validated before the feed is read.  An empty window
-    writes nothing: the batch is built by grouping the window's rows, so no
-    rows means no envelope.
+    writes nothing and returns no rows, whatever landed before.
     """
     start, end = extract.lookback_window(as_of, lookback_days, day)
     label = extract.daily_label(start, end)
-    land_records(extract.window_extract(feed, start, end), root, as_of, label)
-    landed = read_landed(spark, root)
-    target = f"bronze/food/{as_of:%Y/%m/%d}/recalls_{label}.json"
-    return landed.where(F.col("object_key") == target).select(
-        "object_key", "source_pos", "recall_number", "report_date", "status", "meta_total"
-    )
+    if not land_records(extract.window_extract(feed, start, end), root, as_of, label):
+        landed = _nothing_landed(spark)
+    else:
+        landed = read_landed(spark, root, as_of, label)
+    return landed.select("object_key", "source_pos", "recall_number", "report_date", "status", "meta_total")
 
 
 def listed_objects(spark: SparkSession, root: str, listing: DataFrame | None = None) -> DataFrame:
@@ -115,10 +126,8 @@ def backfill_years(
     pending = spark.createDataFrame([(y,) for y in years], "year int")
     rows = backfill.backfill_records(feed, pending, run_day)
     label = F.concat(F.col("year").cast("string"), F.lit("_full"))
-    land_records(rows, root, run_day, label)
-    landed = read_landed(spark, root).where(
-        F.col("object_key").startswith(f"bronze/food/{run_day:%Y/%m/%d}/recalls_")
-    )
+    landed_any = land_records(rows, root, run_day, label)
+    landed = read_landed(spark, root, run_day) if landed_any else _nothing_landed(spark)
     written = landed.withColumn("year", keys.full_year(F.concat(F.lit("/"), F.col("object_key"))))
     return written.where(F.col("year").isin(years))
 

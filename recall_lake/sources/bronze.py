@@ -17,6 +17,8 @@ a large batch; ``meta.results.skip`` holds a shard's first array position.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -174,6 +176,12 @@ def read_envelopes(spark: SparkSession, root: str, multi_line: bool = False) ->
     )
 
 
+def batch_folder(root: str, ingest_day: dt.date, label: str | None = None) -> str:
+    """Folder that ``write_envelopes`` gives the batches of a day, or one of them."""
+    day = f"{_root(root)}/bronze/food/ingest_date={ingest_day}"
+    return day if label is None else f"{day}/batch_label={label}"
+
+
 def read_envelope_files(spark: SparkSession, paths: list[str], multi_line: bool = False) -> DataFrame:
     """Envelopes of the given batch files only (as listed by ``list_objects``)."""
     raw = (

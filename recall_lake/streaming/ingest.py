@@ -26,7 +26,8 @@ from recall_lake.plans.silver import type_and_label
 from recall_lake.schemas import ENVELOPE_SCHEMA, KEY, VALUE_FIELDS
 from recall_lake.sources.bronze import explode_envelopes, file_path, logical_key
 
-MAX_FILE_AGE = "7d"
+# Objects are never too old to be read: restored batches keep their old write times.
+MAX_FILE_AGE = "36500d"
 
 
 def bronze_stream(

@@ -3,8 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from recall_lake.plans import jobs
+from recall_lake.plans import jobs, loads
+from recall_lake.schemas import RECORD_FIELDS
 
 from .compare import duckdb_rows
 from .conftest import data_dir
@@ -57,3 +59,18 @@ def test_backfill_load(spark, scale):
     _, expected = duckdb_rows(base, BACKFILL_SQL)
     assert Counter((r.object_key, r.recall_number, r.report_date) for r in rows) == Counter(expected)
     assert dense(rows)
+
+
+def test_a_shuffled_feed_lands_whole_and_an_empty_window_returns_nothing(spark, scratch):
+    """The feed's 30,000 rows are made up for the test."""
+    feed = spark.range(30_000).select(
+        F.format_string("F-%05d-2026", "id").alias("recall_number"),
+        F.lit("20261001").alias("report_date"),
+        *[F.lit("x").alias(name) for name in RECORD_FIELDS if name not in ("recall_number", "report_date")],
+    )
+    feed = feed.unionByName(feed).dropDuplicates(["recall_number"])
+    landed = loads.daily_ingest(spark, feed, scratch, jobs.RUN_DAY)
+    assert sorted(row.source_pos for row in landed.collect()) == list(range(30_000))
+    assert landed.select("recall_number").distinct().count() == 30_000
+    nothing = feed.where("report_date = '20200101'")
+    assert loads.daily_ingest(spark, nothing, scratch, jobs.RUN_DAY).count() == 0
