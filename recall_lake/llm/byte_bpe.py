@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recall_lake.llm.byte_characters import BYTE_CHARACTERS
-from recall_lake.llm.word_tokens import KNOWN_WORDS, LONGEST_KNOWN, text_runs
+from recall_lake.llm.word_tokens import KNOWN_PARTS, LONGEST_KNOWN, text_runs
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -68,7 +68,7 @@ class ByteBpe:
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         pieces, known = self._split(text), self._pieces
-        if len(known) > KNOWN_WORDS:
+        if len(known) > KNOWN_PARTS:
             known.clear()
         new = set(pieces).difference(known)
         for piece in new:

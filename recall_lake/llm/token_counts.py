@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recall_lake.llm.word_tokens import KNOWN_WORDS, LONGEST_KNOWN, text_runs
+from recall_lake.llm.word_tokens import KNOWN_PARTS, LONGEST_KNOWN, text_runs
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -63,7 +63,7 @@ class PieceCounter:
         text = text.replace(SPACE, " ")
         words = (text[1:] if text[0] == " " else text).split(" ")
         known = self._known
-        if len(known) > KNOWN_WORDS:
+        if len(known) > KNOWN_PARTS:
             known.clear()
         new = set(words).difference(known)
         for word in new:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recall_lake.llm.word_tokens import default_tokenizer, text_runs, word_encoder
+from recall_lake.session import stored
 
 END_ID = 2
 ORC_OPTIONS = {
@@ -88,7 +89,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     Returns ``doc_id, start, n_tokens, ids_crc32``: the ids before the document,
     its own ids and the checksum of them as little-endian 32-bit integers.
     """
-    stored = read_token_files(spark, path).withColumn("file", F.col("_metadata.file_name"))
+    files = read_token_files(spark, path).withColumn("file", F.col("_metadata.file_name"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,15 +108,12 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                 names=["file", "doc_id", "file_start", "n_tokens", "ids_crc32"],
             )
 
-    kind = stored.schema["doc_id"].dataType.simpleString()
-    found = stored.mapInArrow(measure, f"file string, doc_id {kind}, file_start long, n_tokens long, ids_crc32 long")
+    kind = files.schema["doc_id"].dataType.simpleString()
+    schema = f"file string, doc_id {kind}, file_start long, n_tokens long, ids_crc32 long"
+    # The ids are read once; what follows needs only the measures.
+    found = stored(files.mapInArrow(measure, schema), "token_measures")
     # File names ascend with the ids they hold; this table has one row per file.
-    last = (
-        read_token_files(spark, path)
-        .select(F.col("_metadata.file_name").alias("file"), (F.col("file_start") + F.size("ids")).alias("end"))
-        .groupBy("file")
-        .agg(F.max("end").alias("ids_in_file"))
-    )
+    last = found.groupBy("file").agg(F.sum("n_tokens").alias("ids_in_file"))
     before = Window.partitionBy(F.lit(0)).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = last.select("file", F.coalesce(F.sum("ids_in_file").over(before), F.lit(0)).alias("file_offset"))
     return found.join(offsets, "file").select(

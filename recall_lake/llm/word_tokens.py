@@ -21,8 +21,9 @@ from recall_lake.llm.byte_characters import BYTE_CHARACTERS
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Words kept between batches, and the longest word kept: about 100 MB a Python worker.
-KNOWN_WORDS = 400_000
+# Words and parts of words kept between batches, and the longest kept: about 300 MB a Python worker.
+KNOWN_WORDS = 1_000_000
+KNOWN_PARTS = 500_000
 LONGEST_KNOWN = 64
 # Words of ASCII and accented Latin letters with closing marks: the tokenizer only lower-cases them
 # and cuts marks from letters, so both can be done here and the parts be looked up too.
@@ -54,7 +55,7 @@ class WordEncoder:
         for run in text_runs(texts):
             if len(self._words) > KNOWN_WORDS:
                 self._words.clear()
-            if len(self._parts) > KNOWN_WORDS:
+            if len(self._parts) > KNOWN_PARTS:
                 self._parts.clear()
             words = [text.split() for text in run]
             distinct = set().union(*words)
