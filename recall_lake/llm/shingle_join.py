@@ -157,9 +157,16 @@ def candidate_stars(entries: DataFrame, percent: int) -> DataFrame:
     """For each set, the set it most likely hangs on: ``left_group, right_set``.
 
     Of the sets that share a shingle, one is the centre and the others are
-    counted against it, so a group of near copies costs one row each.
+    counted against it, so a group of near copies costs one row each.  It is the
+    set with the fewest shingles of its own, as the original of edited copies
+    has: two copies differ from each other more than from the original.
     """
-    centres = entries.groupBy("shingle").agg(F.min(F.struct("set_id", "n_shingles")).alias("centre"))
+    shared = entries.groupBy("set_id").agg((-F.count(F.lit(1)) / F.first("n_shingles")).alias("own"))
+    centres = (
+        entries.join(shared, "set_id")
+        .groupBy("shingle")
+        .agg(F.min(F.struct("own", "set_id", "n_shingles")).alias("centre"))
+    )
     common = (
         entries.join(centres, "shingle")
         .where(F.col("set_id") != F.col("centre.set_id"))
