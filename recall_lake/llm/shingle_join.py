@@ -2,10 +2,12 @@
 
 1. Shingles get one global order: by hash, with widely shared ones last.  Two
    similar sets must share many of their first shingles in that order.
-2. Of the sets that share one of these, one is the centre, and the others are
-   compared with it.  This joins groups of near copies at one comparison each.
-3. Classes that still share enough first shingles are compared in full, side
-   against side, in blocks of bounded size.
+2. Of the sets that share one of these, one is the centre, and the others hang on
+   it if they may be similar.  What hangs together is a cluster, so even a large
+   group of edited copies costs one row for each copy and shingle.
+3. The sets of a cluster are compared in full with each other, in blocks of
+   bounded size.
+4. So are those of different clusters that still share enough first shingles.
 
 Comparisons walk a trie over one side's ordered sets.  Overlaps along a shared
 path are counted once, and a subtree is left as soon as the lengths that remain
@@ -19,12 +21,12 @@ and the pruning change how much is compared, not which sets end up together.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recall_lake.operators.components import link_components
@@ -38,6 +40,8 @@ SHARED_BY = 32
 # Shingles counted together, and shingles in a block of sets compared by one task.
 COUNT_RUN = 1 << 21
 BLOCK_SHINGLES = 1 << 22
+# From so many branches on, the sets below a node of the trie are counted at once.
+MANY_BRANCHES = 16
 _LAST = np.uint64(1 << 63)
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -137,11 +141,30 @@ def set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def shared_entries(sets: DataFrame) -> DataFrame:
-    """``shingle, set_id, n_shingles`` for first shingles that two or more sets have; most have one."""
-    entries = sets.select(F.explode("first_shingles").alias("shingle"), "set_id", "n_shingles")
+def shared_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """First shingles that two or more sets have; most have one.
+
+    Returns ``shingle, set_id, n_shingles, n_shared, end, reach``: how many such
+    shingles the set has, the place in the global order where its first shingles
+    end, and how many shingles a similar set can have that ends later.  Such a
+    set cannot have those first shingles that no other set has among its own.
+    """
+    end = F.element_at("first_shingles", -1).bitwiseXOR(F.lit(-(1 << 63)))  # the top bit comes last, not first
+    entries = sets.select(
+        F.explode("first_shingles").alias("shingle"),
+        "set_id",
+        "n_shingles",
+        F.size("first_shingles").alias("n_first"),
+        end.alias("end"),
+    )
     shared = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    return entries.join(shared.where("low < high").select("shingle"), "shingle", "left_semi")
+    entries = entries.join(shared.where("low < high").select("shingle"), "shingle", "left_semi")
+    common = F.col("n_shingles") - F.col("n_first") + F.col("n_shared")
+    return (
+        entries.withColumn("n_shared", F.count(F.lit(1)).over(Window.partitionBy("set_id")))
+        .withColumn("reach", F.floor(common * (100 + percent) / percent) - F.col("n_shingles"))
+        .drop("n_first")
+    )
 
 
 def can_be_similar(common: Column, smaller: Column, larger: Column, percent: int) -> Column:
@@ -161,12 +184,8 @@ def candidate_stars(entries: DataFrame, percent: int) -> DataFrame:
     set with the fewest shingles of its own, as the original of edited copies
     has: two copies differ from each other more than from the original.
     """
-    shared = entries.groupBy("set_id").agg((-F.count(F.lit(1)) / F.first("n_shingles")).alias("own"))
-    centres = (
-        entries.join(shared, "set_id")
-        .groupBy("shingle")
-        .agg(F.min(F.struct("own", "set_id", "n_shingles")).alias("centre"))
-    )
+    own = -F.col("n_shared") / F.col("n_shingles")
+    centres = entries.groupBy("shingle").agg(F.min(F.struct(own.alias("own"), "set_id", "n_shingles")).alias("centre"))
     common = (
         entries.join(centres, "shingle")
         .where(F.col("set_id") != F.col("centre.set_id"))
@@ -180,34 +199,44 @@ def candidate_stars(entries: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def candidate_members(entries: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Sets that may be similar to one of another class: ``left_group, right_group, is_left, set_id``.
+def candidate_members(entries: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Sets that may be similar to one of another cluster: ``left_group, right_group, is_left, set_id``.
 
-    Each set is counted against whole classes, in which a shingle counts once
-    however many members have it.  A pair of classes needs such sets on both
-    sides.
+    Each set is counted against whole clusters, in which a shingle counts once
+    however many members have it.  Of two similar sets, the one whose first
+    shingles end first must reach the size of the other; this leaves out edited
+    copies that differ too much from each other.  A pair of clusters needs such
+    sets on both sides.
     """
-    entries = entries.join(classes, "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
-    in_class = entries.groupBy("shingle", F.col("class").alias("other")).agg(
-        F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high")
+    entries = entries.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
+    in_cluster = entries.groupBy("shingle", F.col("cluster").alias("other")).agg(
+        F.min("n_shingles").alias("low"),
+        F.max("n_shingles").alias("high"),
+        F.min("end").alias("first_end"),
+        F.max("end").alias("last_end"),
+        F.max("reach").alias("far"),
+    )
+    reached = ((F.col("end") <= F.col("last_end")) & (F.col("low") <= F.col("reach"))) | (
+        (F.col("first_end") <= F.col("end")) & (F.col("n_shingles") <= F.col("far"))
     )
     hits = (
-        entries.join(in_class, "shingle")
+        entries.join(in_cluster, "shingle")
         .where(
-            (F.col("class") != F.col("other"))
+            (F.col("cluster") != F.col("other"))
             & (F.col("n_shingles") * 100 >= F.col("low") * percent)
             & (F.col("high") * 100 >= F.col("n_shingles") * percent)
+            & reached
         )
-        .groupBy("set_id", "n_shingles", "class", "other")
+        .groupBy("set_id", "n_shingles", "cluster", "other")
         .agg(F.count(F.lit(1)).alias("common"), F.min("low").alias("low"), F.max("high").alias("high"))
     )
     possible = can_be_similar(
         F.col("common"), F.least("n_shingles", "low"), F.greatest("n_shingles", "high"), percent
     )
     found = hits.where(possible).select(
-        F.least("class", "other").alias("left_group"),
-        F.greatest("class", "other").alias("right_group"),
-        (F.col("class") < F.col("other")).alias("is_left"),
+        F.least("cluster", "other").alias("left_group"),
+        F.greatest("cluster", "other").alias("right_group"),
+        (F.col("cluster") < F.col("other")).alias("is_left"),
         "set_id",
     )
     both = found.groupBy("left_group", "right_group").agg(F.count_if("is_left").alias("left"), F.count(F.lit(1)).alias("all"))
@@ -219,37 +248,79 @@ class SetTrie:
     """A trie over sets in the global order, kept as their sorted list and the lengths of common starts."""
 
     def __init__(self, sets: list[np.ndarray], percent: int):
-        self.order = sorted(range(len(sets)), key=lambda k: sets[k].astype(">u8").tobytes())
+        self.order = np.array(sorted(range(len(sets)), key=lambda k: sets[k].astype(">u8").tobytes()))
         self.sets = [sets[k] for k in self.order]
         self.sizes = np.array([len(each) for each in self.sets])
-        self.common = [_common_start(a, b) for a, b in zip(self.sets, self.sets[1:])]
+        self.common = np.array([_common_start(a, b) for a, b in zip(self.sets, self.sets[1:])], np.int64)
         self.percent = percent
 
-    def similar(self, own: np.ndarray) -> Iterator[int]:
+    def similar(self, own: np.ndarray) -> np.ndarray:
         """Positions of all sets similar to this one; each shared path is compared once."""
+        found, overlaps = [], None
         # Subtrees to visit: first and last set, depth reached, overlap up to there.
         todo = [(0, len(self.sets), 0, 0)]
         while todo:
             low, high, depth, overlap = todo.pop()
             first = self.sets[low]
-            shared_to = min(self.common[low : high - 1], default=len(first))
+            shared_to = int(self.common[low : high - 1].min()) if high - low > 1 else len(first)
             path = first[depth:shared_to]
             at = np.minimum(np.searchsorted(own, path), len(own) - 1)
             overlap += int(np.count_nonzero(own[at] == path))
             own_left = len(own) - int(np.searchsorted(own, first[shared_to - 1], "right")) if shared_to else len(own)
             reachable = overlap + min(own_left, int(self.sizes[low:high].max()) - shared_to)
-            smallest = int(self.sizes[low:high].min())
-            if reachable * (100 + self.percent) < self.percent * (len(own) + smallest):
+            if not self._enough(reachable, len(own), int(self.sizes[low:high].min())):
                 continue
             if high - low == 1:
-                yield self.order[low]
+                found.append([low])
+                continue
+            branches = low + 1 + np.flatnonzero(self.common[low : high - 1] == shared_to)
+            if len(branches) >= MANY_BRANCHES:
+                overlaps = self._overlaps(own) if overlaps is None else overlaps
+                found.append(low + np.flatnonzero(self._enough(overlaps[low:high], len(own), self.sizes[low:high])))
                 continue
-            start = low
-            for k in range(low, high - 1):
-                if self.common[k] == shared_to:
-                    todo.append((start, k + 1, shared_to, overlap))
-                    start = k + 1
-            todo.append((start, high, shared_to, overlap))
+            ends = [low, *branches.tolist(), high]
+            todo += [(start, end, shared_to, overlap) for start, end in zip(ends, ends[1:])]
+        return self.order[np.concatenate(found)] if found else np.zeros(0, np.int64)
+
+    def _enough(self, overlap, size, other_size):
+        return overlap * (100 + self.percent) >= self.percent * (size + other_size)
+
+    @cached_property
+    def _differences(self) -> tuple[np.ndarray, ...]:
+        """What most sets have, and for each shingle the sets that differ from it there.
+
+        Edited copies of one text differ from it in few places, so these lists stay short.
+        """
+        shingles, uses = np.unique(np.concatenate(self.sets), return_counts=True)
+        most = shingles[uses * 2 > len(self.sets)]
+        differ = [np.setxor1d(each, most, assume_unique=True) for each in self.sets]
+        sizes = np.array([len(each) for each in differ])
+        flat, owner = np.concatenate(differ), np.repeat(np.arange(len(differ)), sizes)
+        by_shingle = np.argsort(flat, kind="stable")
+        return most, sizes, flat[by_shingle], owner[by_shingle]
+
+    def _overlaps(self, own: np.ndarray) -> np.ndarray:
+        """The size of the intersection with every set, from the places where both differ from most sets."""
+        most, sizes, shingles, owner = self._differences
+        differ = np.setxor1d(own, most, assume_unique=True)
+        starts, ends = np.searchsorted(shingles, differ), np.searchsorted(shingles, differ, "right")
+        lists = [owner[start:end] for start, end in zip(starts, ends) if end > start]
+        both = np.bincount(np.concatenate(lists), minlength=len(sizes)) if lists else 0
+        return (len(own) + self.sizes - (len(differ) + sizes - 2 * both)) // 2
+
+
+def connecting_links(left: dict[int, np.ndarray], right: dict[int, np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between similar sets of two sides, which may be the same, without those that join nothing new."""
+    ids = list(left) if right is left else [*left, *right]
+    first_right = len(ids) - len(right)
+    joined = np.arange(len(ids))
+    trie = SetTrie(list(right.values()), percent)
+    for k, own in enumerate(left.values()):
+        found = trie.similar(own) + first_right
+        for each, at in zip(*np.unique(joined[found], return_index=True)):
+            if each != joined[k]:
+                yield ids[k], ids[found[at]]
+                joined[joined == each] = joined[k]
 
 
 def _common_start(a: np.ndarray, b: np.ndarray) -> int:
@@ -258,17 +329,16 @@ def _common_start(a: np.ndarray, b: np.ndarray) -> int:
     return int(differ[0]) if len(differ) else size
 
 
-def compare_groups(
-    docs: DataFrame, members: DataFrame, shared, words: int, percent: int, every_link: bool
-) -> DataFrame:
-    """Links between the sets on the two sides of each group pair: ``left_set, right_set``.
+def compare_groups(docs: DataFrame, members: DataFrame, shared, words: int, percent: int) -> DataFrame:
+    """Links that connect the similar sets of each pair of groups: ``left_set, right_set``.
 
     ``members`` has ``left_group, right_group, is_left, set_id, n_shingles,
-    member``, the last a document with that set.  With ``every_link`` all links
-    are found, else one for each pair of blocks, which is enough to join the
-    groups.  Each side is dealt to blocks of bounded size.
+    member``, the last a document with that set.  A group paired with itself has
+    its sets on the left side only.  Each side is dealt to blocks of bounded size,
+    and each block of one side meets each of the other.
     """
     pair = ["left_group", "right_group"]
+    alone = F.col("left_group") == F.col("right_group")
     blocks = members.groupBy(*pair).agg(
         *(
             F.ceil(F.sum(F.when(F.col("is_left") == side, F.col("n_shingles"))) / BLOCK_SHINGLES).alias(name)
@@ -289,11 +359,14 @@ def compare_groups(
         gather, "left_group long, right_group long, is_left boolean, set_id long, shingles binary"
     )
     own = F.when(F.col("is_left"), F.col("left_blocks")).otherwise(F.col("right_blocks"))
-    others = F.when(F.col("is_left"), F.col("right_blocks")).otherwise(F.col("left_blocks"))
+    others = F.when(F.col("is_left") & ~alone, F.col("right_blocks")).otherwise(F.col("left_blocks"))
+    # Blocks of one group meet once: the lower one is the left side.
+    is_left = F.when(alone, F.col("own") <= F.col("other")).otherwise(F.col("is_left"))
     placed = (
         sets.join(blocks, pair)
         .withColumn("own", F.pmod(F.xxhash64("set_id"), own))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
+        .withColumn("is_left", is_left)
         .select(
             *pair,
             F.when(F.col("is_left"), F.col("own")).otherwise(F.col("other")).alias("left_block"),
@@ -304,16 +377,14 @@ def compare_groups(
         )
     )
 
-    def compare(group: pa.Table) -> pa.Table:
+    def compare(key: tuple, group: pa.Table) -> pa.Table:
         sides = {True: {}, False: {}}
         for is_left, each, shingles in zip(*(group[name].to_pylist() for name in ("is_left", "set_id", "shingles"))):
             sides[is_left][each] = np.frombuffer(shingles, np.uint64)
-        left, right = sides[True], sides[False]
-        links = []
-        if left and right:
-            ids, trie = list(right), SetTrie(list(right.values()), percent)
-            found = ((each, ids[k]) for each, own in left.items() for k in trie.similar(own))
-            links = list(found) if every_link else list(islice(found, 1))
+        left_group, right_group, left_block, right_block = (each.as_py() for each in key)
+        left = sides[True]
+        right = left if (left_group, left_block) == (right_group, right_block) else sides[False]
+        links = list(connecting_links(left, right, percent)) if left and right else []
         return pa.table(
             {
                 "left_set": pa.array([each for each, _ in links], pa.int64()),
@@ -333,20 +404,20 @@ def join_sets(docs: DataFrame, signed: DataFrame, shared, words: int, percent: i
         "shingle_sets",
     )
     known = sets.select("set_id", "n_shingles", "member")
-    entries = stored(shared_entries(sets), "shared_shingles")
-
-    # First the sets that hang on one centre: groups of near copies come together here.
-    stars = stored(candidate_stars(entries, percent), "shingle_stars")
-    around = stars.select("left_group", F.lit(False).alias("is_left"), F.col("right_set").alias("set_id"))
-    centres = stars.select("left_group", F.lit(True).alias("is_left"), F.col("left_group").alias("set_id")).distinct()
-    members = centres.unionByName(around).withColumn("right_group", F.col("left_group")).join(known, "set_id")
-    near = stored(compare_groups(docs, members, shared, words, percent, every_link=True), "shingle_links")
-    classes = link_components(near).select(F.col("node").alias("set_id"), F.col("component").alias("class"))
-    classes = classes.unionByName(classes.select(F.col("class").alias("set_id"), "class").distinct())
-
-    # Then whatever else may link two of the classes.
-    others = stored(candidate_members(entries, classes, percent), "shingle_classes").join(known, "set_id")
-    links = near.unionByName(compare_groups(docs, others, shared, words, percent, every_link=False))
+    entries = stored(shared_entries(sets, percent), "shared_shingles")
+
+    # First the sets that hang together around centres: edited copies of one text meet here.
+    clusters = link_components(stored(candidate_stars(entries, percent), "shingle_stars"))
+    clusters = clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+    clusters = clusters.unionByName(clusters.select(F.col("cluster").alias("set_id"), "cluster").distinct())
+    own = clusters.select(
+        F.col("cluster").alias("left_group"), F.col("cluster").alias("right_group"), F.lit(True).alias("is_left"), "set_id"
+    )
+
+    # Then whatever else may link two of the clusters.
+    others = candidate_members(entries, clusters, percent)
+    members = stored(own.unionByName(others), "shingle_members").join(known, "set_id")
+    links = compare_groups(docs, members, shared, words, percent)
     return link_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("class"))
 
 
