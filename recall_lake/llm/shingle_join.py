@@ -177,7 +177,7 @@ def can_be_similar(common: Column, smaller: Column, larger: Column, percent: int
 
 
 def candidate_stars(entries: DataFrame, percent: int) -> DataFrame:
-    """For each set, the set it most likely hangs on: ``left_group, right_set``.
+    """For each set, the centre it has most in common with, if they may be similar: ``centre_set, set_id``.
 
     Of the sets that share a shingle, one is the centre and the others are
     counted against it, so a group of near copies costs one row each.  It is the
@@ -193,10 +193,9 @@ def candidate_stars(entries: DataFrame, percent: int) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("common"))
     )
     size, other = F.col("n_shingles"), F.col("centre.n_shingles")
-    likely = common.where(can_be_similar(F.col("common"), F.least(size, other), F.greatest(size, other), percent))
-    return likely.groupBy(F.col("set_id").alias("right_set")).agg(
-        F.max_by("centre.set_id", "common").alias("left_group")
-    )
+    likely = can_be_similar(F.col("common"), F.least(size, other), F.greatest(size, other), percent)
+    # One centre for each set: with all of them, chance likeness would join most sets to one cluster.
+    return common.where(likely).groupBy("set_id").agg(F.max_by("centre.set_id", "common").alias("centre_set"))
 
 
 def candidate_members(entries: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
@@ -346,24 +345,13 @@ def compare_groups(docs: DataFrame, members: DataFrame, shared, words: int, perc
         )
     )
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [in_order(shingle_set(text.as_py(), words), shared.value) for text in batch.column("text")]
-            packed = pa.array([each.tobytes() for each in sets], pa.binary())
-            # An id that stands for several texts brings them all; only the member's own set counts.
-            own = np.array([set_id(each) for each in sets], np.int64) == batch.column("set_id").to_numpy()
-            yield batch.drop_columns(["text"]).append_column("shingles", packed).filter(pa.array(own))
-
-    texts = docs.join(members, docs["doc_id"].eqNullSafe(members["member"]))
-    sets = texts.select(*pair, "is_left", "set_id", "text").mapInArrow(
-        gather, "left_group long, right_group long, is_left boolean, set_id long, shingles binary"
-    )
+    texts = docs.join(members, docs["doc_id"].eqNullSafe(members["member"])).select(*pair, "is_left", "set_id", "text")
     own = F.when(F.col("is_left"), F.col("left_blocks")).otherwise(F.col("right_blocks"))
     others = F.when(F.col("is_left") & ~alone, F.col("right_blocks")).otherwise(F.col("left_blocks"))
     # Blocks of one group meet once: the lower one is the left side.
     is_left = F.when(alone, F.col("own") <= F.col("other")).otherwise(F.col("is_left"))
     placed = (
-        sets.join(blocks, pair)
+        texts.join(blocks, pair)
         .withColumn("own", F.pmod(F.xxhash64("set_id"), own))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
         .withColumn("is_left", is_left)
@@ -373,14 +361,17 @@ def compare_groups(docs: DataFrame, members: DataFrame, shared, words: int, perc
             F.when(F.col("is_left"), F.col("other")).otherwise(F.col("own")).alias("right_block"),
             "is_left",
             "set_id",
-            "shingles",
+            "text",
         )
     )
 
     def compare(key: tuple, group: pa.Table) -> pa.Table:
         sides = {True: {}, False: {}}
-        for is_left, each, shingles in zip(*(group[name].to_pylist() for name in ("is_left", "set_id", "shingles"))):
-            sides[is_left][each] = np.frombuffer(shingles, np.uint64)
+        for is_left, each, text in zip(*(group[name] for name in ("is_left", "set_id", "text"))):
+            shingles = in_order(shingle_set(text.as_py(), words), shared.value)
+            # An id that stands for several texts brings them all; only the member's own set counts.
+            if set_id(shingles) == each.as_py():
+                sides[is_left.as_py()][each.as_py()] = shingles
         left_group, right_group, left_block, right_block = (each.as_py() for each in key)
         left = sides[True]
         right = left if (left_group, left_block) == (right_group, right_block) else sides[False]
