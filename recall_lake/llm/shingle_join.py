@@ -4,7 +4,8 @@
    similar sets must share many of their first shingles in that order.
 2. Of the sets that share one of these, one is the centre, and the others hang on
    it if they may be similar.  What hangs together is a cluster, so even a large
-   group of edited copies costs one row for each copy and shingle.
+   group of edited copies costs one row for each copy and shingle.  Where many
+   clusters still meet at a shingle, they join the largest one there.
 3. The sets of a cluster are compared in full with each other, in blocks of
    bounded size.
 4. So are those of different clusters that still share enough first shingles.
@@ -40,6 +41,8 @@ SHARED_BY = 32
 # Shingles counted together, and shingles in a block of sets compared by one task.
 COUNT_RUN = 1 << 21
 BLOCK_SHINGLES = 1 << 22
+# From so many clusters at one first shingle on, they join the largest there.  This too changes only the time.
+MANY_CLUSTERS = 32
 # From so many branches on, the sets below a node of the trie are counted at once.
 MANY_BRANCHES = 16
 _LAST = np.uint64(1 << 63)
@@ -198,6 +201,48 @@ def candidate_stars(entries: DataFrame, percent: int) -> DataFrame:
     return common.where(likely).groupBy("set_id").agg(F.max_by("centre.set_id", "common").alias("centre_set"))
 
 
+def with_clusters(entries: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Add each set's ``cluster``; a set that hangs on no other is one of its own."""
+    return entries.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
+
+
+def join_clusters(entries: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """The clusters after those around widely shared first shingles have joined the largest one there.
+
+    Edited copies of one text can hang on different centres, or on none.  Where
+    many clusters meet at a shingle, each set is counted against the largest of
+    them only, one row for each set and shingle, and a fifth of its first
+    shingles is enough: copies edited a little too much to link would otherwise
+    be counted in pairs.  A cluster that joins another takes none in, so chance
+    likeness does not chain.
+    """
+    entries = with_clusters(entries, clusters)
+    sizes = entries.select("set_id", "cluster").distinct().groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    largest = (
+        entries.select("shingle", "cluster")
+        .distinct()
+        .join(sizes, "cluster")
+        .groupBy("shingle")
+        .agg(F.max(F.struct("size", "cluster")).alias("other"), F.count(F.lit(1)).alias("clusters"))
+        .where(F.col("clusters") >= MANY_CLUSTERS)
+    )
+    moves = (
+        entries.join(largest, "shingle")
+        .where(F.col("cluster") != F.col("other.cluster"))
+        .groupBy("set_id", "n_shingles", "cluster", "other")
+        .agg(F.count(F.lit(1)).alias("common"))
+        .where(F.col("common") * 500 >= F.col("n_shingles") * (100 - percent))
+        .groupBy("cluster")
+        .agg(F.max("other").getField("cluster").alias("other"))
+    )
+    moves = stored(moves, "shingle_moves")
+    moves = moves.join(moves.select(F.col("cluster").alias("other")), "other", "left_anti")
+    # Sets that were clusters of their own, on either side, are not listed yet.
+    alone = moves.select(F.explode(F.array("cluster", "other")).alias("set_id"))
+    listed = clusters.unionByName(alone.withColumn("cluster", F.col("set_id"))).distinct()
+    return listed.join(moves, "cluster", "left").select("set_id", F.coalesce("other", "cluster").alias("cluster"))
+
+
 def candidate_members(entries: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Sets that may be similar to one of another cluster: ``left_group, right_group, is_left, set_id``.
 
@@ -207,7 +252,7 @@ def candidate_members(entries: DataFrame, clusters: DataFrame, percent: int) ->
     copies that differ too much from each other.  A pair of clusters needs such
     sets on both sides.
     """
-    entries = entries.join(clusters, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
+    entries = with_clusters(entries, clusters)
     in_cluster = entries.groupBy("shingle", F.col("cluster").alias("other")).agg(
         F.min("n_shingles").alias("low"),
         F.max("n_shingles").alias("high"),
@@ -401,6 +446,7 @@ def join_sets(docs: DataFrame, signed: DataFrame, shared, words: int, percent: i
     clusters = link_components(stored(candidate_stars(entries, percent), "shingle_stars"))
     clusters = clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
     clusters = clusters.unionByName(clusters.select(F.col("cluster").alias("set_id"), "cluster").distinct())
+    clusters = stored(join_clusters(entries, clusters, percent), "shingle_clusters")
     own = clusters.select(
         F.col("cluster").alias("left_group"), F.col("cluster").alias("right_group"), F.lit(True).alias("is_left"), "set_id"
     )
