@@ -18,9 +18,9 @@ from recall_lake.functions import dates, hazard, keys
 from recall_lake.operators import backfill, classifier, extract, frequent, sketches, topics
 from recall_lake.operators import upsert as upsert_ops
 from recall_lake.operators.conform import conform_records
-from recall_lake.plans import audits, firms, gold, loads, quality, reports, review, silver
+from recall_lake.plans import audits, firms, gold, loads, quality, reports, review, silver, tracing
 from recall_lake.schemas import RECORD_FIELDS
-from recall_lake.session import work_dir
+from recall_lake.session import stored, work_dir
 from recall_lake.sources import bronze, tables
 
 RUN_DAY = dt.date(2026, 10, 8)
@@ -507,3 +507,28 @@ def daily_batch_latency(spark: SparkSession, base: str) -> DataFrame:
 def recall_event_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Per source event: current recalls, firms, classifications and lag range."""
     return audits.recall_event_rollup(tables.record_versions(spark, base), RUN_DAY)
+
+
+def unnumbered_recalls(spark: SparkSession, base: str) -> DataFrame:
+    """Recalls published without a number, one typed and labelled row each."""
+    return tracing.unnumbered_recalls(tables.record_versions(spark, base))
+
+
+def upc_recall_index(spark: SparkSession, base: str) -> DataFrame:
+    """Index from product barcode to the recalls that name it."""
+    return tracing.upc_recall_index(tables.record_versions(spark, base))
+
+
+def recall_event_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Per source event, when its recalls first and last changed."""
+    return tracing.recall_event_timeline(tables.record_versions(spark, base))
+
+
+def time_to_termination(spark: SparkSession, base: str) -> DataFrame:
+    """How long recalls stay open after their report, per classification."""
+    return tracing.time_to_termination(tables.record_versions(spark, base))
+
+
+def bronze_compact(spark: SparkSession, base: str) -> DataFrame:
+    """Store only the copies that bring something new and read them back."""
+    return stored(tracing.informative_copies(tables.record_versions(spark, base)), "compacted")
