@@ -150,8 +150,9 @@ def test_shards_are_balanced_gapless_and_stable(spark, docs, empty, scratch):
     assert sharding.shard_documents(empty, f"{scratch}/none").count() == 0
 
 
-@pytest.mark.parametrize("words, percent", [(4, 85), (2, 50)])
-def test_shingle_classes_match_brute_force(spark, empty, words, percent):
+@pytest.mark.parametrize("words, percent, many_clusters", [(4, 85, 32), (2, 50, 32), (2, 50, 2), (2, 80, 2)])
+def test_shingle_classes_match_brute_force(spark, empty, monkeypatch, words, percent, many_clusters):
+    monkeypatch.setattr(shingle_join, "MANY_CLUSTERS", many_clusters)
     rng = np.random.default_rng(5)
     texts = list(TEXTS)
     for _ in range(12):
