@@ -80,12 +80,12 @@ def language_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Both come from the ``SAMPLE_DOCUMENTS`` documents with the smallest hashed
     ids.  The first list has the negative logarithm of each transition's
     probability at ``27 * first + second``, letters counted from 0 and 26 for
-    anything else.
+    anything else.  Key-like runs are left out, as their pieces are no words.
     """
     sample = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id")).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.lower(text_col).alias("text")).join(F.broadcast(sample), "doc_id", "left_semi")
     words = (
-        texts.select(F.explode(F.split("text", "[^a-z]+")).alias("word"))
+        texts.select(F.explode(F.split(F.regexp_replace("text", CANDIDATE, " "), "[^a-z]+")).alias("word"))
         .where(F.length("word") > 1)
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("uses"))
@@ -111,9 +111,14 @@ def _neighbours(text: Column) -> Column:
 
 
 def describe(candidates: DataFrame, surprise: list[float], common: list[str]) -> DataFrame:
-    """Add the forest's features to the candidates."""
+    """Add the forest's features to the candidates.
+
+    ``word_cover`` is the share of a value's letters that are in common words,
+    and ``path_marks`` the share of its characters that part a path or a name.
+    """
     value = F.col("value")
     size = F.greatest(F.length(value), F.lit(1))
+    letters = F.greatest(F.length(F.regexp_replace(value, "[^A-Za-z]", "")), F.lit(1))
     surprises = F.lit(surprise)
     parts = F.split(F.lower(value), "[^a-z]+")
     in_words = F.aggregate(
@@ -128,8 +133,8 @@ def describe(candidates: DataFrame, surprise: list[float], common: list[str]) ->
                 _neighbours(F.lower(value)), F.lit(0.0), lambda total, at: total + F.get(surprises, at)
             )
             / size,
-            "word_cover": in_words / size,
-            "path_marks": F.length(F.regexp_replace(value, "[^/_-]", "")).cast("double"),
+            "word_cover": in_words / letters,
+            "path_marks": F.length(F.regexp_replace(value, "[^/_-]", "")) / size,
             "credential_near": near.cast("double"),
             "capitals": F.length(F.regexp_replace(value, "[^A-Z]", "")) / size,
         }
@@ -137,14 +142,18 @@ def describe(candidates: DataFrame, surprise: list[float], common: list[str]) ->
 
 
 def rule_label(described: DataFrame) -> DataFrame:
-    """Add ``label`` to findings that plain rules can settle: 1 a secret, 0 a false alarm, else null."""
-    plain = (F.col("digit_share") == 1) | (F.col("word_cover") >= 0.5) | (F.col("path_marks") >= 3)
-    mixed = F.col("digit_share").between(0.1, 0.95)
+    """Add ``label`` to findings that plain rules can settle: 1 a secret, 0 a false alarm, else null.
+
+    Paths and names are told by their words, not by their marks, which random
+    keys have too.  Dates and phone numbers are digits with marks; beside a
+    credential word they stay open.
+    """
+    near = F.col("credential_near") == 1
+    has_letters = F.col("value").rlike("[A-Za-z]")
+    plain = (F.col("digit_share") == 1) | (F.col("word_cover") >= 0.5) | (~has_letters & ~near)
     return described.withColumn(
         "label",
-        F.when(F.col("value").rlike(ACCESS_KEY_ID), 1.0)
-        .when(plain, 0.0)
-        .when(mixed & (F.col("credential_near") == 1), 1.0),
+        F.when(F.col("value").rlike(ACCESS_KEY_ID), 1.0).when(plain, 0.0).when(has_letters & near, 1.0),
     )
 
 

@@ -1,5 +1,8 @@
 """Near-duplicate vectors against brute force, and the secret scan on invented findings."""
 
+import base64
+import uuid
+
 import numpy as np
 
 from recall_lake.llm import secret_scan, vector_dedup
@@ -43,3 +46,21 @@ def test_secrets_are_found_and_redacted_and_other_numbers_stay(spark):
     assert clean[0] == f'the text says token = "{secret_scan.REDACTED}" and goes on' and clean[None] == "password=[SECRET] again"
     assert all(clean[k] == text for k, text, _ in rows[30:-1])
     assert secret_scan.scan(docs.where("doc_id = 92")).count() == 0
+
+
+def test_keys_with_many_marks_are_secrets_and_paths_are_not(spark):
+    # All keys and paths here are made up for the test.
+    rng = np.random.default_rng(5)
+    hyphened = lambda: "-".join("".join(rng.choice(list("abcdefghjkmnpqrstuvwxyz23456789"), 6)) for _ in range(5))
+    makers = [
+        lambda: str(uuid.UUID(bytes=rng.bytes(16))),
+        hyphened,
+        lambda: base64.urlsafe_b64encode(rng.bytes(64)).decode().rstrip("="),
+    ]
+    keys = [make() for make in makers for _ in range(40)]
+    texts = [f"the secret token {key} opens the door" for key in keys]
+    texts += [f"the report lies under /data/reports/year/summary-{k}/final_version here" for k in range(100, 160)]
+    texts += ["data reports year summary final version"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.scan(docs)
+    assert {row.doc_id for row in found.where("is_secret").collect()} == set(range(len(keys)))
