@@ -1,7 +1,8 @@
 """Find secrets in documents, with a random forest that sorts out the false alarms.
 
-A pattern finds every long run of key-like characters that holds a digit, with
-the words around it.  A random forest then judges each by its length, by how
+One pattern finds every value assigned to a credential word, another every long
+run of key-like characters that holds a digit, both with the words around them.
+A random forest then judges each by its length, by how
 unusual its character transitions are, by how much of it is made of common
 words, by whether it looks like a path, and by the neighbouring words.  It is
 trained from labelled findings: reviewed ones where there are any, else those
@@ -10,7 +11,6 @@ that plain rules can label beyond doubt.
 
 from __future__ import annotations
 
-from functools import reduce
 from math import log
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -24,8 +24,19 @@ from recall_lake.session import stored, work_dir
 # A run of at least so many key-like characters with a digit among them.
 SHORTEST = 16
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{%d,}" % SHORTEST
-NAME = r"^[A-Za-z_-]+="
-CREDENTIAL_WORDS = ("token", "secret", "password", "passwd", "pwd", "apikey", "api_key", "api-key", "credential", "auth")
+NAME = r"[A-Za-z_-]+="
+# Words for credentials; "author" and "secretary" are none.
+PASSWORD = r"(?i:passwords?|passwd|passphrase|pwd)"
+CREDENTIAL = rf"(?:{PASSWORD}|(?i:token|secret(?!ar)|api[_-]?key|credential|auth(?!or(?!i))))"
+# What is assigned to a credential word: the text in quotes, else all up to the next
+# white space, without the punctuation that closes a sentence or a bracket.
+ASSIGNED = (
+    rf"({CREDENTIAL}[\w-]*+[\"']?\s*+(?:=>|:=|==?|:)\s*+[\"']?)"
+    r"((?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|[^\s\"']\S*(?<![.,;:)\]}>\"'])|[^\s\"'.,;:)\]}>])"
+)
+# Characters that no text has for its own use; they mark a name, its value, and the value's end.
+NAME_MARK, VALUE_MARK, END_MARK = "\ufdd0", "\ufdd1", "\ufdd2"
+MARKS = f"[{NAME_MARK}{VALUE_MARK}{END_MARK}]"
 # Published form of one provider's access key ids.
 ACCESS_KEY_ID = r"^AKIA[A-Z0-9]{16}$"
 # Training: labelled findings at most, and documents read for the language statistics at most.
@@ -34,44 +45,60 @@ SAMPLE_DOCUMENTS = 2_000
 COMMON_WORDS = 2_000
 REDACTED = "[SECRET]"
 
-FEATURES = ("length", "digit_share", "surprise", "word_cover", "path_marks", "credential_near", "capitals")
+FEATURES = ("length", "digit_share", "surprise", "word_cover", "path_marks", "credential_near", "capitals", "assigned")
+
+
+def _has_candidate(text: Column) -> Column:
+    return text.rlike(ASSIGNED) | text.rlike(CANDIDATE)
+
+
+def _marked(text: Column) -> Column:
+    """The text with marks around each candidate and the name before it; its white space stays."""
+    clean = F.regexp_replace(text, MARKS, "")
+    assigned = F.regexp_replace(clean, ASSIGNED, f"{NAME_MARK}$1{VALUE_MARK}$2{END_MARK}")
+    # An assigned value is not searched again: it is copied, and an empty candidate follows it.
+    known = f"({NAME_MARK}[^{END_MARK}]*+{END_MARK})"
+    runs = F.regexp_replace(assigned, f"{known}|({CANDIDATE})", f"$1{NAME_MARK}{VALUE_MARK}$2{END_MARK}")
+    return F.regexp_replace(runs, f"{NAME_MARK}{VALUE_MARK}({NAME})", f"{NAME_MARK}$1{VALUE_MARK}")
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every candidate with its place: ``doc_id, word, value, before, after``.
 
     ``word`` counts the white-space separated words before it, ``value`` is the
-    candidate without a leading ``name=``, and ``before`` and ``after`` are the
-    neighbouring words in lower case, that name included.  Texts without a
-    candidate, null and empty ones too, give no rows.
+    candidate without the name it is assigned to and without quotes, and
+    ``before`` and ``after`` are the neighbouring words in lower case, that name
+    included.  Texts without a candidate, null and empty ones too, give no rows.
     """
-    words = docs.where(F.col(text_col).rlike(CANDIDATE)).select(
-        F.col(id_col).alias("doc_id"), F.split(text_col, r"\s+").alias("words")
+    words = (
+        docs.where(_has_candidate(F.col(text_col)))
+        .select(F.col(id_col).alias("doc_id"), _marked(F.col(text_col)).alias("text"))
+        .select(
+            "doc_id",
+            F.split("text", r"\s+").alias("words"),
+            F.regexp_extract_all("text", F.lit(f"{NAME_MARK}([^{VALUE_MARK}]*){VALUE_MARK}"), F.lit(1)).alias("names"),
+            F.regexp_extract_all("text", F.lit(f"{VALUE_MARK}([^{END_MARK}]*){END_MARK}"), F.lit(1)).alias("values"),
+        )
     )
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda k: F.get("words", k).rlike(CANDIDATE))
-    found = words.select(
+    # The place of each value's first word, once for each value that starts in that word.
+    starts = F.transform("words", lambda word: F.length(word) - F.length(F.replace(word, F.lit(VALUE_MARK), F.lit(""))))
+    places = F.flatten(F.transform(starts, lambda count, k: F.array_repeat(k, count)))
+    found = words.withColumn("places", places).select(
         "doc_id",
         F.explode(
             F.transform(
-                places,
-                lambda k: F.struct(
+                "places",
+                lambda k, n: F.struct(
                     k.alias("word"),
-                    F.get("words", k).alias("text"),
-                    F.concat_ws(" ", F.get("words", k - 2), F.get("words", k - 1)).alias("before"),
-                    F.coalesce(F.get("words", k + 1), F.lit("")).alias("after"),
+                    F.get("values", n).alias("value"),
+                    F.concat_ws(" ", F.get("words", k - 2), F.get("words", k - 1), F.get("names", n)).alias("before"),
+                    F.coalesce(F.get("words", k + F.size(F.split(F.get("values", n), r"\s+"))), F.lit("")).alias("after"),
                 ),
             )
         ).alias("at"),
-    ).select("doc_id", "at.*")
-    return found.select(
-        "doc_id", "word", F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("run"), "before", "after"
-    ).select(
-        "doc_id",
-        "word",
-        F.regexp_replace("run", NAME, "").alias("value"),
-        F.lower(F.concat_ws(" ", "before", F.regexp_extract("run", NAME, 0))).alias("before"),
-        F.lower("after").alias("after"),
     )
+    plain = lambda name: F.lower(F.regexp_replace(f"at.{name}", MARKS, "")).alias(name)
+    return found.where("at.value != ''").select("doc_id", "at.word", "at.value", plain("before"), plain("after"))
 
 
 def language_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[list[float], list[str]]:
@@ -80,12 +107,12 @@ def language_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Both come from the ``SAMPLE_DOCUMENTS`` documents with the smallest hashed
     ids.  The first list has the negative logarithm of each transition's
     probability at ``27 * first + second``, letters counted from 0 and 26 for
-    anything else.  Key-like runs are left out, as their pieces are no words.
+    anything else.  Candidates are left out, as their pieces may be no words.
     """
     sample = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id")).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.lower(text_col).alias("text")).join(F.broadcast(sample), "doc_id", "left_semi")
     words = (
-        texts.select(F.explode(F.split(F.regexp_replace("text", CANDIDATE, " "), "[^a-z]+")).alias("word"))
+        texts.select(F.explode(F.split(F.regexp_replace(F.regexp_replace("text", ASSIGNED, " "), CANDIDATE, " "), "[^a-z]+")).alias("word"))
         .where(F.length("word") > 1)
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("uses"))
@@ -115,6 +142,8 @@ def describe(candidates: DataFrame, surprise: list[float], common: list[str]) ->
 
     ``word_cover`` is the share of a value's letters that are in common words,
     and ``path_marks`` the share of its characters that part a path or a name.
+    ``assigned`` is 2 for what is assigned to a password's name, 1 for another
+    credential's, else 0.
     """
     value = F.col("value")
     size = F.greatest(F.length(value), F.lit(1))
@@ -124,7 +153,8 @@ def describe(candidates: DataFrame, surprise: list[float], common: list[str]) ->
     in_words = F.aggregate(
         parts, F.lit(0), lambda total, part: total + F.when(part.isin(common), F.length(part)).otherwise(0)
     )
-    near = reduce(Column.__or__, (F.col("before").contains(word) for word in CREDENTIAL_WORDS))
+    before = F.col("before")
+    named = lambda word: before.rlike(rf"{word}[\w-]*+[\"']?\s*+(?:=>|:=|==?|:)\s*+[\"']?$")
     return candidates.withColumns(
         {
             "length": F.length(value).cast("double"),
@@ -135,8 +165,9 @@ def describe(candidates: DataFrame, surprise: list[float], common: list[str]) ->
             / size,
             "word_cover": in_words / letters,
             "path_marks": F.length(F.regexp_replace(value, "[^/_-]", "")) / size,
-            "credential_near": near.cast("double"),
+            "credential_near": before.rlike(CREDENTIAL).cast("double"),
             "capitals": F.length(F.regexp_replace(value, "[^A-Z]", "")) / size,
+            "assigned": F.when(named(PASSWORD), 2.0).when(named(CREDENTIAL), 1.0).otherwise(0.0),
         }
     )
 
@@ -146,14 +177,21 @@ def rule_label(described: DataFrame) -> DataFrame:
 
     Paths and names are told by their words, not by their marks, which random
     keys have too.  Dates and phone numbers are digits with marks; beside a
-    credential word they stay open.
+    credential word they stay open.  A password may be anything but a single
+    common word; other credentials are no short numbers and no plain words.
     """
     near = F.col("credential_near") == 1
     has_letters = F.col("value").rlike("[A-Za-z]")
-    plain = (F.col("digit_share") == 1) | (F.col("word_cover") >= 0.5) | (~has_letters & ~near)
+    wordy = F.col("word_cover") >= 0.5
+    one_word = F.col("value").rlike("^[A-Za-z]+$") & wordy
+    plain = (F.col("digit_share") == 1) | wordy | (~has_letters & ~near)
     return described.withColumn(
         "label",
-        F.when(F.col("value").rlike(ACCESS_KEY_ID), 1.0).when(plain, 0.0).when(has_letters & near, 1.0),
+        F.when(F.col("value").rlike(ACCESS_KEY_ID), 1.0)
+        .when(F.col("assigned") == 2, F.when(one_word, 0.0).otherwise(1.0))
+        .when((F.col("assigned") == 1) & has_letters, F.when(wordy & (F.col("digit_share") == 0), 0.0).otherwise(1.0))
+        .when(plain, 0.0)
+        .when(has_letters & near, 1.0),
     )
 
 
@@ -207,13 +245,25 @@ def scan(
 
 
 def redact(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, all their columns kept, with every secret in their text replaced."""
+    """The documents, all their columns kept, with every secret in their text replaced.
+
+    Secrets of ``SHORTEST`` characters or more are replaced wherever they stand,
+    shorter ones only as whole candidates, since they may be part of other words.
+    """
     secrets = (
         findings.where("is_secret").groupBy(F.col("doc_id").alias("_found_in")).agg(F.collect_set("value").alias("_secrets"))
     )
+    # Values stand at the odd places.
+    pieces = F.split(_marked(F.col(text_col)), f"[{VALUE_MARK}{END_MARK}]")
+    placed = F.transform(
+        pieces,
+        lambda piece, k: F.when((k % 2 == 1) & F.array_contains("_secrets", piece), REDACTED).otherwise(
+            F.replace(piece, F.lit(NAME_MARK), F.lit(""))
+        ),
+    )
     # Longer ones first, as one secret can be part of another.
-    ordered = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(ordered, F.col(text_col), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
+    long = F.array_sort(F.filter("_secrets", lambda each: F.length(each) >= SHORTEST), lambda a, b: F.length(b) - F.length(a))
+    clean = F.aggregate(long, F.array_join(placed, ""), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
     return (
         docs.join(secrets, docs[id_col].eqNullSafe(secrets["_found_in"]), "left")
         .withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(clean))

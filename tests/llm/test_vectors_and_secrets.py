@@ -64,3 +64,25 @@ def test_keys_with_many_marks_are_secrets_and_paths_are_not(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = secret_scan.scan(docs)
     assert {row.doc_id for row in found.where("is_secret").collect()} == set(range(len(keys)))
+
+
+def test_values_of_credential_words_are_secrets_whatever_their_form(spark):
+    # All passwords and keys here are made up for the test.
+    rng = np.random.default_rng(7)
+    key = lambda: "".join(rng.choice(list("0123456789abcdef"), 40))
+    hidden = {
+        "your password: Summer2024x.": "your password: [SECRET].",
+        'set secret = "qWxRtzKp" now': 'set secret = "[SECRET]" now',
+        "db_pwd=ab!c@d9 a password": "db_pwd=[SECRET] a password",
+        '{"password":"x y","token":"t0k!n"}': '{"password":"[SECRET]","token":"[SECRET]"}',
+        "see /etc/db_password=Winter!2023@home/1 there": "see /etc/db_password=[SECRET] there",
+        "password: a and a banana": "password: [SECRET] and a banana",
+    }
+    plain = ["Author: Smith wrote it", "max_tokens = 512 at most", "the password was changed", "password: required"]
+    texts = [*hidden, *plain, *(f'the text says token = "{key()}" and goes on' for _ in range(60))]
+    texts += [f"the card {rng.integers(10**15, 10**16)} was paid" for _ in range(60)] + ["a new password is required"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_scan.scan(docs)
+    clean = {row.doc_id: row.text for row in secret_scan.redact(docs, found).collect()}
+    assert [clean[k] for k in range(len(hidden) + len(plain))] == [*hidden.values(), *plain]
+    assert {row.word for row in found.where("doc_id = 1").collect()} == {3}
