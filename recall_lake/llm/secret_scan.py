@@ -39,10 +39,10 @@ NAME_MARK, VALUE_MARK, END_MARK = "\ufdd0", "\ufdd1", "\ufdd2"
 MARKS = f"[{NAME_MARK}{VALUE_MARK}{END_MARK}]"
 # Published form of one provider's access key ids.
 ACCESS_KEY_ID = r"^AKIA[A-Z0-9]{16}$"
-# Training: labelled findings at most, and documents read for the language statistics at most.
+# Training: labelled findings at most.
 SAMPLE_FINDINGS = 20_000
-SAMPLE_DOCUMENTS = 2_000
-COMMON_WORDS = 2_000
+# So many that those of a small language are among them.
+COMMON_WORDS = 20_000
 REDACTED = "[SECRET]"
 
 FEATURES = ("length", "digit_share", "surprise", "word_cover", "path_marks", "credential_near", "capitals", "assigned")
@@ -101,22 +101,23 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return found.where("at.value != ''").select("doc_id", "at.word", "at.value", plain("before"), plain("after"))
 
 
-def language_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[list[float], list[str]]:
+def language_statistics(docs: DataFrame, text_col: str = "text") -> tuple[list[float], list[str]]:
     """How surprising each letter is after another, and the common words.
 
-    Both come from the ``SAMPLE_DOCUMENTS`` documents with the smallest hashed
-    ids.  The first list has the negative logarithm of each transition's
-    probability at ``27 * first + second``, letters counted from 0 and 26 for
-    anything else.  Candidates are left out, as their pieces may be no words.
+    Both come from the words of all documents.  The first list has the negative
+    logarithm of each transition's probability at ``27 * first + second``,
+    letters counted from 0 and 26 for anything else.  Candidates are left out,
+    as their pieces may be no words.
     """
-    sample = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("doc_id")).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.lower(text_col).alias("text")).join(F.broadcast(sample), "doc_id", "left_semi")
+    prose = F.regexp_replace(F.regexp_replace(F.lower(text_col), ASSIGNED, " "), CANDIDATE, " ")
     words = (
-        texts.select(F.explode(F.split(F.regexp_replace(F.regexp_replace("text", ASSIGNED, " "), CANDIDATE, " "), "[^a-z]+")).alias("word"))
+        docs.select(F.explode(F.split(prose, "[^a-z]+")).alias("word"))
         .where(F.length("word") > 1)
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("uses"))
     )
+    # Counted once for both.
+    words = stored(words, "word_uses")
     common = words.where(F.length("word") > 2).orderBy(F.desc("uses"), "word").limit(COMMON_WORDS).collect()
     pairs = words.select("uses", F.explode(_neighbours(F.col("word"))).alias("pair"))
     uses = dict(pairs.groupBy("pair").agg(F.sum("uses")).collect())
@@ -150,8 +151,10 @@ def describe(candidates: DataFrame, surprise: list[float], common: list[str]) ->
     letters = F.greatest(F.length(F.regexp_replace(value, "[^A-Za-z]", "")), F.lit(1))
     surprises = F.lit(surprise)
     parts = F.split(F.lower(value), "[^a-z]+")
+    # One literal; thousands of them would slow down planning.
+    known = F.split(F.lit(" ".join(common)), " ")
     in_words = F.aggregate(
-        parts, F.lit(0), lambda total, part: total + F.when(part.isin(common), F.length(part)).otherwise(0)
+        parts, F.lit(0), lambda total, part: total + F.when(F.array_contains(known, part), F.length(part)).otherwise(0)
     )
     before = F.col("before")
     named = lambda word: before.rlike(rf"{word}[\w-]*+[\"']?\s*+(?:=>|:=|==?|:)\s*+[\"']?$")
@@ -226,7 +229,7 @@ def scan(
     the rules decide, and what they leave open counts as a secret.  Documents
     without candidates have no rows; other columns are ignored.
     """
-    surprise, common = language_statistics(docs, id_col, text_col)
+    surprise, common = language_statistics(docs, text_col)
     described = stored(describe(find_candidates(docs, id_col, text_col), surprise, common), "secret_candidates")
     labelled = rule_label(described)
     if reviewed is not None:

@@ -86,3 +86,12 @@ def test_values_of_credential_words_are_secrets_whatever_their_form(spark):
     clean = {row.doc_id: row.text for row in secret_scan.redact(docs, found).collect()}
     assert [clean[k] for k in range(len(hidden) + len(plain))] == [*hidden.values(), *plain]
     assert {row.word for row in found.where("doc_id = 1").collect()} == {3}
+
+
+def test_language_statistics_cover_all_documents(spark):
+    rare = [f"{a}{b}zebra" for a in "abcdef" for b in "ghijkl"]
+    texts = ["the usual words"] * 4000 + rare
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    surprise, common = secret_scan.language_statistics(docs)
+    assert {*common} == {"the", "usual", "words", *rare}
+    assert len(surprise) == 27 * 27
