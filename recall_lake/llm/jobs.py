@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recall_lake.llm import byte_bpe, exact_dedup, language, packing, secret_scan, sharding, shingle_join, token_counts, token_files, vector_dedup
+from recall_lake.llm import byte_bpe, exact_dedup, language, packing, secret_scan, sharding, shingle_join, token_counts, token_files, vector_dedup, whitening
 from recall_lake.session import work_dir
 
 # One document in so many is held out when a language model is trained.
@@ -90,3 +90,9 @@ def shingle_classes(spark: SparkSession, base: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Classes of embeddings of one label with a cosine of at least 0.98."""
     return vector_dedup.near_duplicates(spark.read.parquet(f"{base}/embeddings.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """All embeddings along their eight strongest uncorrelated directions, each of unit variance."""
+    found = whitening.whiten(spark.read.parquet(f"{base}/embeddings.parquet"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
