@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recall_lake.llm import byte_bpe, exact_dedup, language, packing, secret_scan, sharding, shingle_join, token_counts, token_files, vector_dedup, whitening
+from recall_lake.llm import byte_bpe, exact_dedup, language, packing, repeated_spans, secret_scan, sharding, shingle_join, token_counts, token_files, vector_dedup, whitening
 from recall_lake.session import work_dir
 
 # One document in so many is held out when a language model is trained.
@@ -96,3 +96,9 @@ def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """All embeddings along their eight strongest uncorrelated directions, each of unit variance."""
     found = whitening.whiten(spark.read.parquet(f"{base}/embeddings.parquet"))
     return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that also start elsewhere."""
+    found = repeated_spans.find_repeats(documents(spark, base))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
