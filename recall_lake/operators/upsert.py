@@ -15,24 +15,16 @@ from recall_lake.functions.compare import any_differs
 from recall_lake.schemas import KEY
 
 
-def unique_keys(source: DataFrame, key: str = KEY) -> DataFrame:
-    """The source, failing the job when a key occurs twice.
+def upsert(target: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:
+    """The merged table, from one pass over each side: the source's row where there is one.
 
-    The check is a count over a key window; the merge's join needs the
-    same key partitioning, so the check adds no shuffle of its own.
+    The check for repeated keys counts over a key window, which needs the same
+    partitioning as the join, so it adds no shuffle of its own.
     """
-    n = F.count(F.lit(1)).over(Window.partitionBy(key))
-    # The check sits in the key column itself, so no plan can prune it away.
-    checked = F.when(n > 1, F.raise_error(F.concat(F.lit("merge source repeats key "), F.col(key)))).otherwise(
-        F.col(key)
-    )
-    return source.withColumn(key, checked)
-
-
-def upsert(target: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:
-    """The merged table, from one pass over each side: the source's row where there is one."""
     cols = source.columns
-    fresh = unique_keys(source, key).select(F.col(key).alias("_key"), F.struct(*cols).alias("_new"))
+    counted = source.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    error = F.raise_error(F.concat(F.lit("merge source repeats key "), F.col(key)))
+    fresh = counted.select(F.col(key).alias("_key"), F.when(F.col("_copies") > 1, error).otherwise(F.struct(*cols)).alias("_new"))
     stored = target.select(F.col(key).alias("_stored_key"), F.struct(*cols).alias("_old"))
     merged = stored.join(fresh, F.col("_stored_key") == F.col("_key"), "full_outer")
     return merged.select(F.coalesce("_new", "_old").alias("_row")).select("_row.*")

@@ -19,41 +19,45 @@ LATEST_CLASS_ONE = 25
 SERIOUS_CLASS = "Class I"
 
 
+def in_order(summary: DataFrame, name: str) -> DataFrame:
+    """A summary table in the order in which it is shown; a stored table keeps none."""
+    largest = F.col("recall_count").desc()
+    order = {
+        "recalls_by_year_class": [F.col("year").asc(), F.col("classification").asc_nulls_first()],
+        "recalls_by_hazard": [F.col("year").asc(), F.col("hazard_category").asc_nulls_first()],
+        "recalls_by_state": [largest, F.col("state").asc()],
+        "recalls_by_firm": [largest, F.col("recalling_firm").asc()],
+        "latest_class_one": [F.col("report_date").desc_nulls_last(), F.col("recall_number").asc()],
+    }
+    return summary.orderBy(*order[name]) if name in order else summary
+
+
 def recalls_by_year_class(silver: DataFrame) -> DataFrame:
-    return (
+    counts = (
         silver.where(F.col("report_date").isNotNull())
         .groupBy(F.year("report_date").alias("year"), "classification")
         .agg(F.count(F.lit(1)).alias("recall_count"))
-        .orderBy(F.col("year").asc(), F.col("classification").asc_nulls_first())
     )
+    return in_order(counts, "recalls_by_year_class")
 
 
 def recalls_by_hazard(silver: DataFrame) -> DataFrame:
-    return (
+    counts = (
         silver.where(F.col("report_date").isNotNull())
         .groupBy(F.year("report_date").alias("year"), "hazard_category")
         .agg(F.count(F.lit(1)).alias("recall_count"))
-        .orderBy(F.col("year").asc(), F.col("hazard_category").asc_nulls_first())
     )
+    return in_order(counts, "recalls_by_hazard")
 
 
 def recalls_by_state(silver: DataFrame) -> DataFrame:
-    return (
-        silver.where(F.col("state").isNotNull())
-        .groupBy("state")
-        .agg(F.count(F.lit(1)).alias("recall_count"))
-        .orderBy(F.col("recall_count").desc(), F.col("state").asc())
-    )
+    counts = silver.where(F.col("state").isNotNull()).groupBy("state").agg(F.count(F.lit(1)).alias("recall_count"))
+    return in_order(counts, "recalls_by_state")
 
 
 def recalls_by_firm(silver: DataFrame, top: int = TOP_FIRMS) -> DataFrame:
-    return (
-        silver.where(F.col("recalling_firm").isNotNull())
-        .groupBy("recalling_firm")
-        .agg(F.count(F.lit(1)).alias("recall_count"))
-        .orderBy(F.col("recall_count").desc(), F.col("recalling_firm").asc())
-        .limit(top)
-    )
+    firms = silver.where(F.col("recalling_firm").isNotNull()).groupBy("recalling_firm")
+    return in_order(firms.agg(F.count(F.lit(1)).alias("recall_count")), "recalls_by_firm").limit(top)
 
 
 def disclosure_lag(silver: DataFrame, as_of: dt.date, earliest: dt.date = EARLIEST_INITIATION) -> DataFrame:
@@ -73,8 +77,7 @@ def disclosure_lag(silver: DataFrame, as_of: dt.date, earliest: dt.date = EARLIE
 
 def latest_class_one(silver: DataFrame, top: int = LATEST_CLASS_ONE) -> DataFrame:
     return (
-        silver.where(F.col("classification") == SERIOUS_CLASS)
-        .orderBy(F.col("report_date").desc_nulls_last(), F.col("recall_number").asc())
+        in_order(silver.where(F.col("classification") == SERIOUS_CLASS), "latest_class_one")
         .limit(top)
         .select(
             "recall_number",

@@ -22,8 +22,11 @@ from recall_lake.plans import audits, firms, gold, loads, quality, reports, revi
 from recall_lake.schemas import RECORD_FIELDS
 from recall_lake.session import stored, work_dir
 from recall_lake.sources import bronze, tables
+from recall_lake.sources.lake import CURRENT_STATE, scratch_lake
 
 RUN_DAY = dt.date(2026, 10, 8)
+# The landing zone that the daily runs write to.
+LANDING = "s3://recall-landing"
 
 
 def _silver(spark: SparkSession, base: str) -> DataFrame:
@@ -80,34 +83,39 @@ def classify_hazard(spark: SparkSession, base: str) -> DataFrame:
 
 # -- dashboard tables --------------------------------------------------------
 
+def _stored_summary(spark: SparkSession, name: str, summary: DataFrame) -> DataFrame:
+    """Replace one named summary table and show it."""
+    return gold.in_order(scratch_lake(spark).replace(name, summary), name)
+
+
 def recalls_by_year_class(spark: SparkSession, base: str) -> DataFrame:
     """Dashboard: recalls per report year and classification."""
-    return gold.recalls_by_year_class(_silver(spark, base))
+    return _stored_summary(spark, "recalls_by_year_class", gold.recalls_by_year_class(_silver(spark, base)))
 
 
 def recalls_by_state(spark: SparkSession, base: str) -> DataFrame:
     """Dashboard: recalls per firm state, largest first."""
-    return gold.recalls_by_state(_silver(spark, base))
+    return _stored_summary(spark, "recalls_by_state", gold.recalls_by_state(_silver(spark, base)))
 
 
 def recalls_by_firm(spark: SparkSession, base: str) -> DataFrame:
     """Dashboard: the 20 firms with the most recalls."""
-    return gold.recalls_by_firm(_silver(spark, base))
+    return _stored_summary(spark, "recalls_by_firm", gold.recalls_by_firm(_silver(spark, base)))
 
 
 def recalls_by_hazard(spark: SparkSession, base: str) -> DataFrame:
     """Dashboard: recalls per report year and hazard category."""
-    return gold.recalls_by_hazard(_silver(spark, base))
+    return _stored_summary(spark, "recalls_by_hazard", gold.recalls_by_hazard(_silver(spark, base)))
 
 
 def disclosure_lag(spark: SparkSession, base: str) -> DataFrame:
     """Days from recall start to report for plausible start dates (2004 to the run day)."""
-    return _lags(spark, base)
+    return _stored_summary(spark, "disclosure_lag", _lags(spark, base))
 
 
 def latest_class_one(spark: SparkSession, base: str) -> DataFrame:
     """Dashboard: the 25 most recently reported Class I recalls."""
-    return gold.latest_class_one(_silver(spark, base))
+    return _stored_summary(spark, "latest_class_one", gold.latest_class_one(_silver(spark, base)))
 
 
 def gold_preview(spark: SparkSession, base: str) -> DataFrame:
@@ -444,17 +452,24 @@ def backfill_history(spark: SparkSession, base: str, root: str | None = None, fo
 
 def upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge the current state into the stored table and read the new table back."""
-    path = work_dir(spark, "current_state")
     merged = upsert_ops.upsert(tables.stored_current_state(spark, base), _silver(spark, base))
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    return scratch_lake(spark).replace(CURRENT_STATE, merged, key="recall_number")
 
 
 def gold_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Replace the six dashboard tables; one row per table with its stored row count."""
-    # The six summaries share one current state, checkpointed once to the shared folder.
-    current = _silver(spark, base).checkpoint(eager=True)
-    return loads.gold_refresh(spark, current, work_dir(spark, "gold"), RUN_DAY)
+    # The six summaries share one current state, stored once.
+    return loads.gold_refresh(scratch_lake(spark), stored(_silver(spark, base), "current_state"), RUN_DAY)
+
+
+def daily_run(spark: SparkSession, base: str) -> DataFrame:
+    """The whole daily cycle over the feed, the raw copies and the stored table; the new current state."""
+    lake = scratch_lake(spark)
+    lake.replace(CURRENT_STATE, tables.stored_current_state(spark, base), key="recall_number")
+    state, _ = loads.daily_run(
+        lake, tables.feed(spark, base), work_dir(spark, "bronze"), RUN_DAY, LANDING, tables.record_versions(spark, base)
+    )
+    return state
 
 
 # -- learned labels and topics -----------------------------------------------

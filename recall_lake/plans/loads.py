@@ -21,10 +21,11 @@ from recall_lake.operators import backfill, extract
 from recall_lake.operators.conform import conform_records
 from recall_lake.operators.latest import latest_per_key
 from recall_lake.operators.upsert import upsert
-from recall_lake.plans import gold, silver
-from recall_lake.schemas import RECORD_FIELDS, SILVER_SCHEMA
+from recall_lake.plans import gold, quality, silver
+from recall_lake.schemas import KEY, RECORD_FIELDS, SILVER_SCHEMA
 from recall_lake.session import stored
 from recall_lake.sources import bronze
+from recall_lake.sources.lake import CURRENT_STATE, LOAD_REPORT, Lake
 
 
 def relative_key(source_key) -> F.Column:
@@ -147,17 +148,14 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
 
 
-def silver_create(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+def silver_create(lake: Lake, batch: DataFrame) -> DataFrame:
     """Create the current-state table from ``batch`` or merge ``batch`` into it; read it back."""
-    if table_exists(spark, path):
-        replace_table(upsert(spark.read.parquet(path), batch), path)
-    else:
-        batch.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    merged = upsert(lake.read(CURRENT_STATE), batch) if lake.exists(CURRENT_STATE) else batch
+    return lake.replace(CURRENT_STATE, merged, key=KEY)
 
 
-def gold_refresh(spark: SparkSession, current: DataFrame, folder: str, as_of: dt.date) -> DataFrame:
-    """Replace the six summary tables under ``folder``; one row per table with its stored row count.
+def gold_refresh(lake: Lake, current: DataFrame, as_of: dt.date) -> DataFrame:
+    """Replace the six summary tables; one row per table with its stored row count.
 
     ``current`` should be a stored or checkpointed table: all six summaries
     read it.  The six writes are independent jobs and are submitted together,
@@ -166,39 +164,79 @@ def gold_refresh(spark: SparkSession, current: DataFrame, folder: str, as_of: dt
 
     def write(item):
         name, table = item
-        table.write.mode("overwrite").parquet(f"{folder}/{name}")
         # Row counts of a Parquet table come from its file footers.
-        return name, spark.read.parquet(f"{folder}/{name}").count()
+        return name, lake.replace(name, table).count()
 
     tables = list(gold.gold_tables(current, as_of).items())
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         counts = list(pool.map(write, tables))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return lake.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def silver_refresh(
-    spark: SparkSession, bronze_root: str, table_path: str, gold_folder: str, as_of: dt.date
-) -> tuple[DataFrame, dict]:
-    """The whole load: read every batch, build the current state, merge it, rebuild summaries.
+class FailedChecks(RuntimeError):
+    """A load left the current state in a condition that it must not have."""
+
+
+def load_copies(lake: Lake, copies: DataFrame, as_of: dt.date, must_pass: bool = False) -> tuple[DataFrame, dict]:
+    """The whole load of the given record copies: build, merge, summarise, check.
 
-    Returns the stored table and the load counts (copies read, distinct
-    recalls, table rows).  Counting happens inside the merge's own pass.
+    Returns the current-state table and the load's report, which is also stored
+    as the table ``load_report``: copies read, distinct recalls, table rows and
+    the results of the quality checks.  ``passed`` is false when a recall number
+    occurs twice; with ``must_pass`` that raises ``FailedChecks``, after the
+    report is stored.  Counting happens inside the merge's own pass.
     """
-    copies_seen = Observation("copies")
-    copies = bronze.scan(spark, bronze_root).observe(copies_seen, F.count(F.lit(1)).alias("copies"))
-    built_seen = Observation("recalls")
-    built = silver.silver_build(copies).observe(built_seen, F.count(F.lit(1)).alias("recalls"))
-    table = silver_create(spark, built, table_path)
-    rows = table.count()
-    gold_refresh(spark, table, gold_folder, as_of)
-    report = {
-        "copies_read": copies_seen.get.get("copies"),
-        "distinct_recalls": built_seen.get.get("recalls"),
-        "table_rows": rows,
-    }
+    copies_seen, recalls_seen = Observation("copies"), Observation("recalls")
+    count = F.count(F.lit(1)).alias("n")
+    built = silver.silver_build(copies.observe(copies_seen, count)).observe(recalls_seen, count)
+    table = silver_create(lake, built)
+    gold_refresh(lake, table, as_of)
+    checks = quality.quality_report(table, as_of).select(
+        F.lit(copies_seen.get["n"]).alias("copies_read"),
+        F.lit(recalls_seen.get["n"]).alias("distinct_recalls"),
+        F.col("total_rows").alias("table_rows"),
+        "*",
+    )
+    report = lake.replace(LOAD_REPORT, checks.drop("total_rows")).first().asDict()
+    if must_pass and not report["passed"]:
+        raise FailedChecks(f"{report['duplicate_keys']} recall numbers occur more than once in {CURRENT_STATE}")
     return table, report
 
 
+def silver_refresh(lake: Lake, bronze_root: str, as_of: dt.date, must_pass: bool = False) -> tuple[DataFrame, dict]:
+    """Load every batch under a bronze root; see ``load_copies``."""
+    return load_copies(lake, bronze.scan(lake.spark, bronze_root), as_of, must_pass)
+
+
+def daily_run(
+    lake: Lake,
+    feed: DataFrame,
+    bronze_root: str,
+    as_of: dt.date,
+    landing: str | None = None,
+    earlier: DataFrame | None = None,
+    lookback_days: int = extract.LOOKBACK_DAYS,
+    must_pass: bool = False,
+) -> tuple[DataFrame, dict]:
+    """One daily cycle: land the trailing window of the feed, then load all of bronze.
+
+    ``landing`` is the name under which object keys file this bronze root, if
+    not its own path.  ``earlier`` adds record copies that are kept elsewhere.
+    Records land in the order of their fields, so of several records of one
+    recall the greatest counts.  An empty window lands nothing, and the load
+    still runs.  A second run on the same day replaces the batch by itself.
+    """
+    start, end = extract.lookback_window(as_of, lookback_days)
+    window = extract.window_extract(feed, start, end).orderBy(*RECORD_FIELDS)
+    land_records(window, bronze_root, as_of, extract.daily_label(start, end))
+    copies = bronze.scan(lake.spark, bronze_root)
+    if landing is not None:
+        copies = copies.withColumn("source_key", F.concat(F.lit(f"{landing.rstrip('/')}/"), relative_key("source_key")))
+    if earlier is not None:
+        copies = copies.unionByName(earlier.select(copies.columns))
+    return load_copies(lake, copies, as_of, must_pass)
+
+
 def incremental_refresh(spark: SparkSession, bronze_root: str, state_path: str, loaded_path: str) -> DataFrame:
     """Fold only the bronze objects not loaded before into the current state.
 

@@ -5,7 +5,8 @@ registered as views under their table names.  Shared definitions (the batch
 copies, the newest copy per recall and the typed current state) live in
 ``sql/current_state.sql`` and are spliced in where a file says
 ``-- include: current_state`` (``-- include: current_state, recursive`` when
-the query also defines a recursive CTE).  Tests compare the Spark jobs with these.
+the query also defines a recursive CTE, ``... of everything`` when it reads copies
+from a CTE of that name).  Tests compare the Spark jobs with these.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 INCLUDE = "-- include: current_state"
 INCLUDE_AS_OF = "-- include: snapshot_state"
+INCLUDE_EVERYTHING = "-- include: current_state of everything"
 INCLUDE_RECURSIVE = "-- include: current_state, recursive"
 SNAPSHOT_CUTOFF = "2025-12-31"
 _CTE_NAMES = ("batch", "copies", "latest", "silver", "lags")
@@ -47,7 +49,8 @@ def reference_sql(name: str) -> str:
 def expand(text: str) -> str:
     """Splice the shared definitions into one reference query."""
     recursive = "WITH RECURSIVE" + _shared().removeprefix("WITH")
-    return text.replace(INCLUDE_RECURSIVE, recursive).replace(INCLUDE_AS_OF, _snapshot()).replace(INCLUDE, _shared())
+    everything = _shared().removeprefix("WITH").replace("FROM recall_versions", "FROM everything")
+    return text.replace(INCLUDE_EVERYTHING, everything).replace(INCLUDE_RECURSIVE, recursive).replace(INCLUDE_AS_OF, _snapshot()).replace(INCLUDE, _shared())
 
 
 def oracle_queries() -> dict[str, str]:
