@@ -1,10 +1,7 @@
 """Jobs that land batches and maintain the stored tables.
 
-Everything here writes: raw batches into a bronze root, the current-state
-table at a path, and the six summary tables under a folder.  A stored table
-is replaced by first checkpointing the new contents (which cuts their lineage
-to the old files) and then overwriting the path; a plain overwrite is not
-atomic, so readers may briefly see a partly written table.
+Everything here writes: raw batches into a bronze root, and the current state,
+its summaries and the load report into the named tables of a lake.
 """
 
 from __future__ import annotations
@@ -14,7 +11,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from recall_lake.functions import keys
 from recall_lake.operators import backfill, extract
@@ -28,6 +24,10 @@ from recall_lake.sources import bronze
 from recall_lake.sources.lake import CURRENT_STATE, LOAD_REPORT, Lake
 
 
+NEWEST_COPIES = "newest_copies"
+LOADED_WRITES = "loaded_writes"
+
+
 def relative_key(source_key) -> F.Column:
     """The part of an object key from ``bronze/food/`` on."""
     return F.regexp_extract(F.col(source_key), r"(bronze/food/.*)$", 1)
@@ -133,21 +133,6 @@ def backfill_years(
     return written.where(F.col("year").isin(years))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
-
-
-def replace_table(df: DataFrame, path: str) -> None:
-    """Overwrite the Parquet table at ``path`` with ``df``, even when ``df`` reads it."""
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-
-
 def silver_create(lake: Lake, batch: DataFrame) -> DataFrame:
     """Create the current-state table from ``batch`` or merge ``batch`` into it; read it back."""
     merged = upsert(lake.read(CURRENT_STATE), batch) if lake.exists(CURRENT_STATE) else batch
@@ -237,32 +222,39 @@ def daily_run(
     return load_copies(lake, copies, as_of, must_pass)
 
 
-def incremental_refresh(spark: SparkSession, bronze_root: str, state_path: str, loaded_path: str) -> DataFrame:
-    """Fold only the bronze objects not loaded before into the current state.
+def incremental_refresh(lake: Lake, bronze_root: str) -> DataFrame:
+    """Fold only the batches written since the last run into the current state.
 
-    ``state_path`` keeps the newest copy of every recall with its object key
-    and position, so a newer copy can be told from an older one; ``loaded_path``
-    lists the objects already folded in.  Each run reads just the new objects
-    (bounded by what arrived since the last run) and keeps, per recall, the
-    greater of the stored and the new copy.  That merge is idempotent and does
-    not depend on arrival order, so a run that stops after replacing the state
-    but before recording its objects only re-reads them next time.  Returns the
+    The table ``newest_copies`` keeps the newest copy of every recall with its
+    object key and position, and ``loaded_writes`` the writes already folded in.
+    Each run opens only new files and keeps, per recall, the greater of the
+    stored and the new copy.  When a batch was written again, the copies of its
+    old content are dropped, and the recalls they stood for are looked up in all
+    of bronze.  Both steps give the same result when repeated, so a run that
+    stops between the two tables only reads its batches again.  Returns the
     typed, labelled current state.
     """
-    listing = bronze.list_objects(spark, bronze_root).where(keys.is_batch_key("path"))
-    if table_exists(spark, loaded_path):
-        listing = listing.join(spark.read.parquet(loaded_path).select("path"), "path", "left_anti")
-    new = listing.select("path", "byte_length").collect()
-    empty = [r["path"] for r in new if r["byte_length"] == 0]
-    if empty:
-        raise ValueError(f"zero-byte bronze batch: {empty[0]}")
-    has_state = table_exists(spark, state_path)
-    if new:
-        copies = bronze.explode_envelopes(bronze.read_envelope_files(spark, [r["path"] for r in new]))
-        fresh = latest_per_key(conform_records(copies))
-        merged = latest_per_key(spark.read.parquet(state_path).unionByName(fresh)) if has_state else fresh
-        replace_table(merged, state_path)
-        spark.createDataFrame([(r["path"],) for r in new], "path string").write.mode("append").parquet(loaded_path)
-    elif not has_state:
+    spark = lake.spark
+    writes = stored(bronze.batch_writes(spark, bronze_root).where("is_newest").drop("is_newest"), "bronze_writes")
+    loaded = lake.read(LOADED_WRITES) if lake.exists(LOADED_WRITES) else writes.limit(0)
+    new = writes.join(loaded, ["source_key", "write"], "left_anti")
+    if not new.isEmpty():
+        fresh = _newest(bronze.read_writes(spark, bronze_root, new))
+        if lake.exists(NEWEST_COPIES):
+            known = lake.read(NEWEST_COPIES)
+            rewritten = new.join(loaded, "source_key", "left_semi").select("source_key")
+            lost = known.join(rewritten, "source_key", "left_semi").select(KEY)
+            if not lost.isEmpty():
+                elsewhere = bronze.scan(spark, bronze_root).join(lost, KEY, "left_semi")
+                fresh = fresh.unionByName(latest_per_key(conform_records(elsewhere)))
+                known = known.join(rewritten, "source_key", "left_anti")
+            fresh = latest_per_key(known.unionByName(fresh))
+        lake.replace(NEWEST_COPIES, fresh, key=KEY)
+        lake.replace(LOADED_WRITES, writes)
+    if not lake.exists(NEWEST_COPIES):
         return spark.createDataFrame([], SILVER_SCHEMA)
-    return silver.type_and_label(spark.read.parquet(state_path))
+    return silver.type_and_label(lake.read(NEWEST_COPIES))
+
+
+def _newest(envelopes: DataFrame) -> DataFrame:
+    return latest_per_key(conform_records(bronze.explode_envelopes(envelopes)))

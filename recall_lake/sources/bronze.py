@@ -48,24 +48,20 @@ def _normal_path(uri: F.Column) -> F.Column:
     return F.regexp_replace(F.url_decode(uri), "^file:///", "file:/")
 
 
-def _empty_files(spark: SparkSession, reader: DataFrame, suffix: str = "") -> DataFrame | None:
+def _empty_files(spark: SparkSession, reader: DataFrame) -> DataFrame | None:
     """Zero-byte files of a metadata reader, or None when there are none.
 
-    The metadata reader skips empty files, while its file index (already on
-    the driver for planning) lists them.  One metadata-only count tells
-    whether any exist; only then are the two path sets compared.
+    The metadata reader skips empty files, while Spark's own file index counts
+    them.  Only if the two numbers differ are the paths compared.
     """
-    listed = [p for p in reader.inputFiles() if p.endswith(suffix)]
-    if reader.select("path").count() == len(listed):
+    if reader.select("path").count() == len(reader._jdf.inputFiles()):
         return None
-    every = spark.createDataFrame([(p,) for p in listed], "uri string").select(_normal_path(F.col("uri")).alias("path"))
+    every = spark.createDataFrame([(p,) for p in reader.inputFiles()], "uri string").select(_normal_path(F.col("uri")).alias("path"))
     return every.join(reader.select("path"), "path", "left_anti")
 
 
-def _metadata_reader(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame | None:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+def _metadata_reader(spark: SparkSession, root: str, glob: str) -> DataFrame | None:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     try:
         return reader.load(f"{_root(root)}/bronze/food")
     except AnalysisException as exc:
@@ -74,13 +70,13 @@ def _metadata_reader(spark: SparkSession, root: str, glob: str | None = None) ->
         raise
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
+def list_objects(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """Every object under ``<root>/bronze/food`` with its size and write time.
 
     Only file metadata is read, never contents; zero-byte objects are listed
     with length 0.  A root that does not exist yet lists as empty.
     """
-    reader = _metadata_reader(spark, root)
+    reader = _metadata_reader(spark, root, glob)
     if reader is None:
         schema = "path string, byte_length bigint, written_at timestamp"
         return spark.createDataFrame([], schema).withColumn("source_key", F.col("path"))
@@ -130,50 +126,90 @@ def logical_key(path) -> F.Column:
     return F.when(p.rlike(_SPARK_LAYOUT), spark_key).otherwise(p)
 
 
-def zero_byte_batches(spark: SparkSession, root: str, limit: int = 5) -> list[str]:
-    """Paths of ``.json`` batches that are zero bytes long (at most ``limit``)."""
-    reader = _metadata_reader(spark, root, "*.json")
-    empty = None if reader is None else _empty_files(spark, reader, ".json")
-    return [] if empty is None else [r["path"] for r in empty.limit(limit).collect()]
+def write_id(path: F.Column, written_at: F.Column) -> F.Column:
+    """Which write made a file: the Spark job that its name carries, or else its write time.
+
+    Together with the logical key this tells a batch from a later one that
+    replaced it, in whichever layout each was written.
+    """
+    job = F.regexp_extract(path, r"/part-[0-9]+-([0-9a-f-]{36})[^/]*$", 1)
+    return F.when(job != "", job).otherwise(written_at.cast("string"))
+
+
+def batch_writes(spark: SparkSession, root: str) -> DataFrame:
+    """Every write of every batch: ``source_key, write, written_at, is_newest``.
+
+    A batch that was written again in the other layout is found twice; only its
+    newest write counts.  A zero-byte batch is an error, because the JSON reader
+    would silently yield nothing for it.
+    """
+    files = list_objects(spark, root, "*.json")
+    empty = F.raise_error(F.concat(F.lit("zero-byte bronze batch: "), F.col("path")))
+    checked = F.when(F.col("byte_length") == 0, empty).otherwise(F.col("source_key"))
+    writes = files.groupBy(
+        checked.alias("source_key"), write_id(F.col("path"), F.col("written_at")).alias("write")
+    ).agg(F.max("written_at").alias("written_at"))
+    newest = Window.partitionBy("source_key").orderBy(F.col("written_at").desc(), F.col("write").desc())
+    return writes.withColumn("is_newest", F.row_number().over(newest) == 1)
+
+
+# Keys of this many writes (some 20 MB) fit into every task.
+BROADCAST_WRITES = 100_000
+
+
+def _of_writes(envelopes: DataFrame, writes: DataFrame, count: int, how: str) -> DataFrame:
+    writes = writes.select("source_key", "write")
+    return envelopes.join(F.broadcast(writes) if count <= BROADCAST_WRITES else writes, ["source_key", "write"], how)
 
 
 def read_envelopes(spark: SparkSession, root: str, multi_line: bool = False) -> DataFrame:
-    """One row per envelope (shard) of every ``.json`` object under the root.
+    """One row per envelope (shard) of every batch under the root, in its newest write.
 
-    Read with a fixed schema and FAILFAST, so malformed JSON fails the job.
-    Zero-byte batches fail too: the JSON reader would silently yield nothing
-    for them, so they are looked for first.  A root that does not exist yet
-    reads as empty.
+    Read with a fixed schema and FAILFAST, so malformed JSON fails the job, and
+    so does a zero-byte batch.  A root that does not exist yet reads as empty.
     """
-    bad = zero_byte_batches(spark, root)
-    if bad:
-        raise ValueError(f"zero-byte bronze batch: {bad[0]}")
-    columns = ("source_key", "written_at", "meta", "results")
+    replaced = batch_writes(spark, root).where(~F.col("is_newest"))
+    envelopes, count = _read_json(spark, root, multi_line), replaced.count()
+    if count:
+        envelopes = _of_writes(envelopes, replaced, count, "left_anti")
+    return envelopes.drop("write")
+
+
+def read_writes(spark: SparkSession, root: str, writes: DataFrame, multi_line: bool = False) -> DataFrame:
+    """Envelopes of some of the root's ``batch_writes``; older files are not opened."""
+    facts = writes.agg(F.count(F.lit(1)).alias("count"), F.date_format(F.min("written_at") - F.expr("INTERVAL 2 SECONDS"), "yyyy-MM-dd'T'HH:mm:ss").alias("since")).first()
+    envelopes = _read_json(spark, root, multi_line, facts.since)
+    return _of_writes(envelopes, writes, facts["count"], "left_semi").drop("write")
+
+
+def _read_json(spark: SparkSession, root: str, multi_line: bool, since: str | None = None) -> DataFrame:
+    reader = (
+        spark.read.schema(ENVELOPE_SCHEMA)
+        .option("mode", "FAILFAST")
+        .option("multiLine", "true" if multi_line else "false")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+    )
+    if since:
+        reader = reader.option("modifiedAfter", since).option("timeZone", spark.conf.get("spark.sql.session.timeZone"))
     try:
-        raw = (
-            spark.read.schema(ENVELOPE_SCHEMA)
-            .option("mode", "FAILFAST")
-            .option("multiLine", "true" if multi_line else "false")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.json")
-            .json(f"{_root(root)}/bronze/food")
-        )
+        raw = reader.json(f"{_root(root)}/bronze/food")
     except AnalysisException as exc:
         if not _missing_root(exc):
             raise
-        empty = spark.createDataFrame([], ENVELOPE_SCHEMA)
-        return empty.select(
-            F.lit(None).cast("string").alias("source_key"),
-            F.lit(None).cast("timestamp").alias("written_at"),
-            "meta",
-            "results",
-        )
-    return raw.select(
-        logical_key(file_path()).alias(columns[0]),
-        F.col("_metadata.file_modification_time").alias(columns[1]),
-        "meta",
-        "results",
-    )
+        schema = f"source_key string, written_at timestamp, write string, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in ENVELOPE_SCHEMA)}"
+        return spark.createDataFrame([], schema)
+    return raw.select(*source_columns(), "meta", "results")
+
+
+def source_columns() -> list[F.Column]:
+    """Logical key, write time and write of the file that a row was read from."""
+    written_at = F.col("_metadata.file_modification_time")
+    return [
+        logical_key(file_path()).alias("source_key"),
+        written_at.alias("written_at"),
+        write_id(file_path(), written_at).alias("write"),
+    ]
 
 
 def batch_folder(root: str, ingest_day: dt.date, label: str | None = None) -> str:

@@ -15,7 +15,7 @@ store, never from the table it replaces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recall_lake.functions import keys
@@ -24,7 +24,7 @@ from recall_lake.plans import gold
 from recall_lake.plans.quality import batch_audit_rows
 from recall_lake.plans.silver import type_and_label
 from recall_lake.schemas import ENVELOPE_SCHEMA, KEY, VALUE_FIELDS
-from recall_lake.sources.bronze import explode_envelopes, file_path, logical_key
+from recall_lake.sources.bronze import explode_envelopes, source_columns
 
 # Objects are never too old to be read: restored batches keep their old write times.
 MAX_FILE_AGE = "36500d"
@@ -44,12 +44,7 @@ def bronze_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.json(f"{root.rstrip('/')}/bronze/food")
-    return raw.select(
-        logical_key(file_path()).alias("source_key"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        "meta",
-        "results",
-    )
+    return raw.select(*source_columns(), "meta", "results")
 
 
 def resolved_versions(envelopes: DataFrame) -> DataFrame:
@@ -146,7 +141,7 @@ def start_batch_audit(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        per_object = batch.groupBy("source_key").agg(
+        per_object = batch.groupBy("source_key", "write").agg(
             F.max("written_at").alias("written_at"),
             F.sum(F.when(F.col("results").isNotNull(), F.size("results")).otherwise(0)).alias("records"),
             F.max("meta.results.total").alias("declared_total"),
@@ -169,10 +164,12 @@ def start_batch_audit(
 
 
 def read_audit(spark: SparkSession, table_path: str) -> DataFrame:
-    """One audit row per batch object, folding the rows of its files."""
-    parts = spark.read.parquet(table_path).groupBy("source_key").agg(
+    """One audit row per batch object: the files of its newest write together."""
+    writes = spark.read.parquet(table_path).groupBy("source_key", "write").agg(
         F.max("written_at").alias("written_at"),
         F.sum("records").alias("records"),
         F.max("declared_total").alias("declared_total"),
     )
-    return batch_audit_rows(parts)
+    newest = Window.partitionBy("source_key").orderBy(F.col("written_at").desc(), F.col("write").desc())
+    writes = writes.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", "write")
+    return batch_audit_rows(writes)

@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
-from recall_lake.plans import gold, silver
+from recall_lake.plans import gold, loads, silver
 from recall_lake.sources import bronze
+from recall_lake.sources.lake import scratch_lake
 from recall_lake.streaming import ingest
 
-from .test_bronze import land
+from .test_bronze import envelope, land, record_rows, write_raw
 
 
 def batches():
@@ -74,13 +76,43 @@ def test_one_stream_publishes_state_and_counts(spark, scratch):
 
 
 def test_incremental_refresh_matches_rebuild(spark, scratch):
-    from recall_lake.plans import loads
-
-    root, state, loaded = (os.path.join(scratch, n) for n in ("lake", "state", "loaded"))
+    root, lake = os.path.join(scratch, "lake"), scratch_lake(spark)
     for batch in batches():  # arrivals out of key order, one run each
         land(spark, root, [batch])
-        current = loads.incremental_refresh(spark, root, state, loaded)
-    again = loads.incremental_refresh(spark, root, state, loaded)  # nothing new: same table
+        current = loads.incremental_refresh(lake, root)
+    again = loads.incremental_refresh(lake, root)  # nothing new: same table
     expected = sorted(map(tuple, silver.silver_build(bronze.scan(spark, root)).collect()))
     assert sorted(map(tuple, current.collect())) == expected == sorted(map(tuple, again.collect()))
-    assert spark.read.parquet(loaded).count() == 3
+    assert lake.read(loads.LOADED_WRITES).count() == 3
+
+
+def test_rewritten_batches_in_either_layout_equal_a_rebuild(spark, scratch):
+    """Made-up batches; the second and third writes replace content of the first, under one key."""
+    day = dt.date(2026, 9, 5)
+    lake, audit, checkpoint = scratch_lake(spark), os.path.join(scratch, "audit"), tempfile.mkdtemp(prefix="ckpt-", dir=scratch)
+    plain = lambda label, *records: write_raw(
+        scratch, f"2026/09/05/recalls_{label}.json", envelope([{"recall_number": n, "status": s} for n, s in records])
+    )
+    spark_layout = lambda label, *records: bronze.write_envelopes(
+        bronze.build_envelopes(record_rows(spark, [(day, label, [(k, *record) for k, record in enumerate(records)])]).drop("landing")), scratch
+    )
+    steps = [
+        lambda: (plain("0900", ("A", "old"), ("B", "old")), plain("0800", ("B", "older"), ("C", "1"))),
+        lambda: spark_layout("0900", ("A", "new"), ("C", "2")),  # replaces a plain object; B is older again
+        lambda: spark_layout("0900", ("D", "3"), ("A", "newest"), ("C", "4")),
+    ]
+    seen = []
+    for step in steps:
+        step()
+        ingest.start_batch_audit(spark, scratch, audit, checkpoint).awaitTermination()
+        current = loads.incremental_refresh(lake, scratch)
+        seen.append(sorted((r.recall_number, r.status) for r in current.collect()))
+        assert seen[-1] == rebuild(spark, scratch)
+        time.sleep(0.05)
+    assert seen == [
+        [("A", "old"), ("B", "old"), ("C", "1")],
+        [("A", "new"), ("B", "older"), ("C", "2")],
+        [("A", "newest"), ("B", "older"), ("C", "4"), ("D", "3")],
+    ]
+    audited = {r.source_key[-9:-5]: (r.records, r.is_complete) for r in ingest.read_audit(spark, audit).collect()}
+    assert audited == {"0800": (2, True), "0900": (3, True)}
