@@ -36,6 +36,11 @@ def daily_label(start: dt.date, end: dt.date) -> str:
     return f"daily_{start:%Y%m%d}_{end:%Y%m%d}"
 
 
+def clock_label(now: dt.datetime) -> str:
+    """The label of a batch that was given none: hour and minute of its landing, in UTC."""
+    return f"{now:%H%M}"
+
+
 def labelled_extract(feed: DataFrame, start: dt.date, end: dt.date, columns=EXTRACT_COLUMNS) -> DataFrame:
     rows = window_extract(feed, start, end)
     return rows.select(F.lit(daily_label(start, end)).alias("batch_label"), *columns)

@@ -25,6 +25,7 @@ from recall_lake.sources import bronze, tables
 from recall_lake.sources.lake import CURRENT_STATE, scratch_lake
 
 RUN_DAY = dt.date(2026, 10, 8)
+CATCH_UP_TIME = dt.datetime(2026, 10, 9, 14, 5)
 # The landing zone that the daily runs write to.
 LANDING = "s3://recall-landing"
 
@@ -472,6 +473,13 @@ def daily_run(spark: SparkSession, base: str) -> DataFrame:
     return state
 
 
+def feed_catch_up(spark: SparkSession, base: str) -> DataFrame:
+    """Land the source's records that the lake lacks or holds in an outdated revision; the landed batch."""
+    return loads.feed_catch_up(
+        tables.feed(spark, base), work_dir(spark, "catch_up"), CATCH_UP_TIME, landing=LANDING, earlier=tables.record_versions(spark, base)
+    )
+
+
 # -- learned labels and topics -----------------------------------------------
 
 def _classifier(spark: SparkSession, base: str):

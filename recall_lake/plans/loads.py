@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recall_lake.functions import keys
-from recall_lake.operators import backfill, extract
+from recall_lake.operators import backfill, extract, outdated
 from recall_lake.operators.conform import conform_records
 from recall_lake.operators.latest import latest_per_key
 from recall_lake.operators.upsert import upsert
@@ -214,12 +214,46 @@ def daily_run(
     start, end = extract.lookback_window(as_of, lookback_days)
     window = extract.window_extract(feed, start, end).orderBy(*RECORD_FIELDS)
     land_records(window, bronze_root, as_of, extract.daily_label(start, end))
-    copies = bronze.scan(lake.spark, bronze_root)
+    return load_copies(lake, bronze_copies(lake.spark, bronze_root, landing, earlier), as_of, must_pass)
+
+
+def bronze_copies(
+    spark: SparkSession, bronze_root: str, landing: str | None = None, earlier: DataFrame | None = None
+) -> DataFrame:
+    """All record copies under a bronze root, filed under the name ``landing``, and those kept elsewhere."""
+    copies = bronze.scan(spark, bronze_root)
     if landing is not None:
-        copies = copies.withColumn("source_key", F.concat(F.lit(f"{landing.rstrip('/')}/"), relative_key("source_key")))
-    if earlier is not None:
-        copies = copies.unionByName(earlier.select(copies.columns))
-    return load_copies(lake, copies, as_of, must_pass)
+        copies = copies.withColumn("source_key", _filed_under(landing))
+    return copies if earlier is None else copies.unionByName(earlier.select(copies.columns))
+
+
+def _filed_under(landing: str) -> F.Column:
+    return F.concat(F.lit(f"{landing.rstrip('/')}/"), relative_key("source_key"))
+
+
+def feed_catch_up(
+    feed: DataFrame,
+    bronze_root: str,
+    now: dt.datetime,
+    label: str | None = None,
+    landing: str | None = None,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """Land every feed record that the lake lacks or holds in another revision; the landed batch.
+
+    This finds changes to recalls that are too old for the daily window.
+    ``landing`` and ``earlier`` are as for ``daily_run``; without a label the
+    batch is named by the clock.  Nothing is written when nothing differs.
+    """
+    spark = feed.sparkSession
+    copies = bronze_copies(spark, bronze_root, landing, earlier)
+    records = outdated.records_to_land(feed, silver.batch_copies(copies))
+    label = label or extract.clock_label(now)
+    landed = _nothing_landed(spark)
+    if land_records(records, bronze_root, now.date(), label):
+        landed = read_landed(spark, bronze_root, now.date(), label)
+    key = F.col("source_key") if landing is None else _filed_under(landing)
+    return landed.select(key.alias("object_key"), *RECORD_FIELDS)
 
 
 def incremental_refresh(lake: Lake, bronze_root: str) -> DataFrame:

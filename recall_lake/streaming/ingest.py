@@ -120,6 +120,12 @@ def start_hazard_counts(
     return _start(resolved, publish, checkpoint, available_now, None)
 
 
+def append_once(rows: DataFrame, batch_id: int, table_path: str) -> None:
+    """Add the rows of one trigger to a table, in a partition that a replay of the trigger replaces."""
+    writer = rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_path)
+
+
 def start_batch_audit(
     spark: SparkSession,
     bronze_root: str,
@@ -146,13 +152,7 @@ def start_batch_audit(
             F.sum(F.when(F.col("results").isNotNull(), F.size("results")).otherwise(0)).alias("records"),
             F.max("meta.results.total").alias("declared_total"),
         )
-        audit = batch_audit_rows(per_object).withColumn("batch_id", F.lit(batch_id))
-        (
-            audit.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(table_path)
-        )
+        append_once(batch_audit_rows(per_object), batch_id, table_path)
 
     writer = (
         envelopes.writeStream.outputMode("append")

@@ -1,10 +1,12 @@
 """Landing jobs: rows match the feed, positions are dense, reruns replace the same batch."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from recall_lake.operators import outdated
 from recall_lake.plans import jobs, loads
 from recall_lake.schemas import RECORD_FIELDS
 
@@ -74,3 +76,26 @@ def test_a_shuffled_feed_lands_whole_and_an_empty_window_returns_nothing(spark,
     assert landed.select("recall_number").distinct().count() == 30_000
     nothing = feed.where("report_date = '20200101'")
     assert loads.daily_ingest(spark, nothing, scratch, jobs.RUN_DAY).count() == 0
+
+
+def made_up_feed(spark, rows):
+    """Feed records made up for the test: number, status and firm."""
+    full = [{**dict.fromkeys(RECORD_FIELDS), "recall_number": n, "status": s, "recalling_firm": f} for n, s, f in rows]
+    return spark.createDataFrame([tuple(r[f] for f in RECORD_FIELDS) for r in full], ", ".join(f"{f} string" for f in RECORD_FIELDS))
+
+
+@pytest.mark.parametrize("broadcast_keys", [100_000, 0])
+def test_catch_up_lands_what_differs_once(spark, scratch, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(outdated, "BROADCAST_KEYS", broadcast_keys)
+    held = made_up_feed(spark, [("F-1", "Ongoing", ""), ("F-2", "Ongoing", "x"), ("F-3", "b", None), ("F-5", "lake only", None)]).select(
+        F.lit("s3://a/bronze/food/2026/01/01/recalls_0900.json").alias("source_key"), F.monotonically_increasing_id().alias("source_pos"), "*"
+    )
+    feed = made_up_feed(spark, [
+        ("F-1", "Ongoing", None), ("F-2", "Ongoing", "x"), ("F-3", "a", "z"), ("F-3", "b", None), ("F-4", "new", "y"), ("N/A", "new", "y"),
+    ])
+    now = dt.datetime(2026, 10, 9, 14, 5)
+    landed = loads.feed_catch_up(feed, scratch, now, landing="s3://z", earlier=held).collect()
+    assert sorted((r.recall_number, r.status, r.recalling_firm) for r in landed) == [("F-1", "Ongoing", None), ("F-4", "new", "y")]
+    assert {r.object_key for r in landed} == {"s3://z/bronze/food/2026/10/09/recalls_1405.json"}
+    later = now + dt.timedelta(minutes=1)
+    assert loads.feed_catch_up(feed, scratch, later, landing="s3://z", earlier=held).count() == 0
