@@ -104,6 +104,25 @@ def gold_tables(silver: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
     }
 
 
+# The summaries that are plain counts, so that changes can be added to them.
+COUNTS = {
+    "recalls_by_year_class": recalls_by_year_class,
+    "recalls_by_state": recalls_by_state,
+    "recalls_by_hazard": recalls_by_hazard,
+}
+
+
+def changed_counts(name: str, counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """A summary of ``COUNTS`` after some recalls changed, given only those recalls' old and new rows.
+
+    A recall takes one from its old group and gives one to its new group.
+    """
+    gone = COUNTS[name](before).withColumn("recall_count", -F.col("recall_count"))
+    parts = counts.unionByName(gone).unionByName(COUNTS[name](after))
+    groups = [column for column in counts.columns if column != "recall_count"]
+    return parts.groupBy(*groups).agg(F.sum("recall_count").alias("recall_count")).where("recall_count > 0")
+
+
 PREVIEW_ROWS = 10
 
 

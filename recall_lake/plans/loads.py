@@ -19,11 +19,13 @@ from recall_lake.operators.latest import latest_per_key
 from recall_lake.operators.upsert import upsert
 from recall_lake.plans import gold, quality, silver
 from recall_lake.schemas import KEY, RECORD_FIELDS, SILVER_SCHEMA
-from recall_lake.session import stored
+from recall_lake.session import stored, work_dir
 from recall_lake.sources import bronze
 from recall_lake.sources.lake import CURRENT_STATE, LOAD_REPORT, Lake
 
 
+# Batches that are written side by side.
+BATCHES_AT_ONCE = 4
 NEWEST_COPIES = "newest_copies"
 LOADED_WRITES = "loaded_writes"
 
@@ -33,34 +35,39 @@ def relative_key(source_key) -> F.Column:
     return F.regexp_extract(F.col(source_key), r"(bronze/food/.*)$", 1)
 
 
-def land_records(
-    records: DataFrame,
-    root: str,
-    ingest_day: dt.date,
-    label: F.Column | str,
-    order_hint: F.Column | None = None,
-) -> bool:
-    """Land feed rows as batches under ``root``: one envelope per label on ``ingest_day``.
+def _numbered(records: DataFrame, ingest_day: dt.date, label: F.Column) -> DataFrame:
+    """Feed rows with their place in a batch, stored, because a shuffled feed read again could number them differently.
 
     Rows carry no array position, so the landing order is the order in which
-    tasks read them (``order_hint`` overrides it); positions are dense ranks
-    of that order, counted block by block.  The numbered rows are stored
-    first: read again, a shuffled feed could number them differently.  Returns
-    whether there were any rows; without any, nothing is written.
+    tasks read them; positions become dense ranks of it, block by block.
     """
-    hint = order_hint if order_hint is not None else F.monotonically_increasing_id()
-    rows = records.select(
+    path = work_dir(records.sparkSession, "landing")
+    records.select(
         F.lit(ingest_day).alias("ingest_date"),
-        (F.lit(label) if isinstance(label, str) else label).alias("batch_label"),
-        hint.alias("source_pos"),
+        label.alias("batch_label"),
+        F.monotonically_increasing_id().alias("source_pos"),
         F.lit(None).cast("string").alias("meta_last_updated"),
-        *[F.col(f) for f in RECORD_FIELDS],
-    )
-    rows = stored(rows, "landing")
-    if rows.isEmpty():
-        return False
-    bronze.write_envelopes(bronze.build_envelopes(rows), root)
-    return True
+        *RECORD_FIELDS,
+    ).write.partitionBy("batch_label").parquet(path)
+    fields = ", ".join(f"{name} string" for name in ("batch_label", "meta_last_updated", *RECORD_FIELDS))
+    return records.sparkSession.read.schema(f"ingest_date date, source_pos bigint, {fields}").parquet(path)
+
+
+def land_records(records: DataFrame, root: str, ingest_day: dt.date, label: F.Column | str) -> list[str]:
+    """Land feed rows as batches under ``root``, one per label on ``ingest_day``; the labels that have rows.
+
+    Each batch is a write of its own, a few at a time.  A batch folder appears
+    whole when its write ends, so a stopped run leaves finished batches behind.
+    """
+    rows = _numbered(records, ingest_day, F.lit(label) if isinstance(label, str) else label)
+    labels = sorted(row.batch_label for row in rows.select("batch_label").distinct().collect())
+
+    def write(name: str) -> None:
+        bronze.write_envelopes(bronze.build_envelopes(rows.where(F.col("batch_label") == name)), root)
+
+    with ThreadPoolExecutor(max_workers=BATCHES_AT_ONCE) as pool:
+        list(pool.map(write, labels))
+    return labels
 
 
 def read_landed(spark: SparkSession, root: str, ingest_day: dt.date, label: str | None = None) -> DataFrame:
@@ -117,7 +124,8 @@ def backfill_years(
     """Land one ``<year>_full`` batch per pending year with records; return the landed copies.
 
     Pending years come from the listing and from the batches already under
-    ``root``, so a restarted run writes only the years still missing.
+    ``root``.  Each year is written by itself, so a run that was stopped and
+    started again writes only the years still missing.
     """
     last = last_year if last_year is not None else run_day.year
     known = None if force else listed_objects(spark, root, listing)
@@ -263,32 +271,55 @@ def incremental_refresh(lake: Lake, bronze_root: str) -> DataFrame:
     object key and position, and ``loaded_writes`` the writes already folded in.
     Each run opens only new files and keeps, per recall, the greater of the
     stored and the new copy.  When a batch was written again, the copies of its
-    old content are dropped, and the recalls they stood for are looked up in all
-    of bronze.  Both steps give the same result when repeated, so a run that
-    stops between the two tables only reads its batches again.  Returns the
+    old content are dropped, and the recalls they stood for are looked up in all of
+    bronze.  Both steps give the same result when repeated, so a run that
+    stops between the two tables only reads its batches again.  The summaries
+    that count recalls are updated from the changed recalls alone.  Returns the
     typed, labelled current state.
     """
     spark = lake.spark
     writes = stored(bronze.batch_writes(spark, bronze_root).where("is_newest").drop("is_newest"), "bronze_writes")
     loaded = lake.read(LOADED_WRITES) if lake.exists(LOADED_WRITES) else writes.limit(0)
     new = writes.join(loaded, ["source_key", "write"], "left_anti")
+    before = lake.state(NEWEST_COPIES)
     if not new.isEmpty():
         fresh = _newest(bronze.read_writes(spark, bronze_root, new))
-        if lake.exists(NEWEST_COPIES):
+        if before is None:
+            lake.replace(NEWEST_COPIES, fresh, key=KEY)
+            _refresh_counts(lake, None, None, None)
+        else:
             known = lake.read(NEWEST_COPIES)
             rewritten = new.join(loaded, "source_key", "left_semi").select("source_key")
             lost = known.join(rewritten, "source_key", "left_semi").select(KEY)
+            kept = known
             if not lost.isEmpty():
                 elsewhere = bronze.scan(spark, bronze_root).join(lost, KEY, "left_semi")
                 fresh = fresh.unionByName(latest_per_key(conform_records(elsewhere)))
-                known = known.join(rewritten, "source_key", "left_anti")
-            fresh = latest_per_key(known.unionByName(fresh))
-        lake.replace(NEWEST_COPIES, fresh, key=KEY)
+                kept = known.join(rewritten, "source_key", "left_anti")
+            fresh = stored(fresh, "fresh_copies")
+            touched = fresh.select(KEY).unionByName(lost).distinct()
+            after = lake.replace(NEWEST_COPIES, latest_per_key(kept.unionByName(fresh)), key=KEY)
+            _refresh_counts(lake, before, known.join(touched, KEY, "left_semi"), after.join(touched, KEY, "left_semi"))
         lake.replace(LOADED_WRITES, writes)
     if not lake.exists(NEWEST_COPIES):
         return spark.createDataFrame([], SILVER_SCHEMA)
     return silver.type_and_label(lake.read(NEWEST_COPIES))
 
 
+def _refresh_counts(lake: Lake, state: str | None, before: DataFrame | None, after: DataFrame | None) -> None:
+    """Bring the counting summaries up to date from the recalls that changed.
+
+    A summary that does not stand for the ``state`` before the change, because it
+    is new or a run stopped before it was written, is counted afresh.
+    """
+    now = lake.state(NEWEST_COPIES)
+    for name, summarise in gold.COUNTS.items():
+        if state is not None and lake.built_from(name) == state:
+            counts = gold.changed_counts(name, lake.read(name), silver.type_and_label(before), silver.type_and_label(after))
+        else:
+            counts = summarise(silver.type_and_label(lake.read(NEWEST_COPIES)))
+        lake.replace(name, counts, built_from=now)
+
+
 def _newest(envelopes: DataFrame) -> DataFrame:
     return latest_per_key(conform_records(bronze.explode_envelopes(envelopes)))

@@ -17,6 +17,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recall_lake.session import work_dir
 
@@ -44,16 +45,32 @@ class Lake:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._name(table))
 
+    def _fact(self, table: str, name: str) -> str | None:
+        facts = self.spark.sql(f"DESCRIBE EXTENDED {self._name(table)}").where(F.col("col_name") == name).first()
+        return facts and facts.data_type
+
+    def state(self, table: str) -> str | None:
+        """What tells the table's present contents from earlier and later ones; None if it is absent."""
+        return self._fact(table, "Location") if self.exists(table) else None
+
+    def built_from(self, table: str) -> str | None:
+        """The state of the source from which ``replace`` said that the table was built."""
+        if not self.exists(table):
+            return None
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {self._name(table)}").where("key = 'built_from'").first()
+        return found and found.value
+
     def buckets(self, table: str) -> int | None:
         """Into how many buckets a table is divided; None without any."""
-        facts = self.spark.sql(f"DESCRIBE EXTENDED {self._name(table)}").where("col_name = 'Num Buckets'").first()
-        return int(facts.data_type) if facts else None
+        number = self._fact(table, "Num Buckets")
+        return int(number) if number else None
 
-    def replace(self, table: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, key: str | None = None, built_from: str | None = None) -> DataFrame:
         """Make ``rows`` the table's contents, create it if it is absent, and read it back.
 
         ``key`` divides a new table into buckets, one per shuffle partition; an
-        existing table keeps its number of them.
+        existing table keeps its number of them.  ``built_from`` notes the ``state``
+        of the table that the rows stand for.
         """
         exists = self.exists(table)
         new = f"{table}_{uuid.uuid4().hex}"
@@ -67,6 +84,8 @@ class Lake:
             self.spark.sql(f"DROP TABLE {self._name(new)}")
         else:
             self.spark.sql(f"ALTER TABLE {self._name(new)} RENAME TO {self._name(table)}")
+        if built_from:
+            self.spark.sql(f"ALTER TABLE {self._name(table)} SET TBLPROPERTIES ('built_from' = '{built_from}')")
         return self.read(table)
 
 

@@ -1,6 +1,7 @@
 """Dashboard tables and quality checks on hand-made current states."""
 
 import datetime as dt
+import random
 
 from recall_lake.plans import gold, quality
 from recall_lake.schemas import SILVER_SCHEMA
@@ -61,3 +62,25 @@ def test_quality_report_counts(spark):
     r = quality.quality_report(silver(spark, rows), AS_OF).collect()[0]
     assert (r.total_rows, r.duplicate_keys, r.na_recall_numbers, r.null_report_date, r.null_initiation_date) == (2, 0, 1, 1, 1)
     assert (r.min_lag, r.max_lag, r.lag_rows, r.avg_lag) == (7, 7, 1, 7.0)
+
+
+def test_changed_counts_equal_a_rebuild(spark):
+    """Made-up recalls that move between groups, appear and vanish at random."""
+    dice = random.Random(4)
+
+    def row(number):
+        year = dice.choice([None, 2019, 2020])
+        return {
+            "recall_number": f"F-{number}", "state": dice.choice([None, "", "CA"]), "classification": dice.choice([None, "Class I"]),
+            "hazard_category": dice.choice(["other", "allergen"]), "report_date": year and dt.date(year, 1, 2),
+        }
+
+    before = {number: row(number) for number in range(40)}
+    changed = {number: row(number) for number in range(30, 50)}
+    vanished = set(range(5))
+    after = {k: v for k, v in {**before, **changed}.items() if k not in vanished}
+    touched_before = silver(spark, [v for k, v in before.items() if k in changed or k in vanished])
+    touched_after = silver(spark, list(changed.values()))
+    for name, summarise in gold.COUNTS.items():
+        updated = gold.changed_counts(name, summarise(silver(spark, list(before.values()))), touched_before, touched_after)
+        assert sorted(map(repr, updated.collect())) == sorted(map(repr, summarise(silver(spark, list(after.values()))).collect()))

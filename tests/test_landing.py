@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from recall_lake.operators import outdated
 from recall_lake.plans import jobs, loads
 from recall_lake.schemas import RECORD_FIELDS
+from recall_lake.sources import bronze
 
 from .compare import duckdb_rows
 from .conftest import data_dir
@@ -99,3 +100,24 @@ def test_catch_up_lands_what_differs_once(spark, scratch, monkeypatch, broadcast
     assert {r.object_key for r in landed} == {"s3://z/bronze/food/2026/10/09/recalls_1405.json"}
     later = now + dt.timedelta(minutes=1)
     assert loads.feed_catch_up(feed, scratch, later, landing="s3://z", earlier=held).count() == 0
+
+
+def test_a_stopped_backfill_keeps_finished_years(spark, scratch, monkeypatch):
+    feed = made_up_feed(spark, [(f"F-{year}", "x", None) for year in range(2004, 2010)])
+    feed = feed.withColumn("report_date", F.concat(F.substring("recall_number", 3, 4), F.lit("0107")))
+    write, written = bronze.write_envelopes, []
+
+    def stop_after_two(envelopes, root):
+        if len(written) == 2:
+            raise RuntimeError("stopped")
+        write(envelopes, root)
+        written.append(1)
+
+    monkeypatch.setattr(loads, "BATCHES_AT_ONCE", 1)
+    monkeypatch.setattr(bronze, "write_envelopes", stop_after_two)
+    with pytest.raises(RuntimeError, match="stopped"):
+        loads.backfill_years(spark, feed, scratch, jobs.RUN_DAY, 2004, 2009)
+    monkeypatch.setattr(bronze, "write_envelopes", write)
+    rest = loads.backfill_years(spark, feed, scratch, jobs.RUN_DAY, 2004, 2009).collect()
+    assert sorted(row.year for row in rest) == [2006, 2007, 2008, 2009]
+    assert bronze.scan(spark, scratch).count() == 6

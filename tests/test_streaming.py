@@ -108,6 +108,9 @@ def test_rewritten_batches_in_either_layout_equal_a_rebuild(spark, scratch):
         current = loads.incremental_refresh(lake, scratch)
         seen.append(sorted((r.recall_number, r.status) for r in current.collect()))
         assert seen[-1] == rebuild(spark, scratch)
+        for name, summarise in gold.COUNTS.items():  # kept up to date from the changed recalls
+            assert lake.built_from(name) == lake.state(loads.NEWEST_COPIES)
+            assert sorted(map(repr, lake.read(name).collect())) == sorted(map(repr, summarise(current).collect()))
         time.sleep(0.05)
     assert seen == [
         [("A", "old"), ("B", "old"), ("C", "1")],
