@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recall_lake.llm.word_tokens import default_tokenizer, text_runs, word_encoder
+from recall_lake.llm.word_tokens import WORD_RUN_BYTES, default_tokenizer, text_runs, word_encoder
 from recall_lake.session import stored
 
 END_ID = 2
@@ -52,7 +52,7 @@ def write_token_files(
         encoder, written = word_encoder(tokenizer), 0
         for batch in batches:
             row = 0
-            for run in text_runs(value.as_py() for value in batch.column(1)):
+            for run in text_runs((value.as_py() for value in batch.column(1)), WORD_RUN_BYTES):
                 encoded = [ids + end for ids in encoder.encode(run)]
                 ends = np.cumsum([0] + [len(ids) // 4 for ids in encoded])
                 yield pa.RecordBatch.from_arrays(
