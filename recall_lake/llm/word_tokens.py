@@ -25,8 +25,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words (in each of two halves) and parts of words kept between batches, and the longest kept: about
-# 300 MB a Python worker.
-KNOWN_WORDS = 500_000
+# 200 MB a Python worker.
+KNOWN_WORDS = 300_000
 KNOWN_PARTS = 500_000
 LONGEST_KNOWN = 64
 # Words of ASCII and accented Latin letters with closing marks: the tokenizer only lower-cases them
@@ -37,7 +37,7 @@ PARTS = re.compile("[a-zß-öø-ÿ]+|[^a-zß-öø-ÿ]+")
 # Texts are encoded in runs of about so many bytes, so that memory does not follow the batch.
 RUN_BYTES = 1 << 20
 # Runs of words are longer, because each word of a run is looked up once.
-WORD_RUN_BYTES = 8 << 20
+WORD_RUN_BYTES = 4 << 20
 ID_BYTES = 4
 
 
