@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 # N-gram lengths in characters, word ends included.
 ORDERS = (2, 3, 4)
-# Training: documents per language at most, and n-grams kept at most (the filter's capacity).
+# Training: documents and n-grams of each language at most.
 SAMPLE_DOCUMENTS = 3_000
-CAPACITY = 200_000
+LANGUAGE_GRAMS = 50_000
+# So many tasks share the choice of one language's documents.
+SALTS = 256
 # An n-gram belongs to a language that uses it at least so often, relative to its keenest user.
 RELATIVE_USE = 0.5
 SLOT_BITS = 21
 HASHES = 3
-MAX_LANGUAGES = 64
+MASK_LANGUAGES = 64
 # Characters hashed at a time, so that memory does not follow the longest text.
 RUN_CHARACTERS = 1 << 18
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -60,20 +62,25 @@ def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Bit-sliced Bloom filters: ``masks`` has a slot's languages as bits."""
+    """Bit-sliced Bloom filters: each of ``masks`` has a slot's membership in up to 64 languages as bits."""
 
     languages: list[str]
-    masks: np.ndarray
+    masks: list[np.ndarray]
     chance: np.ndarray
 
     @classmethod
-    def build(cls, languages: list[str], grams: np.ndarray, members: np.ndarray) -> LanguageFilter:
-        """``members`` has, for each n-gram, the languages that contain it, as bits."""
-        kind = np.min_scalar_type((1 << len(languages)) - 1)
-        masks = np.zeros(1 << SLOT_BITS, kind)
-        for slots in _slots(grams):
-            np.bitwise_or.at(masks, slots, members.astype(kind))
-        filled = [np.count_nonzero(masks & kind.type(1 << k)) / len(masks) for k in range(len(languages))]
+    def build(cls, grams: dict[str, np.ndarray]) -> LanguageFilter:
+        """``grams`` has the n-grams of each language."""
+        languages, masks, filled = sorted(grams), [], []
+        for first in range(0, len(languages), MASK_LANGUAGES):
+            block = languages[first : first + MASK_LANGUAGES]
+            mask = np.zeros(1 << SLOT_BITS, np.min_scalar_type((1 << len(block)) - 1))
+            for k, language in enumerate(block):
+                bit = mask.dtype.type(1 << k)
+                for slots in _slots(grams[language]):
+                    mask[slots] |= bit
+                filled.append(np.count_nonzero(mask & bit) / len(mask))
+            masks.append(mask)
         return cls(languages, masks, np.array(filled) ** HASHES)
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -82,25 +89,36 @@ class LanguageFilter:
             return UNDETERMINED, 0.0
         hits, total = np.zeros(len(self.languages)), 0
         for grams in ngrams(text):
-            first, *others = (self.masks[slots] for slots in _slots(grams))
-            found = functools.reduce(np.bitwise_and, others, first)
-            hits += [np.count_nonzero(found & found.dtype.type(1 << k)) for k in range(len(hits))]
+            slots = list(_slots(grams))
+            for first, mask in zip(range(0, len(hits), MASK_LANGUAGES), self.masks):
+                found = functools.reduce(np.bitwise_and, [mask[each] for each in slots])
+                counts = [np.count_nonzero(found & found.dtype.type(1 << k)) for k in range(min(MASK_LANGUAGES, len(hits) - first))]
+                hits[first : first + len(counts)] += counts
             total += len(grams)
         share = np.clip((hits / max(total, 1) - self.chance) / (1 - self.chance), 0, 1)
         best = int(np.argmax(share))
         return self.languages[best], float(share[best])
 
 
-def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, capacity: int = CAPACITY) -> LanguageFilter:
+def sample_of(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """``doc_id, text, lang`` of the documents of each language with the smallest hashed ids."""
+    usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    chosen = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("place"))
+    for group in (["lang", F.pmod("place", F.lit(SALTS))], ["lang"]):  # no task sorts a whole language
+        first = F.row_number().over(Window.partitionBy(*group).orderBy("place", "doc_id"))
+        chosen = chosen.withColumn("row", first).where(F.col("row") <= sample_documents)
+    return usable.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
+
+
+def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, language_grams: int = LANGUAGE_GRAMS) -> LanguageFilter:
     """Fit filters on ``doc_id, text, lang``; rows without text or language are left out.
 
     At most ``sample_documents`` documents of each language are read, those with
-    the smallest hashed ids, and the ``capacity`` most used n-grams are kept.
+    the smallest hashed ids.  Of the n-grams that a language uses about as much
+    as any other language does, its ``language_grams`` most used ones are kept.
+    So a language with few documents is learnt beside large ones.
     """
-    usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    first = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("row", first).where(F.col("row") <= sample_documents)
-    sample = usable.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
+    sample = sample_of(labelled, sample_documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,17 +131,12 @@ def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, capacit
 
     counted = sample.select("lang", "text").mapInArrow(count, "lang string, gram long, uses long")
     uses = counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
-    by_gram = uses.groupBy("gram").agg(F.sum("uses").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "uses"))).alias("uses"))
-    kept = by_gram.where(F.col("total") > 1).orderBy(F.desc("total"), "gram").limit(capacity).toPandas()
-    languages = sorted({lang for each in kept["uses"] for lang in each})
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; a filter slot has bits for {MAX_LANGUAGES}")
-    table = np.array([[each.get(lang, 0) for lang in languages] for each in kept["uses"]], float)
-    table = table.reshape(len(kept), len(languages))
-    share = table / np.maximum(table.sum(axis=0), 1)
-    belongs = (share > 0) & (share >= RELATIVE_USE * share.max(axis=1, keepdims=True, initial=0))
-    members = (belongs * (np.uint64(1) << np.arange(len(languages), dtype=np.uint64))).sum(axis=1).astype(np.uint64)
-    return LanguageFilter.build(languages, kept["gram"].to_numpy(np.int64).view(np.uint64), members)
+    shares = uses.withColumn("share", F.col("uses") / F.sum("uses").over(Window.partitionBy("lang")))
+    shares = shares.withColumn("most", F.max("share").over(Window.partitionBy("gram")))
+    most_used = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "gram"))
+    kept = shares.where(F.col("share") >= RELATIVE_USE * F.col("most")).withColumn("row", most_used).where(F.col("row") <= language_grams)
+    found = kept.select("lang", "gram").toPandas()
+    return LanguageFilter.build({lang: grams.to_numpy(np.int64).view(np.uint64) for lang, grams in found.groupby("lang")["gram"]})
 
 
 def identify(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,3 +163,9 @@ def identify(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", tex
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
         predict, f"doc_id {kind}, lang_pred string, score double"
     )
+
+
+def usual_score(labelled: DataFrame, model: LanguageFilter, part: float = 0.999) -> float:
+    """The score that this part of the sampled documents with letters and a known language reach; 0 without any."""
+    scores = identify(sample_of(labelled), model).where(F.col("lang_pred") != UNDETERMINED)
+    return scores.agg(F.percentile_approx("score", 1 - part)).first()[0] or 0.0

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
@@ -186,3 +187,15 @@ def test_languages_of_held_out_documents(spark, docs, empty):
     odd = {row.doc_id: row for row in language.identify(docs, model).collect()}
     assert all(odd[k].lang_pred == language.UNDETERMINED and odd[k].score == 0 for k in (0, 1, 2, 9))
     assert language.identify(docs, language.train(empty)).where("lang_pred != 'und'").count() == 0
+
+
+def test_a_small_language_is_learnt_beside_many_large_ones(spark):
+    """Made-up languages, each with syllables of its own; the last one has only three documents."""
+    dice = random.Random(7)
+    letters = [chr(0x4E00 + k) for k in range(3000)]
+    own = [dice.sample(letters, 12) for _ in range(100)]
+    write = lambda k: " ".join("".join(dice.choice(own[k]) for _ in range(4)) for _ in range(30))
+    rows = [(100 * k + n, write(k), f"l{k:02d}", "", 1) for k in range(100) for n in range(3 if k == 99 else 8)]
+    model = language.train(spark.createDataFrame(rows, SCHEMA))
+    assert len(model.languages) == 100 and len(model.masks) == 2
+    assert all(model.predict(write(k))[0] == f"l{k:02d}" for k in range(100))
