@@ -1,12 +1,14 @@
 """Find secrets in documents, with a random forest that sorts out the false alarms.
 
-One pattern finds every value assigned to a credential word, another every long
-run of key-like characters that holds a digit, both with the words around them.
-A random forest then judges each by its length, by how
-unusual its character transitions are, by how much of it is made of common
-words, by whether it looks like a path, and by the neighbouring words.  It is
-trained from labelled findings: reviewed ones where there are any, else those
-that plain rules can label beyond doubt.
+One pattern finds every value assigned to a credential word and every password
+in an address, another every long run of key-like characters that holds a digit,
+all with the words around them.  A random forest then judges each by its length,
+by how unusual its character transitions are, by how much of it is made of common
+words, by whether it reads like prose or a path, and by the neighbouring words.
+It is trained from labelled findings: reviewed ones where there are any, else those
+that plain rules can label beyond doubt.  To these come ordinary words of the
+documents, put after a credential word, so that it knows prose in every language
+of the documents: "Forgot your password: click here" holds no secret.
 """
 
 from __future__ import annotations
@@ -25,15 +27,27 @@ from recall_lake.session import stored, work_dir
 SHORTEST = 16
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{%d,}" % SHORTEST
 NAME = r"[A-Za-z_-]+="
-# Words for credentials; "author" and "secretary" are none.
+# Words for credentials; "author" and "secretary" are none, and "authentication" names a method.
 PASSWORD = r"(?i:passwords?|passwd|passphrase|pwd)"
-CREDENTIAL = rf"(?:{PASSWORD}|(?i:token|secret(?!ar)|api[_-]?key|credential|auth(?!or(?!i))))"
+CREDENTIAL = rf"(?:{PASSWORD}|(?i:token|secret(?!ar)|api[_-]?key|credential|auth(?!or(?!i)|entic)))"
 # What is assigned to a credential word: the text in quotes, else all up to the next
 # white space, without the punctuation that closes a sentence or a bracket.
 ASSIGNED = (
     rf"({CREDENTIAL}[\w-]*+[\"']?\s*+(?:=>|:=|==?|:)\s*+[\"']?)"
     r"((?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|[^\s\"']\S*(?<![.,;:)\]}>\"'])|[^\s\"'.,;:)\]}>])"
 )
+# A password in an address, between the user's name and the host.
+IN_ADDRESS = r"(://[^\s:/@]*+:)([^\s/@]++)(?=@)"
+NAMED = f"(?:{ASSIGNED}|{IN_ADDRESS})"
+# What separates words, in any script.
+NO_LETTER = r"[^\p{L}\p{M}]+"
+# Words as prose writes them, with capitals at the start only, and abbreviations with their
+# version, like "WPA2".  One ASCII mark may stand in or after them, and any other punctuation.
+ASCII_MARK = r"[!-/:-@\[-`{-~]"
+PROSE = (
+    rf"^(?=.?\p{{L}}{{2}})(?!(?:[^!-/:-@\[-`{{-~]*+{ASCII_MARK}){{2}})"
+    r"(?:(?:\p{Lu}?+[\p{Ll}\p{Lo}\p{Lm}\p{M}]++|\p{Lu}{2,}+\p{Ll}*+[0-9]?+)(?:\p{P}++|$))++$"
+)
 # Characters that no text has for its own use; they mark a name, its value, and the value's end.
 NAME_MARK, VALUE_MARK, END_MARK = "\ufdd0", "\ufdd1", "\ufdd2"
 MARKS = f"[{NAME_MARK}{VALUE_MARK}{END_MARK}]"
@@ -41,21 +55,23 @@ MARKS = f"[{NAME_MARK}{VALUE_MARK}{END_MARK}]"
 ACCESS_KEY_ID = r"^AKIA[A-Z0-9]{16}$"
 # Training: labelled findings at most.
 SAMPLE_FINDINGS = 20_000
-# So many that those of a small language are among them.
-COMMON_WORDS = 20_000
+# A common word is at least one in so many.
+COMMON_WORD = 10_000_000
+# Training: ordinary words at most, and at least where there are few findings.
+ORDINARY_WORDS = (100, 5_000)
 REDACTED = "[SECRET]"
 
-FEATURES = ("length", "digit_share", "surprise", "word_cover", "path_marks", "credential_near", "capitals", "assigned")
+FEATURES = ("length", "digit_share", "surprise", "word_cover", "path_marks", "credential_near", "capitals", "assigned", "prose")
 
 
 def _has_candidate(text: Column) -> Column:
-    return text.rlike(ASSIGNED) | text.rlike(CANDIDATE)
+    return text.rlike(NAMED) | text.rlike(CANDIDATE)
 
 
 def _marked(text: Column) -> Column:
     """The text with marks around each candidate and the name before it; its white space stays."""
     clean = F.regexp_replace(text, MARKS, "")
-    assigned = F.regexp_replace(clean, ASSIGNED, f"{NAME_MARK}$1{VALUE_MARK}$2{END_MARK}")
+    assigned = F.regexp_replace(clean, NAMED, f"{NAME_MARK}$1$3{VALUE_MARK}$2$4{END_MARK}")
     # An assigned value is not searched again: it is copied, and an empty candidate follows it.
     known = f"({NAME_MARK}[^{END_MARK}]*+{END_MARK})"
     runs = F.regexp_replace(assigned, f"{known}|({CANDIDATE})", f"$1{NAME_MARK}{VALUE_MARK}$2{END_MARK}")
@@ -101,64 +117,65 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return found.where("at.value != ''").select("doc_id", "at.word", "at.value", plain("before"), plain("after"))
 
 
-def language_statistics(docs: DataFrame, text_col: str = "text") -> tuple[list[float], list[str]]:
-    """How surprising each letter is after another, and the common words.
+def language_statistics(docs: DataFrame, text_col: str = "text") -> tuple[list[float], DataFrame]:
+    """How surprising each letter is after another, and the common words (``word``).
 
-    Both come from the words of all documents.  The first list has the negative
-    logarithm of each transition's probability at ``27 * first + second``,
+    Both come from the words of all documents, in any script.  The list has the
+    negative logarithm of each transition's probability at ``27 * first + second``,
     letters counted from 0 and 26 for anything else.  Candidates are left out,
     as their pieces may be no words.
     """
-    prose = F.regexp_replace(F.regexp_replace(F.lower(text_col), ASSIGNED, " "), CANDIDATE, " ")
+    prose = F.regexp_replace(F.regexp_replace(F.lower(text_col), NAMED, " "), CANDIDATE, " ")
     words = (
-        docs.select(F.explode(F.split(prose, "[^a-z]+")).alias("word"))
+        docs.select(F.explode(F.split(prose, NO_LETTER)).alias("word"))
         .where(F.length("word") > 1)
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("uses"))
     )
     # Counted once for both.
     words = stored(words, "word_uses")
-    common = words.where(F.length("word") > 2).orderBy(F.desc("uses"), "word").limit(COMMON_WORDS).collect()
+    total = words.agg(F.sum("uses")).first()[0] or 0
+    common = words.where((F.length("word") > 2) & (F.col("uses") >= total / COMMON_WORD)).select("word")
     pairs = words.select("uses", F.explode(_neighbours(F.col("word"))).alias("pair"))
     uses = dict(pairs.groupBy("pair").agg(F.sum("uses")).collect())
     surprise = []
     for first in range(27):
         row = [1 + uses.get(27 * first + second, 0) for second in range(27)]
         surprise += [log(sum(row) / each) for each in row]
-    return surprise, [row.word for row in common]
+    return surprise, common
 
 
 def _neighbours(text: Column) -> Column:
-    """The places of a text's character transitions in the surprise list."""
+    """The places of a text's character transitions in the surprise list; letters beyond ASCII are passed over."""
+    text = F.regexp_replace(text, r"[^\x00-\x7F]+", "")
 
     def place(k: Column) -> Column:
         code = F.ascii(F.substr(text, k, F.lit(1))) - ord("a")
         return F.when(code.between(0, 25), code).otherwise(26)
 
-    return F.transform(F.sequence(F.lit(1), F.length(text) - 1), lambda k: place(k) * 27 + place(k + 1))
+    starts = F.slice(F.sequence(F.lit(0), F.length(text)), F.lit(2), F.greatest(F.length(text) - 1, F.lit(0)))
+    return F.transform(starts, lambda k: place(k) * 27 + place(k + 1))
 
 
-def describe(candidates: DataFrame, surprise: list[float], common: list[str]) -> DataFrame:
+def describe(candidates: DataFrame, surprise: list[float], common: DataFrame) -> DataFrame:
     """Add the forest's features to the candidates.
 
     ``word_cover`` is the share of a value's letters that are in common words,
     and ``path_marks`` the share of its characters that part a path or a name.
-    ``assigned`` is 2 for what is assigned to a password's name, 1 for another
-    credential's, else 0.
+    ``assigned`` is 2 for what is assigned to a password's name or stands as one
+    in an address, 1 for another credential's, else 0.  ``prose`` is 1 for what
+    reads like words of a text, 2 if it also follows a colon and a space.
     """
     value = F.col("value")
     size = F.greatest(F.length(value), F.lit(1))
-    letters = F.greatest(F.length(F.regexp_replace(value, "[^A-Za-z]", "")), F.lit(1))
+    letters = F.greatest(F.length(F.regexp_replace(value, NO_LETTER, "")), F.lit(1))
     surprises = F.lit(surprise)
-    parts = F.split(F.lower(value), "[^a-z]+")
-    # One literal; thousands of them would slow down planning.
-    known = F.split(F.lit(" ".join(common)), " ")
-    in_words = F.aggregate(
-        parts, F.lit(0), lambda total, part: total + F.when(F.array_contains(known, part), F.length(part)).otherwise(0)
-    )
+    parts = candidates.select("value").distinct().select("value", F.explode(F.split(F.lower("value"), NO_LETTER)).alias("word"))
+    covered = parts.join(common, "word").groupBy("value").agg(F.sum(F.length("word")).alias("in_words"))
     before = F.col("before")
     named = lambda word: before.rlike(rf"{word}[\w-]*+[\"']?\s*+(?:=>|:=|==?|:)\s*+[\"']?$")
-    return candidates.withColumns(
+    in_address = before.rlike(r"://[^\s:/@]*+:$")
+    return candidates.join(covered, "value", "left").withColumns(
         {
             "length": F.length(value).cast("double"),
             "digit_share": F.length(F.regexp_replace(value, "[^0-9]", "")) / size,
@@ -166,13 +183,29 @@ def describe(candidates: DataFrame, surprise: list[float], common: list[str]) ->
                 _neighbours(F.lower(value)), F.lit(0.0), lambda total, at: total + F.get(surprises, at)
             )
             / size,
-            "word_cover": in_words / letters,
+            "word_cover": F.coalesce("in_words", F.lit(0)) / letters,
             "path_marks": F.length(F.regexp_replace(value, "[^/_-]", "")) / size,
-            "credential_near": before.rlike(CREDENTIAL).cast("double"),
+            "credential_near": (before.rlike(CREDENTIAL) | in_address).cast("double"),
             "capitals": F.length(F.regexp_replace(value, "[^A-Z]", "")) / size,
-            "assigned": F.when(named(PASSWORD), 2.0).when(named(CREDENTIAL), 1.0).otherwise(0.0),
+            "assigned": F.when(named(PASSWORD) | in_address, 2.0).when(named(CREDENTIAL), 1.0).otherwise(0.0),
+            "prose": F.when(value.rlike(PROSE), F.when(before.rlike(r":\s+$"), 2.0).otherwise(1.0)).otherwise(0.0),
         }
+    ).drop("in_words")
+
+
+def ordinary_values(surprise: list[float], common: DataFrame) -> DataFrame:
+    """Common words described as if they followed a credential word in a sentence, with ``label`` 0.
+
+    Every other one counts as unknown, since a text may hold words that no other has.
+    """
+    at = F.xxhash64("word")
+    words = common.orderBy(at).limit(ORDINARY_WORDS[1]).select(
+        F.when(at % 2 == 0, F.initcap("word")).otherwise(F.col("word")).alias("value"),
+        F.when(F.shiftright(at, 1) % 2 == 0, "the password: ").otherwise("a token: ").alias("before"),
     )
+    unknown = F.shiftright(F.xxhash64("value"), 2) % 2 == 0
+    described = describe(words, surprise, common).withColumn("word_cover", F.when(unknown, 0.0).otherwise(F.col("word_cover")))
+    return described.select("value", F.lit(0.0).alias("label"), *FEATURES)
 
 
 def rule_label(described: DataFrame) -> DataFrame:
@@ -180,17 +213,19 @@ def rule_label(described: DataFrame) -> DataFrame:
 
     Paths and names are told by their words, not by their marks, which random
     keys have too.  Dates and phone numbers are digits with marks; beside a
-    credential word they stay open.  A password may be anything but a single
+    credential word they stay open, and so do words that are not common where a
+    sentence may go on after a colon.  Else a password may be anything but a single
     common word; other credentials are no short numbers and no plain words.
     """
     near = F.col("credential_near") == 1
-    has_letters = F.col("value").rlike("[A-Za-z]")
+    has_letters = F.col("value").rlike(r"\p{L}")
     wordy = F.col("word_cover") >= 0.5
-    one_word = F.col("value").rlike("^[A-Za-z]+$") & wordy
+    one_word = F.col("value").rlike(r"^[\p{L}\p{M}]+$") & wordy
     plain = (F.col("digit_share") == 1) | wordy | (~has_letters & ~near)
     return described.withColumn(
         "label",
         F.when(F.col("value").rlike(ACCESS_KEY_ID), 1.0)
+        .when((F.col("prose") == 2) & (F.col("assigned") > 0), F.when(wordy, 0.0))
         .when(F.col("assigned") == 2, F.when(one_word, 0.0).otherwise(1.0))
         .when((F.col("assigned") == 1) & has_letters, F.when(wordy & (F.col("digit_share") == 0), 0.0).otherwise(1.0))
         .when(plain, 0.0)
@@ -198,13 +233,18 @@ def rule_label(described: DataFrame) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame, sample_findings: int = SAMPLE_FINDINGS) -> RandomForestClassificationModel | None:
+def train(
+    labelled: DataFrame, ordinary: DataFrame, sample_findings: int = SAMPLE_FINDINGS
+) -> RandomForestClassificationModel | None:
     """Fit the forest on at most ``sample_findings`` findings with a ``label``, those with the smallest hashes.
 
+    As many ``ordinary`` values are added, within the bounds of ``ORDINARY_WORDS``.
     Without findings of both labels there is nothing to learn, and no model.
     """
     sample = labelled.where(F.col("label").isNotNull()).orderBy(F.xxhash64("value", "doc_id", "word")).limit(sample_findings)
     sample = stored(sample.select("label", *FEATURES), "labelled_findings")
+    words = ordinary.orderBy(F.xxhash64("value")).limit(max(ORDINARY_WORDS[0], sample.count()))
+    sample = stored(sample.unionByName(words.select("label", *FEATURES)), "training_findings")
     if sample.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=7, featuresCol="features", labelCol="label")
@@ -226,18 +266,19 @@ def scan(
     Returns ``doc_id, word, value, before, after, score, is_secret`` and the
     features.  ``reviewed`` may hold findings with people's labels (``doc_id,
     word, label``), which go before the rules'.  If no forest can be trained,
-    the rules decide, and what they leave open counts as a secret.  Documents
+    the rules decide, and what they leave open counts as a secret unless it reads like prose.  Documents
     without candidates have no rows; other columns are ignored.
     """
     surprise, common = language_statistics(docs, text_col)
-    described = stored(describe(find_candidates(docs, id_col, text_col), surprise, common), "secret_candidates")
+    candidates = stored(find_candidates(docs, id_col, text_col), "secret_candidates")
+    described = stored(describe(candidates, surprise, common), "described_candidates")
     labelled = rule_label(described)
     if reviewed is not None:
         people = reviewed.select("doc_id", "word", F.col("label").cast("double").alias("reviewed"))
         labelled = labelled.join(people, ["doc_id", "word"], "left").withColumn("label", F.coalesce("reviewed", "label"))
-    model = train(labelled)
+    model = train(labelled, ordinary_values(surprise, common))
     if model is None:
-        judged = labelled.withColumn("score", F.coalesce("label", F.lit(1.0)))
+        judged = labelled.withColumn("score", F.coalesce("label", (F.col("prose") == 0).cast("double")))
     else:
         judged = model.transform(_assembled(described)).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
     findings = judged.select(

@@ -93,5 +93,38 @@ def test_language_statistics_cover_all_documents(spark):
     texts = ["the usual words"] * 4000 + rare
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     surprise, common = secret_scan.language_statistics(docs)
-    assert {*common} == {"the", "usual", "words", *rare}
+    assert {row.word for row in common.collect()} == {"the", "usual", "words", *rare}
     assert len(surprise) == 27 * 27
+
+
+def test_ordinary_words_after_credential_words_stay_in_every_language(spark):
+    # All texts, passwords and keys here are made up for the test.
+    rng = np.random.default_rng(11)
+    letters = list("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789!%+")
+    key = lambda size: "".join(rng.choice(letters, size - 2)) + "x7"
+    clean = [
+        "Forgot your password: click here",
+        "Token: Müller kam gestern",
+        "The secret: Schlüsselblume",
+        "Authentication: Kerberos is used",
+        "password: Kerberos decides",
+        "Auth: OAuth2 for all",
+        "password: OAuth2 replaces it",
+        "password: 密码由系统自动生成，请稍后查看。",
+        "Пароль и password: забудьте о нём",
+        "Le mot de passe (password): n'oubliez pas",
+        "Secret: étonnamment simple",
+        "see http://example.org:8080/path and mail me@example.org",
+    ]
+    secrets = [("postgres://admin:", key(9), "@db.host/main")]
+    secrets += [("Das Passwort, password: ", key(12), " gilt ab heute"), ("le token=", key(24), " est ici")]
+    secrets += [("密码 password=", key(10), " 请勿外传"), ("ключ api_key: ", key(32), " здесь"), ("pwd: ", key(8), "")] * 4
+    texts = clean + ["".join(parts) for parts in secrets]
+    prose = ["the river runs past the old mill", "der Fluss läuft an der Mühle vorbei", "la rivière passe près du moulin", "река течёт мимо мельницы"]
+    docs = spark.createDataFrame(list(enumerate(texts + prose * 50)), "doc_id long, text string")
+    found = secret_scan.scan(docs)
+    redacted = {row.doc_id: row.text for row in secret_scan.redact(docs, found).collect()}
+    assert [redacted[k] for k in range(len(clean))] == clean
+    # Recall is 1 on these, and precision too, as nothing else is called a secret.
+    assert [redacted[len(clean) + k] for k in range(len(secrets))] == [f"{a}[SECRET]{b}" for a, _, b in secrets]
+    assert found.where("is_secret").count() == len(secrets)
