@@ -196,16 +196,18 @@ def describe(candidates: DataFrame, surprise: list[float], common: DataFrame) ->
 def ordinary_values(surprise: list[float], common: DataFrame) -> DataFrame:
     """Common words described as if they followed a credential word in a sentence, with ``label`` 0.
 
-    Every other one counts as unknown, since a text may hold words that no other has.
+    A text may hold words that no other has, with spellings of its own.  For these
+    stand words read backwards, and for the names of standards short abbreviations
+    with a digit.
     """
-    at = F.xxhash64("word")
+    at, word = F.xxhash64("word"), F.col("word")
+    kind = F.pmod(at, F.lit(8))
+    spelled = F.when(kind < 4, word).when(kind < 6, F.reverse(word)).otherwise(F.concat(F.upper(F.left(word, F.lit(4))), F.lit("2")))
     words = common.orderBy(at).limit(ORDINARY_WORDS[1]).select(
-        F.when(at % 2 == 0, F.initcap("word")).otherwise(F.col("word")).alias("value"),
-        F.when(F.shiftright(at, 1) % 2 == 0, "the password: ").otherwise("a token: ").alias("before"),
+        F.when(kind % 2 == 0, spelled).otherwise(F.concat(F.upper(F.left(spelled, F.lit(1))), F.substr(spelled, F.lit(2)))).alias("value"),
+        F.when(F.shiftright(at, 3) % 2 == 0, "the password: ").otherwise("a token: ").alias("before"),
     )
-    unknown = F.shiftright(F.xxhash64("value"), 2) % 2 == 0
-    described = describe(words, surprise, common).withColumn("word_cover", F.when(unknown, 0.0).otherwise(F.col("word_cover")))
-    return described.select("value", F.lit(0.0).alias("label"), *FEATURES)
+    return describe(words, surprise, common).select("value", F.lit(0.0).alias("label"), *FEATURES)
 
 
 def rule_label(described: DataFrame) -> DataFrame:
