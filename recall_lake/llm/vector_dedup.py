@@ -7,7 +7,8 @@ vector then searches the cluster it lies deepest in: greedily from the medoid to
 its own surroundings, then outwards for as long as neighbours stay in range.
 Similarities are computed in double precision, so no link is false.  A brute
 force comparison of a few vectors with all others measures the recall, and if it
-is too low the clusters are made to overlap more.
+is too low the clusters are made to overlap more.  Should that not be enough either, each
+vector is compared with all of its cluster.
 """
 
 from __future__ import annotations
@@ -31,15 +32,16 @@ MOST_CENTRES = 1024
 SAMPLE_VECTORS = 8192
 # A vector also joins each cluster whose centre is less similar than its best one by no more than this.
 OVERLAP = 0.12
-# From this overlap on, no link can be missed for want of a common cluster.
-FULL_OVERLAP = 2 * (2 - 2 * SIMILARITY) ** 0.5
 NEIGHBOURS = 32
 NEAREST = 48
 PRUNING = 1.2
 BEAM = 24
 # How far below the similarity asked for the search still follows edges.
 SEARCH_SLACK = 0.03
+# Vectors compared with all others to measure the recall: at first, and at most where few of them have links.
 AUDIT_VECTORS = 200
+MOST_AUDIT_VECTORS = 3200
+AUDIT_LINKED = 20
 RECALL = 0.98
 
 
@@ -181,9 +183,11 @@ class GraphSearch:
 BLOCK = ["label", "size", "cluster", "block"]
 
 
-def find_links(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: float, similarity: float) -> DataFrame:
+def find_links(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: float, similarity: float, exact: bool = False) -> DataFrame:
     """Links of every vector: ``vec_id, n_links, joined``, a row for each block it searched.
 
+    If ``exact``, it is compared with the whole block instead of searching the graph.
+
     ``joined`` is a vector that the links found in that block lead to, directly
     or not; together they hold each component together.
     """
@@ -222,7 +226,7 @@ def find_links(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: floa
             groups = np.arange(len(all_ids))
             for k, query in enumerate(unit_vectors(asking["vector"])):
                 own = place[ask_ids[k]]
-                found = graph.within(query, similarity)
+                found = np.flatnonzero(graph.points @ query >= similarity) if exact else graph.within(query, similarity)
                 found = found[found != own]
                 counts[k] = len(found)
                 together = np.unique(groups[np.append(found, own)])
@@ -244,8 +248,25 @@ def find_links(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: floa
 
 
 def audit_recall(vectors: DataFrame, links: DataFrame, similarity: float) -> float:
-    """Share of the true links of ``AUDIT_VECTORS`` vectors that were found, by comparing them with all others."""
-    sample = vectors.orderBy(F.xxhash64("vec_id", F.lit("audit"))).limit(AUDIT_VECTORS).toPandas()
+    """Share of a vector's true links that were found, on average over audited vectors that have any.
+
+    A large group of copies so weighs no more than its vectors do.  More vectors are
+    audited where fewer than ``AUDIT_LINKED`` have links.
+    """
+    audited = AUDIT_VECTORS
+    while True:
+        true = stored(count_links(vectors, audited, similarity).where("true_links > 0"), "true_links")
+        found = links.join(F.broadcast(true), "vec_id").groupBy("vec_id", "true_links").agg(F.sum("n_links").alias("found"))
+        shares = found.agg(F.sum(F.least(F.col("found") / F.col("true_links"), F.lit(1.0)))).first()[0] or 0.0
+        linked = true.count()
+        if linked >= AUDIT_LINKED or audited >= MOST_AUDIT_VECTORS:
+            return shares / linked if linked else 1.0
+        audited *= 4
+
+
+def count_links(vectors: DataFrame, audited: int, similarity: float) -> DataFrame:
+    """``vec_id, true_links`` of so many vectors, by comparing them with all others."""
+    sample = vectors.orderBy(F.xxhash64("vec_id", F.lit("audit"))).limit(audited).toPandas()
     by_kind = {key: rows for key, rows in sample.groupby(["label", "size"])}
     shared = vectors.sparkSession.sparkContext.broadcast(
         {key: (rows["vec_id"].tolist(), unit_vectors(pa.array(rows["vector"].tolist()))) for key, rows in by_kind.items()}
@@ -265,10 +286,8 @@ def audit_recall(vectors: DataFrame, links: DataFrame, similarity: float) -> flo
                     )
 
     kind = vectors.schema["vec_id"].dataType.simpleString()
-    true = vectors.mapInArrow(compare, f"vec_id {kind}, true_links long").groupBy("vec_id").agg(F.sum("true_links").alias("true_links"))
-    found = links.join(F.broadcast(true.select("vec_id")), "vec_id", "left_semi").agg(F.sum("n_links")).first()[0]
-    wanted = true.agg(F.sum("true_links")).first()[0]
-    return (found or 0) / wanted if wanted else 1.0
+    compared = vectors.mapInArrow(compare, f"vec_id {kind}, true_links long")
+    return compared.groupBy("vec_id").agg(F.sum("true_links").alias("true_links"))
 
 
 def near_duplicates(
@@ -288,12 +307,16 @@ def near_duplicates(
     """
     usable = stored(comparable(vectors, id_col, vector_col, label_col), "vectors")
     centres = choose_centres(usable, usable.count())
-    overlap = OVERLAP
-    while True:
-        links = find_links(usable, centres, overlap, similarity)
-        if audit_recall(usable, links, similarity) >= RECALL or overlap >= FULL_OVERLAP:
+    # From this overlap on, no link can be missed for want of a common cluster.
+    full = 2 * (2 - 2 * similarity) ** 0.5 + 1e-9
+    overlap = min(OVERLAP, full)
+    links = find_links(usable, centres, overlap, similarity)
+    while audit_recall(usable, links, similarity) < RECALL:
+        exact = overlap == full
+        overlap = min(2 * overlap, full)
+        links = find_links(usable, centres, overlap, similarity, exact)
+        if exact:
             break
-        overlap *= 2
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     components = link_components(links.select("vec_id", "joined")).withColumnRenamed("node", "vec_id")
     return (

@@ -32,6 +32,29 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k in got if k >= usable)
 
 
+def test_vectors_are_compared_exactly_when_the_search_keeps_missing_links(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(20, 8))
+    points = np.repeat(centres, 3, axis=0) + rng.normal(size=(60, 8)) * 0.1
+    steps, find = [], vector_dedup.find_links
+    monkeypatch.setattr(vector_dedup, "audit_recall", lambda *_: 0.0)
+    monkeypatch.setattr(vector_dedup, "find_links", lambda *each: steps.append(each[4:]) or find(*each))
+    rows = [(k, point.tolist(), 0) for k, point in enumerate(points)]
+    found = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    links = (points @ points.T >= 0.98).sum(axis=1) - 1
+    assert {row.vec_id: row.n_links for row in found.collect()} == dict(enumerate(links))
+    assert steps[-1] == (True,) and not any(sum(each) for each in steps[:-1])
+
+
+def test_a_large_group_does_not_hide_missed_links_of_small_ones(spark):
+    rng = np.random.default_rng(6)
+    points = np.vstack([np.repeat(rng.normal(size=(1, 16)), 100, axis=0), np.repeat(rng.normal(size=(40, 16)), 2, axis=0)])
+    vectors = spark.createDataFrame([(k, 0, 16, p.tolist()) for k, p in enumerate(points)], "vec_id long, label int, size int, vector array<double>")
+    links = spark.createDataFrame([(k, 99 if k < 100 else 0, k) for k in range(180)], "vec_id long, n_links long, joined long")
+    assert abs(vector_dedup.audit_recall(vectors, links, 0.98) - 100 / 180) < 1e-9
+
+
 def test_secrets_are_found_and_redacted_and_other_numbers_stay(spark):
     # All keys and numbers here are made up for the test.
     rng = np.random.default_rng(3)
