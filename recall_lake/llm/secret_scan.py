@@ -147,14 +147,17 @@ def language_statistics(docs: DataFrame, text_col: str = "text") -> tuple[list[f
 
 def _neighbours(text: Column) -> Column:
     """The places of a text's character transitions in the surprise list; letters beyond ASCII are passed over."""
-    text = F.regexp_replace(text, r"[^\x00-\x7F]+", "")
 
-    def place(k: Column) -> Column:
-        code = F.ascii(F.substr(text, k, F.lit(1))) - ord("a")
-        return F.when(code.between(0, 25), code).otherwise(26)
+    def pairs(text: Column) -> Column:
+        def place(k: Column) -> Column:
+            code = F.ascii(F.substr(text, k, F.lit(1))) - ord("a")
+            return F.when(code.between(0, 25), code).otherwise(26)
 
-    starts = F.slice(F.sequence(F.lit(0), F.length(text)), F.lit(2), F.greatest(F.length(text) - 1, F.lit(0)))
-    return F.transform(starts, lambda k: place(k) * 27 + place(k + 1))
+        starts = F.slice(F.sequence(F.lit(0), F.length(text)), F.lit(2), F.greatest(F.length(text) - 1, F.lit(0)))
+        return F.transform(starts, lambda k: place(k) * 27 + place(k + 1))
+
+    # As an array's only element, the text is cleaned once, not for each character.
+    return F.get(F.transform(F.array(F.regexp_replace(text, r"[^\x00-\x7F]+", "")), pairs), F.lit(0))
 
 
 def describe(candidates: DataFrame, surprise: list[float], common: DataFrame) -> DataFrame:
