@@ -29,10 +29,11 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, white space aside; of repeated rows one stays, too."""
-    kept = exact_dedup.find_copies(docs).where("kept").select(F.col("doc_id").alias("_kept"), "text_sha256").distinct()
-    rows = docs.withColumn("_sha256", F.sha2(exact_dedup.normalised("text").cast("binary"), 256))
-    rows = rows.join(kept, rows["doc_id"].eqNullSafe(kept["_kept"]) & (rows["_sha256"] == kept["text_sha256"]), "left_semi")
-    longest = F.row_number().over(Window.partitionBy("doc_id", "_sha256").orderBy(F.length("text").desc()))
+    # One key of id and text, which null ids have too: the texts are moved once, for the join and the choice.
+    key = lambda sha256: F.concat_ws(" ", sha256, F.col("doc_id").cast("string")).alias("_copy")
+    kept = exact_dedup.find_copies(docs).where("kept").select(key(F.col("text_sha256"))).distinct()
+    rows = docs.select("*", key(F.sha2(exact_dedup.normalised("text").cast("binary"), 256))).join(kept, "_copy", "left_semi")
+    longest = F.row_number().over(Window.partitionBy("_copy").orderBy(F.length("text").desc()))
     return rows.withColumn("_row", longest).where("_row = 1").select(docs.columns)
 
 

@@ -43,6 +43,15 @@ def test_exact_stage_keeps_one_row_of_each_text(spark):
     assert nulls.count() == 1
 
 
+def test_exact_stage_moves_whole_texts_twice_at_most(spark):
+    """Once to compare them and once to choose the row that stays."""
+    docs = spark.createDataFrame([(1, "a", "en")], SCHEMA)
+    plan = pipeline.keep_one_copy(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [digest") == 1
+    found = pipeline.keep_one_copy(spark, docs, "")._jdf.queryExecution().sparkPlan().toString()
+    assert found.count("Window [row_number") == 1 and "windowspecdefinition(_copy" in found
+
+
 def test_similar_stage_keeps_one_of_each_group(spark):
     rows = [(1, prose(1, 200), "en"), (2, prose(1, 200) + " end", "en"), (3, prose(2, 200), "en"), (4, "", "en")]
     assert [k for k, _ in kept(pipeline.keep_one_of_similar, spark, rows)] == [1, 3, 4]
