@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recall_lake.llm import exact_dedup, language, packing, secret_scan, shingle_join
-from recall_lake.session import work_dir
+from recall_lake.session import stored, work_dir
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,8 +22,8 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     model = language.train(docs)
     if not model.languages:
         return with_letters
-    found = language.identify(docs, model)
-    known = found.where(F.col("score") > language.usual_score(docs, model) / 2)
+    found = stored(language.identify(docs, model, keep=("lang",)), "document_languages")
+    known = found.where(F.col("score") > language.usual_score(found) / 2)
     return _keep(with_letters, known.select("doc_id"))
 
 

@@ -189,6 +189,13 @@ def test_languages_of_held_out_documents(spark, docs, empty):
     assert language.identify(docs, language.train(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_every_document_of_a_language_is_learnt(spark):
+    """Made-up words of three letters, one a document; none shares an n-gram with another."""
+    words = ["".join(chr(0x4E00 + 3 * k + n) for n in range(3)) for k in range(4000)]
+    model = language.train(spark.createDataFrame([(k, word, "xx", "", 1) for k, word in enumerate(words)], SCHEMA))
+    assert all(model.predict(word)[1] > 0.9 for word in words)
+
+
 def test_a_small_language_is_learnt_beside_many_large_ones(spark):
     """Made-up languages, each with syllables of its own; the last one has only three documents."""
     dice = random.Random(7)
