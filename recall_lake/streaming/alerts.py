@@ -1,20 +1,15 @@
 """Raise one alert per recall when it first appears in the most serious class.
 
-The stream's state remembers which recalls were alerted, so later copies,
-downgrades and repeated upgrades stay silent, across restarts too.  Only copies
-of the serious class reach the state.  Its function runs in Python, on Arrow
-batches, and needs pandas and PyArrow on the executors.
+The table of alerts itself tells which recalls were alerted, so later copies,
+downgrades and repeated upgrades stay silent, across restarts too.  A trigger
+reduces its serious copies to one per recall before it looks them up there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from recall_lake.functions import keys
 from recall_lake.plans.gold import SERIOUS_CLASS
@@ -35,32 +30,32 @@ def arriving_copies(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 
 def first_alerts(copies: DataFrame) -> DataFrame:
-    """One row per recall, from its first serious copy to arrive.
+    """One row per recall, from the first serious copy among those that arrive together.
 
-    Of copies that arrive together, the one written first counts, then the
-    smallest object key and position.  Records without a number are left out.
+    The one written first counts, then the smallest object key and position.
+    Records without a number are left out.
     """
     serious = copies.where(
         keys.is_batch_key("source_key") & (F.col("classification") == SERIOUS_CLASS) & (F.col(KEY) != PLACEHOLDER_KEY)
     )
-    return serious.select(KEY, *ARRIVAL, *SHOWN).groupBy(KEY).applyInPandasWithState(
-        _alert_once, ALERTS, "alerted boolean", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _alert_once(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    firsts = pd.concat([part.sort_values(ARRIVAL).head(1) for part in copies])
-    state.update((True,))
-    first = firsts.sort_values(ARRIVAL).head(1).rename(columns={"written_at": "alerted_at"})
-    yield first[[KEY, "alerted_at", "source_key", *SHOWN]]
+    # What is unknown comes last.
+    order = [part for name in ARRIVAL for part in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    firsts = serious.groupBy(KEY).agg(F.min(F.struct(*order, *SHOWN)).alias("first"))
+    return firsts.select(KEY, F.col("first.written_at").alias("alerted_at"), "first.source_key", *(f"first.{name}" for name in SHOWN))
 
 
 def start_class_one_alerts(copies: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append alerts to the table at ``table_path`` as copies arrive."""
-    writer = first_alerts(copies).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(lambda batch, batch_id: append_once(batch, batch_id, table_path))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        alerts = first_alerts(batch)
+        if batch_id > 0:
+            # A replayed trigger is compared with the triggers before it only, so it raises its alerts again.
+            raised = batch.sparkSession.read.schema(f"{ALERTS}, batch_id long").parquet(table_path)
+            alerts = alerts.join(raised.where(F.col("batch_id") < batch_id).select(KEY), KEY, "left_anti")
+        append_once(alerts, batch_id, table_path)
+
+    writer = copies.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 

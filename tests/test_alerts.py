@@ -20,6 +20,11 @@ COPIES = [
 ]
 
 
+def test_alerts_are_chosen_without_python_workers(spark):
+    copies = spark.createDataFrame([], ", ".join(f"{name} {'timestamp' if name == 'written_at' else 'string'}" for name in alerts.ARRIVAL_COLUMNS))
+    assert "Pandas" not in alerts.first_alerts(copies)._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("groups", [[[1, 2, 3, 4]], [[1], [2, 3], [4]]])
 def test_one_alert_per_recall(spark, scratch, groups):
     arrivals, table = os.path.join(scratch, "arrivals"), os.path.join(scratch, "alerts")
