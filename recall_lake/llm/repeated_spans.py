@@ -30,14 +30,16 @@ from recall_lake.llm.suffix_sort import repeated_windows
 from recall_lake.session import stored, work_dir
 
 LENGTH = 200
-# Pieces of one anchor that a single task may sort, and bytes it sorts at a time.
+# Pieces of one anchor that a single task may sort, bytes it sorts at a time, and pieces it cuts at a time.
 GROUP_PIECES = 20_000
 SORTED_BYTES = 1 << 20
+CUT_PIECES = 20_000
 HASHED_BYTES = 1 << 19
 ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 # Neighbouring strings of a text: where the first starts, and how many there are.
 RUNS = "text_key binary, start long, strings long"
 SPANS = "array<struct<start:bigint,length:bigint>>"
+PIECES = "anchor long, text_key binary, start long, content binary"
 FOUND = f"text_key binary, n_removed long, spans {SPANS}, found_sha256 string"
 Batches = Iterator[pa.RecordBatch]
 
@@ -71,9 +73,9 @@ def find_repeats(
         .agg(F.collect_list(F.struct("anchor", "start", "strings", "pieces")).alias("pieces")),
         "shared_pieces",
     )
-    few = _cut(strings, pieces, lambda piece: piece["pieces"] <= group_pieces, length)
-    many = _cut(strings, pieces, lambda piece: piece["pieces"] > group_pieces, length)
-    groups = few.repartition("anchor").sortWithinPartitions("anchor")
+    few = _chosen(strings, pieces, lambda piece: piece["pieces"] <= group_pieces)
+    many = _chosen(strings, pieces, lambda piece: piece["pieces"] > group_pieces)
+    groups = few.mapInArrow(_cut(length), PIECES).repartition("anchor").sortWithinPartitions("anchor")
     runs = groups.mapInArrow(_sort_groups(length), RUNS).unionByName(_count_strings(many, length))
     runs = runs.groupBy("text_key").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.octet_length("content") - length + 1).cast("long").alias("strings")))
@@ -106,30 +108,29 @@ def _distinct_texts(contents: DataFrame) -> DataFrame:
     return spark.table(table)
 
 
-def _cut(strings: DataFrame, pieces: DataFrame, chosen: Callable[[Column], Column], length: int) -> DataFrame:
-    """The chosen pieces with their bytes."""
+def _chosen(strings: DataFrame, pieces: DataFrame, chosen: Callable[[Column], Column]) -> DataFrame:
+    """Texts with their chosen pieces."""
     pieces = pieces.select("text_key", F.filter("pieces", chosen).alias("pieces")).where(F.size("pieces") > 0)
+    return strings.join(pieces, "text_key").select("text_key", "content", "pieces")
+
+
+def _cut(length: int) -> Callable[[Batches], Batches]:
+    """Give each piece of the texts its bytes."""
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             keys, contents, lists = batch.columns
+            contents = [content.as_buffer() for content in contents]
             text = np.repeat(np.arange(len(keys)), lists.value_lengths())
             anchor, start, count = (lists.flatten().field(place) for place in range(3))
-            contents, content, size = contents.to_pylist(), [], 0
-            places = list(zip(text.tolist(), start.to_pylist(), count.to_pylist()))
-            done = 0
-            for at, (row, first, n) in enumerate(places, 1):
-                content.append(contents[row][first : first + n + length - 1])
-                size += len(content[-1])
-                if size >= 8 * SORTED_BYTES or at == len(places):
-                    part = slice(done, at)
-                    columns = [anchor[part], keys.take(pa.array(text[part])), start[part], pa.array(content, pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["anchor", "text_key", "start", "content"])
-                    content, size, done = [], 0, at
-
-    return strings.join(pieces, "text_key").select("text_key", "content", "pieces").mapInArrow(
-        cut, "anchor long, text_key binary, start long, content binary"
-    )
+            for at in range(0, len(text), CUT_PIECES):
+                part = slice(at, at + CUT_PIECES)
+                places = zip(text[part].tolist(), start[part].to_pylist(), count[part].to_pylist())
+                content = [contents[row].slice(first, n + length - 1).to_pybytes() for row, first, n in places]
+                columns = [anchor[part], keys.take(pa.array(text[part])), start[part], pa.array(content, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "text_key", "start", "content"])
+
+    return cut
 
 
 @lru_cache(4)
@@ -209,8 +210,7 @@ def _sort_groups(length: int) -> Callable[[Batches], Batches]:
                 if size >= SORTED_BYTES and anchor != last:
                     yield _repeated_runs(waiting, length)
                     waiting, size = {}, 0
-                if content not in waiting:
-                    size += len(content)
+                size += len(content)  # of copies too, as their places also wait
                 waiting.setdefault(content, []).append((key, start))
                 last = anchor
         if waiting:
@@ -231,39 +231,49 @@ def _repeated_runs(places: dict[bytes, list[tuple[bytes, int]]], length: int) ->
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], ["text_key", "start", "strings"])
 
 
-def _count_strings(pieces: DataFrame, length: int) -> DataFrame:
-    """Find repeated strings in pieces by counting two hashes of each string."""
+def _count_strings(texts: DataFrame, length: int) -> DataFrame:
+    """Find repeated strings in pieces of texts by counting two hashes of each string."""
 
     def hashes(batches: Batches) -> Batches:
-        for batch in batches:
-            for _, key, start, content in zip(*(column.to_pylist() for column in batch.columns)):
-                data = np.frombuffer(content, np.uint8)
-                a, b = (string_hashes(data, length, factor).view(np.int64) for factor in ODD)
-                columns = [pa.array(a), pa.array(b), pa.array([key] * len(a), pa.binary()), pa.array(np.arange(len(a)) + start)]
-                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "text_key", "start"])
-
-    strings = pieces.mapInArrow(hashes, "a long, b long, text_key binary, start long")
+        for batch in _cut(length)(batches):  # in the same Python worker, since each holds memory of its own
+            for _, key, start, content in zip(*batch.columns):
+                key, start, content = key.as_py(), start.as_py(), np.frombuffer(content.as_buffer(), np.uint8)
+                for at in range(0, len(content) - length + 1, HASHED_BYTES):
+                    data = content[at : at + HASHED_BYTES + length - 1]
+                    a, b = (string_hashes(data, length, factor).view(np.int64) for factor in ODD)
+                    columns = [pa.array(a), pa.array(b), pa.repeat(pa.scalar(key, pa.binary()), len(a)), pa.array(np.arange(len(a)) + start + at)]
+                    yield pa.RecordBatch.from_arrays(columns, ["a", "b", "text_key", "start"])
+
+    strings = texts.mapInArrow(hashes, "a long, b long, text_key binary, start long")
     repeated = strings.groupBy("a", "b").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
     return strings.join(repeated, ["a", "b"]).select("text_key", "start", F.lit(1).cast("long").alias("strings"))
 
 
+def _joined(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:
+    """Starts and ends of the longest spans that the given ones make where they touch or overlap."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    apart = starts[1:] > ends[:-1]
+    return starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist()
+
+
 def _without_runs(length: int) -> Callable[[Batches], Batches]:
     """Join runs of repeated strings to spans, and digest what lies between them."""
 
     def remove(batches: Batches) -> Batches:
         for batch in batches:
-            rows = []
-            for key, content, runs in zip(*(column.to_pylist() for column in batch.columns)):
-                spans, kept, end = [], hashlib.sha256(), 0
-                for start, stop in sorted((run["start"], run["start"] + run["strings"] + length - 1) for run in runs):
-                    if spans and start <= end:
-                        spans[-1]["length"] = max(end, stop) - spans[-1]["start"]
-                    else:
-                        kept.update(content[end:start])
-                        spans.append({"start": start, "length": stop - start})
-                    end = max(end, stop)
+            keys, contents, lists = batch.columns
+            starts, strings = (lists.flatten().field(place).to_numpy() for place in range(2))
+            edges, rows = np.append(0, np.cumsum(lists.value_lengths())).tolist(), []
+            for key, content, first, last in zip(keys, contents, edges, edges[1:]):
+                content, kept, end = memoryview(content.as_buffer()), hashlib.sha256(), 0
+                spans, removed = [], 0
+                for start, stop in zip(*_joined(starts[first:last], starts[first:last] + strings[first:last] + length - 1)):
+                    kept.update(content[end:start])
+                    spans.append({"start": start, "length": stop - start})
+                    removed, end = removed + stop - start, stop
                 kept.update(content[end:])
-                rows.append((key, sum(span["length"] for span in spans), spans, kept.hexdigest()))
+                rows.append((key.as_py(), removed, spans, kept.hexdigest()))
             if rows:
                 kinds = (pa.binary(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])), pa.string())
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]

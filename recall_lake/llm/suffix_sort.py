@@ -10,18 +10,43 @@ from __future__ import annotations
 import numpy as np
 
 WORD_BYTES = 8
+# Strings that are copied out of the text at a time to sort them.
+SORTED_STRINGS = 1 << 15
 
 
 def sorted_suffixes(text: bytes, wanted: np.ndarray, depth: int) -> np.ndarray:
     """The wanted positions in the order of their suffixes, which holds for the first ``depth`` bytes at least."""
     text += b"\x00\xff"  # the last suffix that any scan needs is smaller than its successor
     data = np.frombuffer(text, np.uint8)
-    changes = np.flatnonzero(data[1:] != data[:-1])
-    change = np.repeat(changes, np.diff(changes, prepend=-1))
-    smaller = data[change] < data[change + 1]
-    needed = _with_successors(wanted, np.flatnonzero(smaller), len(change))
-    direct = sorted(np.flatnonzero(smaller & needed).tolist(), key=lambda start: text[start : start + depth])
-    return _induced(data, np.array(direct, np.int64), needed & ~smaller, wanted)
+    changes = np.flatnonzero(data[1:] != data[:-1]).astype(np.int32)
+    smaller = np.repeat(data[changes] < data[1:][changes], np.diff(changes, prepend=-1))
+    needed = _with_successors(wanted, np.flatnonzero(smaller), len(smaller))
+    padded = text + bytes(depth + WORD_BYTES)
+    words = np.ndarray(len(text) + depth, ">u8", padded, strides=(1,))
+    direct = _in_order(text, words, np.flatnonzero(smaller & needed), 0, depth)
+    return _induced(data, direct, needed & ~smaller, wanted)
+
+
+def _in_order(text: bytes, words: np.ndarray, starts: np.ndarray, at: int, depth: int) -> np.ndarray:
+    """Positions in the order of their ``depth`` bytes, of which the first ``at`` are the same everywhere.
+
+    ``words`` are the eight bytes from each position on, as numbers.
+    """
+    if len(starts) <= SORTED_STRINGS:
+        return np.array(sorted(starts.tolist(), key=lambda start: text[start + at : start + depth]), np.int64)
+    if at >= depth:
+        return starts
+    first = words[starts + at].astype(np.uint64)
+    order = np.argsort(first, kind="stable")
+    starts, first = starts[order], first[order]
+    ends = np.append(np.flatnonzero(first[1:] != first[:-1]) + 1, len(first))
+    parts, done = [], 0
+    while done < len(starts):  # whole groups of one word, as many as may be sorted at a time
+        fits, least = np.searchsorted(ends, [done + SORTED_STRINGS, done], side="right") - [1, 0]
+        end = ends[max(fits, least)]
+        parts.append(_in_order(text, words, starts[done:end], at + WORD_BYTES * (fits < least), depth))
+        done = end
+    return np.concatenate(parts)
 
 
 def _with_successors(wanted: np.ndarray, smaller: np.ndarray, size: int) -> np.ndarray:

@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from recall_lake.llm import repeated_spans
@@ -62,3 +64,35 @@ def test_texts_longer_than_one_stretch_of_hashes(spark, monkeypatch):
     found = repeated_spans.find_repeats(spark.createDataFrame(rows, SCHEMA), 50).collect()
     got = {row.doc_id: (row.n_bytes, row.n_removed, len(row.spans), row.kept_sha256) for row in found}
     assert got == dict(enumerate(spans_by_hand(texts, 50)))
+
+
+def test_a_task_runs_one_python_function_at_a_time(spark, capsys):
+    """Python workers stay alive, so a task that needs two of them doubles their memory for good."""
+    texts = spark.createDataFrame([(b"k", b"x" * 300, [(7, 0, 101, 2)])], "text_key binary, content binary, pieces array<struct<anchor:long,start:long,strings:long,pieces:long>>")
+    strings = repeated_spans._count_strings(texts, 200)
+    strings.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and all(stage.count("MapInArrow") <= 1 for stage in plan.split("Exchange"))
+    assert sorted(row.start for row in strings.collect()) == list(range(101))
+
+
+def test_copies_of_a_piece_wait_in_bounded_numbers(monkeypatch):
+    monkeypatch.setattr(repeated_spans, "SORTED_BYTES", 1000)
+    pieces = [(anchor, b"k", start, b"%03d" % anchor * 20) for anchor in range(10) for start in range(50)]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("anchor", "text_key", "start", "content"), piece)) for piece in pieces])
+    found = list(repeated_spans._sort_groups(60)(iter([batch])))
+    assert len(found) == 10 and all(part.num_rows == 50 for part in found)
+
+
+def test_single_repeated_strings_are_joined_in_little_memory():
+    runs = [{"start": start, "strings": 1} for start in range(200_000)]
+    schema = pa.schema([("text_key", pa.binary()), ("content", pa.binary()), ("runs", pa.list_(pa.struct([("start", pa.int64()), ("strings", pa.int64())])))])
+    batch = pa.RecordBatch.from_pylist([{"text_key": b"k", "content": b"x" * 200_209, "runs": runs}], schema)
+    tracemalloc.start()
+    [found] = repeated_spans._without_runs(200)(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    [row] = found.to_pylist()
+    assert row["spans"] == [{"start": 0, "length": 200_199}] and row["n_removed"] == 200_199
+    assert row["found_sha256"] == hashlib.sha256(b"x" * 10).hexdigest()
+    assert peak < 100 * len(runs)

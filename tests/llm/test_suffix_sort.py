@@ -1,5 +1,7 @@
 """Two-stage suffix sorting against plain sorting."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -36,3 +38,22 @@ def test_common_prefixes(depth):
     text = b"abcabcabcabcabcabd"
     order = np.array([0, 3, 6, 1, 4])
     assert suffix_sort.common_prefixes(text, order, depth).tolist() == [min(depth, 14), min(depth, 11), 0, min(depth, 13)]
+
+
+@settings(deadline=None, max_examples=200)
+@given(TEXTS.map(lambda text: text * 3), st.integers(1, 4))
+def test_order_when_few_strings_are_sorted_at_a_time(text, strings):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(suffix_sort, "SORTED_STRINGS", strings)
+        found = suffix_sort.sorted_suffixes(text, np.ones(len(text), bool), 240).tolist()
+    ended = text + b"\x00\xff" + bytes(240)
+    assert found == sorted(range(len(text)), key=lambda start: ended[start:])
+
+
+def test_sorting_takes_memory_for_few_strings():
+    text = np.random.default_rng(3).integers(97, 123, 1_000_000, np.uint8).tobytes()
+    tracemalloc.start()
+    ordered = suffix_sort.sorted_suffixes(text, np.ones(len(text), bool), 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(ordered) == len(text) and peak < 60 * len(text)
